@@ -62,6 +62,7 @@ OPTIONS_SCHEMA = T.StructType([
     T.StructField("dropoff_area", T.IntegerType()),
     T.StructField("block_miles_c", T.LongType()),
     T.StructField("block_fare_c", T.LongType()),
+    T.StructField("label_block_no", T.LongType()),
 ])
 
 SUMMARY_SCHEMA = T.StructType([
@@ -244,14 +245,20 @@ def _option_rows(threshold: int):
                     state.open_m, state.open_f, threshold)
                 n = len(part)
                 latest = np.searchsorted(rows, np.arange(n), side="right") - 1
-                miles = np.where(latest >= 0, bm[np.maximum(latest, 0)] if len(rows) else 0, -1)
-                fares = np.where(latest >= 0, bf[np.maximum(latest, 0)] if len(rows) else 0, -1)
+                closed_here = latest >= 0
+                pick = np.maximum(latest, 0)
+                miles = bm[pick] if len(rows) else np.zeros(n, dtype=np.int64)
+                fares = bf[pick] if len(rows) else np.zeros(n, dtype=np.int64)
+                label = state.block_no + latest + 1
                 if state.prev is not None:
-                    miles = np.where(latest < 0, state.prev[0], miles)
-                    fares = np.where(latest < 0, state.prev[1], fares)
-                keep = miles >= 0 if state.prev is None else np.ones(n, dtype=bool)
+                    miles = np.where(closed_here, miles, state.prev[0])
+                    fares = np.where(closed_here, fares, state.prev[1])
+                    keep = np.ones(n, dtype=bool)
+                else:
+                    keep = closed_here
                 if len(rows):
                     state.prev = (int(bm[-1]), int(bf[-1]))
+                    state.block_no += len(rows)
                 if not keep.any():
                     continue
                 yield pd.DataFrame({
@@ -259,7 +266,8 @@ def _option_rows(threshold: int):
                     "export_seq": part["export_seq"].to_numpy(np.int64)[keep],
                     "pickup_area": part["pickup_area"].to_numpy(np.int32)[keep],
                     "dropoff_area": part["dropoff_area"].to_numpy(np.int32)[keep],
-                    "block_miles_c": miles[keep], "block_fare_c": fares[keep]})
+                    "block_miles_c": miles[keep], "block_fare_c": fares[keep],
+                    "label_block_no": label[keep]})
     return emit
 
 
@@ -278,6 +286,14 @@ def mileage_blocks(trips: DataFrame, min_miles: Decimal | float | str = DEFAULT_
                          _as_money("block_fare_c", 22).alias("block_fare"))
 
 
+def _labelled_trips(trips: DataFrame, min_miles, chunk_rows: int) -> DataFrame:
+    threshold = _hundredths(min_miles)
+    ordered = _ordered_with_entries(_scan_input(trips, True), threshold, chunk_rows)
+    return (ordered.mapInPandas(_option_rows(threshold), OPTIONS_SCHEMA)
+            .withColumns({"block_miles": _as_money("block_miles_c", 20),
+                          "block_fare": _as_money("block_fare_c", 22)}))
+
+
 def area_income_options(trips: DataFrame, min_miles: Decimal | float | str = DEFAULT_MIN_MILES,
                         chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Each trip's route labelled with the latest block closed at or before it.
@@ -285,20 +301,22 @@ def area_income_options(trips: DataFrame, min_miles: Decimal | float | str = DEF
     Trips before their area's first close, and areas that never close a
     block, give no row.
     """
-    threshold = _hundredths(min_miles)
-    ordered = _ordered_with_entries(_scan_input(trips, True), threshold, chunk_rows)
-    options = ordered.mapInPandas(_option_rows(threshold), OPTIONS_SCHEMA)
-    return options.select("area_id", "export_seq", "pickup_area", "dropoff_area",
-                          _as_money("block_miles_c", 20).alias("block_miles"),
-                          _as_money("block_fare_c", 22).alias("block_fare"))
+    return _labelled_trips(trips, min_miles, chunk_rows).select(
+        "area_id", "export_seq", "pickup_area", "dropoff_area", "block_miles", "block_fare")
 
 
 def income_options_report(trips: DataFrame,
                           min_miles: Decimal | float | str = DEFAULT_MIN_MILES,
                           chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """One record per area: options = routes with their latest block, in export order."""
-    labelled = area_income_options(trips, min_miles, chunk_rows)
-    entry = F.struct("export_seq", "pickup_area", "dropoff_area", "block_miles", "block_fare")
+    """One record per area: options = routes with their latest block, in export order.
+
+    Identical copies share export_seq but may carry different blocks (the
+    second copy can close one), so the label's block number keeps them in
+    scan order.
+    """
+    labelled = _labelled_trips(trips, min_miles, chunk_rows)
+    entry = F.struct("export_seq", "label_block_no", "pickup_area", "dropoff_area",
+                     "block_miles", "block_fare")
     return (labelled.groupBy("area_id")
             .agg(F.sort_array(F.collect_list(entry)).alias("options"))
             .select("area_id", F.transform("options", lambda o: F.struct(
@@ -320,3 +338,56 @@ def max_income_block_per_area(trips: DataFrame,
                     F.struct(F.col("block_fare"), -F.col("block_no")))
     return (blocks.groupBy("area_id").agg(best.alias("b"))
             .select("area_id", "b.block_no", "b.closing_seq", "b.block_miles", "b.block_fare"))
+
+
+# DuckDB text for the same blocks: a recursive walk that advances one trip per
+# area at a time, used to check the chunked Spark scan.
+MILEAGE_WALK_SQL = """
+WITH RECURSIVE t AS (
+  SELECT coalesce(area_id, 0) AS area_id, export_seq,
+         coalesce(pickup_area, 0) AS pickup_area, coalesce(dropoff_area, 0) AS dropoff_area,
+         CAST(coalesce(trip_miles, 0) AS DECIMAL(20,2)) AS m,
+         CAST(coalesce(fare, 0) AS DECIMAL(22,2)) AS f,
+         row_number() OVER (PARTITION BY coalesce(area_id, 0) ORDER BY export_seq) AS rn
+  FROM trips
+), walk AS (
+  SELECT area_id, rn, export_seq, pickup_area, dropoff_area, m >= 25 AS closed,
+         CAST(CASE WHEN m >= 25 THEN 0 ELSE m END AS DECIMAL(20,2)) AS open_m,
+         CAST(CASE WHEN m >= 25 THEN 0 ELSE f END AS DECIMAL(22,2)) AS open_f,
+         m AS total_m, f AS total_f, CASE WHEN m >= 25 THEN 1 ELSE 0 END AS block_no
+  FROM t WHERE rn = 1
+  UNION ALL
+  SELECT t.area_id, t.rn, t.export_seq, t.pickup_area, t.dropoff_area,
+         w.open_m + t.m >= 25,
+         CAST(CASE WHEN w.open_m + t.m >= 25 THEN 0 ELSE w.open_m + t.m END AS DECIMAL(20,2)),
+         CAST(CASE WHEN w.open_m + t.m >= 25 THEN 0 ELSE w.open_f + t.f END AS DECIMAL(22,2)),
+         w.open_m + t.m, w.open_f + t.f,
+         w.block_no + CASE WHEN w.open_m + t.m >= 25 THEN 1 ELSE 0 END
+  FROM walk w JOIN t ON t.area_id = w.area_id AND t.rn = w.rn + 1
+)
+"""
+
+MILEAGE_BLOCKS_SQL = MILEAGE_WALK_SQL + """
+SELECT area_id, CAST(block_no AS INTEGER) AS block_no, export_seq AS closing_seq,
+       total_m AS block_miles, total_f AS block_fare
+FROM walk WHERE closed
+"""
+
+AREA_INCOME_OPTIONS_SQL = MILEAGE_WALK_SQL + """
+SELECT * FROM (
+  SELECT area_id, export_seq, pickup_area, dropoff_area,
+         last_value(CASE WHEN closed THEN total_m END IGNORE NULLS) OVER w AS block_miles,
+         last_value(CASE WHEN closed THEN total_f END IGNORE NULLS) OVER w AS block_fare
+  FROM walk
+  WINDOW w AS (PARTITION BY area_id ORDER BY rn ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+) WHERE block_miles IS NOT NULL
+"""
+
+MAX_INCOME_BLOCK_PER_AREA_SQL = MILEAGE_WALK_SQL + """
+SELECT area_id, block_no, closing_seq, block_miles, block_fare FROM (
+  SELECT area_id, CAST(block_no AS INTEGER) AS block_no, export_seq AS closing_seq,
+         total_m AS block_miles, total_f AS block_fare,
+         row_number() OVER (PARTITION BY area_id ORDER BY total_f DESC, block_no) AS rn
+  FROM walk WHERE closed
+) WHERE rn = 1
+"""

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from taxilens.functions.values import area_or_zero, money_or_zero, text_or_empty
 from taxilens.operators import tolls as tolls_ops
-from taxilens.operators.mileage import DEFAULT_CHUNK_ROWS, DEFAULT_MIN_MILES, mileage_blocks
+from taxilens.operators.mileage import (
+    DEFAULT_CHUNK_ROWS, DEFAULT_MIN_MILES, MILEAGE_WALK_SQL, mileage_blocks,
+)
 from taxilens.operators.trips import DEFAULT_CANCEL_MILES, income_column, is_cancelled
 
 
@@ -117,3 +119,17 @@ SELECT company, sum(coalesce(tolls, 0)) AS total, sum(coalesce(tolls, 0)) AS by_
        sum(coalesce(tolls, 0)) AS by_year, true AS consistent
 FROM trips GROUP BY company
 """
+
+AREA_SCORECARD_SQL = MILEAGE_WALK_SQL + """
+, totals AS (
+  SELECT coalesce(area_id, 0) AS area_id, count(*) AS trips,
+         count(*) FILTER (WHERE coalesce(trip_miles, 0) <= 0.70) AS cancelled,
+         sum(coalesce(fare, 0) + coalesce(tips, 0)) AS income
+  FROM trips GROUP BY 1
+), blocks AS (
+  SELECT area_id, count(*) AS blocks, max(total_f) AS best_block_fare
+  FROM walk WHERE closed GROUP BY 1
+)
+SELECT totals.area_id, trips, cancelled, income, coalesce(blocks, 0) AS blocks, best_block_fare
+FROM totals LEFT JOIN blocks USING (area_id)
+"""

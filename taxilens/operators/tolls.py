@@ -118,9 +118,9 @@ def preview_weekly_tolls(trips: DataFrame, n: int = 20) -> DataFrame:
 
 
 # DuckDB text for the same totals, used to check the Spark results.
-_WEEK_YEAR_SQL = ("CAST(year(CAST(trip_start_ts AS DATE) + (6 - dayofweek(trip_start_ts))) "
+_WEEK_YEAR_SQL = ("CAST(year(CAST(trip_start_ts AS DATE) + CAST(6 - dayofweek(trip_start_ts) AS INTEGER)) "
                   "AS INTEGER)")
-_WEEK_SQL = ("CAST(CASE WHEN year(CAST(trip_start_ts AS DATE) + (6 - dayofweek(trip_start_ts))) "
+_WEEK_SQL = ("CAST(CASE WHEN year(CAST(trip_start_ts AS DATE) + CAST(6 - dayofweek(trip_start_ts) AS INTEGER)) "
              "> year(trip_start_ts) THEN 1 ELSE (dayofyear(trip_start_ts) + "
              "dayofweek(date_trunc('year', trip_start_ts)) - 1) // 7 + 1 END AS INTEGER)")
 
@@ -149,12 +149,12 @@ TOLLS_BY_WEEK_AS_CODED_SQL = """
 WITH s AS (
   SELECT company, tolls,
          CAST(make_date(year(trip_start_ts), 1, 1)
-              + to_months(day(trip_start_ts) - 1) AS DATE)
-           + (month(trip_start_ts) - 1) AS sd
+              + to_months(CAST(day(trip_start_ts) - 1 AS INTEGER)) AS DATE)
+           + CAST(month(trip_start_ts) - 1 AS INTEGER) AS sd
   FROM trips
 )
 SELECT company, CAST(year(sd) AS INTEGER) AS year,
-       CAST(CASE WHEN year(sd + (6 - dayofweek(sd))) > year(sd) THEN 1
+       CAST(CASE WHEN year(sd + CAST(6 - dayofweek(sd) AS INTEGER)) > year(sd) THEN 1
             ELSE (dayofyear(sd) + dayofweek(date_trunc('year', sd)) - 1) // 7 + 1 END AS INTEGER)
          AS week,
        sum(coalesce(tolls, 0)) AS tolls

@@ -90,8 +90,8 @@ SELECT export_seq,
        strftime(trip_start_ts, '%m/%Y') AS month,
        CAST(year(trip_start_ts) AS INTEGER) AS year,
        'Q' || CAST(quarter(trip_start_ts) AS VARCHAR) AS quarter,
-       CAST(year(CAST(trip_start_ts AS DATE) + (6 - dayofweek(trip_start_ts))) AS INTEGER) AS week_year,
-       CAST(CASE WHEN year(CAST(trip_start_ts AS DATE) + (6 - dayofweek(trip_start_ts))) > year(trip_start_ts) THEN 1
+       CAST(year(CAST(trip_start_ts AS DATE) + CAST(6 - dayofweek(trip_start_ts) AS INTEGER)) AS INTEGER) AS week_year,
+       CAST(CASE WHEN year(CAST(trip_start_ts AS DATE) + CAST(6 - dayofweek(trip_start_ts) AS INTEGER)) > year(trip_start_ts) THEN 1
             ELSE (dayofyear(trip_start_ts) + dayofweek(date_trunc('year', trip_start_ts)) - 1) // 7 + 1
        END AS INTEGER) AS week
 FROM trips
