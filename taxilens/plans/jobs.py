@@ -340,3 +340,62 @@ def all_reports_run_job(spark: SparkSession, folder: str) -> DataFrame:
 def report_write_roundtrip_job(spark: SparkSession, folder: str) -> DataFrame:
     return runs.report_write_roundtrip(spark, tolls.tolls_by_year(read_trips(spark, folder)),
                                        new_run_dir(spark, "report_write_roundtrip"))
+
+
+# Streaming: the folder's trips or export lines read as a stream.
+
+def _trips_stream(spark: SparkSession, folder: str):
+    from taxilens.streaming.sources import trips_stream
+    return trips_stream(spark, folder, "trips.parquet")
+
+
+def streaming_daily_tolls_job(spark: SparkSession, folder: str) -> DataFrame:
+    from taxilens.streaming import jobs as stream_jobs
+    return stream_jobs.streaming_daily_tolls(spark, _trips_stream(spark, folder),
+                                             new_run_dir(spark, "streaming_daily_tolls"))
+
+
+def streaming_quarterly_income_job(spark: SparkSession, folder: str) -> DataFrame:
+    from taxilens.streaming import jobs as stream_jobs
+    return stream_jobs.streaming_quarterly_income(
+        spark, _trips_stream(spark, folder), new_run_dir(spark, "streaming_quarterly_income"))
+
+
+def streaming_cancellations_by_day_job(spark: SparkSession, folder: str) -> DataFrame:
+    from taxilens.streaming import jobs as stream_jobs
+    return stream_jobs.streaming_cancellations_by_day(
+        spark, _trips_stream(spark, folder),
+        new_run_dir(spark, "streaming_cancellations_by_day"))
+
+
+def streaming_hotspot_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    from taxilens.streaming import jobs as stream_jobs
+    return stream_jobs.streaming_hotspot_counts(
+        spark, _trips_stream(spark, folder), new_run_dir(spark, "streaming_hotspot_counts"))
+
+
+def streaming_daily_tolls_late_cutoff_job(spark: SparkSession, folder: str) -> DataFrame:
+    from taxilens.streaming import jobs as stream_jobs
+    return stream_jobs.streaming_daily_tolls_late_cutoff(
+        spark, _trips_stream(spark, folder),
+        new_run_dir(spark, "streaming_daily_tolls_late_cutoff"))
+
+
+def streaming_latest_trip_versions_job(spark: SparkSession, folder: str) -> DataFrame:
+    from taxilens.streaming import jobs as stream_jobs
+    return stream_jobs.streaming_latest_trip_versions(
+        spark, _trips_stream(spark, folder), new_run_dir(spark, "streaming_latest_trip_versions"))
+
+
+def streaming_mileage_blocks_job(spark: SparkSession, folder: str) -> DataFrame:
+    from taxilens.streaming import jobs as stream_jobs
+    return stream_jobs.streaming_mileage_blocks(
+        spark, _trips_stream(spark, folder), new_run_dir(spark, "streaming_mileage_blocks"))
+
+
+def streaming_ingest_trip_export_job(spark: SparkSession, folder: str) -> DataFrame:
+    from taxilens.streaming import jobs as stream_jobs
+    from taxilens.streaming.sources import export_lines_stream
+    return stream_jobs.streaming_ingest_trip_export(
+        spark, export_lines_stream(spark, folder, "trip_export_lines.parquet"),
+        new_run_dir(spark, "streaming_ingest_trip_export"))
