@@ -6,6 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taxilens.session import is_complete
 
+# CSV settings that keep text exact: no trimming, and nulls written as \N so
+# that they stay apart from empty strings (a company may be '').
+CSV_OPTIONS = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\\N",
+}
+
 
 def write_report(df: DataFrame, path: str, fmt: str = "parquet",
                  mode: str = "errorifexists") -> None:
@@ -17,7 +26,7 @@ def write_report(df: DataFrame, path: str, fmt: str = "parquet",
     """
     writer = df.write.mode(mode).format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.options(**CSV_OPTIONS)
     writer.save(path)
 
 
@@ -25,7 +34,7 @@ def read_report(spark: SparkSession, path: str, schema, fmt: str = "parquet") ->
     """Read a written report back with its own schema (no inference)."""
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True)
+        reader = reader.options(**CSV_OPTIONS)
     return reader.load(path)
 
 
