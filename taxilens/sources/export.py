@@ -20,15 +20,38 @@ from taxilens.schema import (
 HEADER_SECOND_FIELD = "Taxi ID"
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Spread the lines over all cores when the input has fewer splits than that.
+
+    Parsing is CPU-bound; a small export in one Parquet row group would
+    otherwise be parsed by one task.  Inputs that already arrive in many
+    splits are left alone, so large exports are not shuffled.
+    """
+    spark = lines.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
+def _parsed(lines: DataFrame, *keep: str) -> DataFrame:
+    # Exploding a one-element array makes the parsed fields a column of their
+    # own: later filters read it instead of re-running the parse per condition.
+    return lines.select("file_name", "line_no", *keep,
+                        F.explode(F.array(P.csv_fields(F.col("line")))).alias("fields"))
+
+
+def _is_header(fields):
+    return F.get(fields, 1).eqNullSafe(F.lit(HEADER_SECOND_FIELD))
+
+
 def scan_trip_lines(lines: DataFrame) -> DataFrame:
     """Each export line's CSV fields as text, header records dropped.
 
     Columns: file_name, line_no, fields (array<string>, all fields, trailing
     empty ones kept, quoted fields unquoted).
     """
-    parsed = lines.select("file_name", "line_no", P.csv_fields(F.col("line")).alias("fields"))
-    is_header = F.get(F.col("fields"), 1).eqNullSafe(F.lit(HEADER_SECOND_FIELD))
-    return parsed.where(~is_header)
+    return _parsed(spread_lines(lines)).where(~_is_header(F.col("fields")))
 
 
 def _keep_complete(records: DataFrame) -> DataFrame:
@@ -93,7 +116,7 @@ def ingest_trip_export(lines: DataFrame) -> DataFrame:
 def ingest_trip_export_as_coded(lines: DataFrame) -> DataFrame:
     """The historical ingest: substring header test, plain comma split,
     first character of money dropped, strict 32-bit integers."""
-    records = (lines.where(~F.col("line").contains(HEADER_SECOND_FIELD))
+    records = (spread_lines(lines).where(~F.col("line").contains(HEADER_SECOND_FIELD))
                .select("file_name", "line_no", P.plain_split(F.col("line")).alias("fields")))
     return type_trip_fields(_keep_complete(records), as_coded=True)
 
@@ -104,11 +127,11 @@ def ingest_rejects(lines: DataFrame) -> DataFrame:
     reason is 'header' when the second field is exactly 'Taxi ID', else
     'short' (fewer than 24 fields after trailing empty ones are dropped).
     """
-    fields = P.csv_fields(F.col("line"))
-    is_header = F.get(fields, 1).eqNullSafe(F.lit(HEADER_SECOND_FIELD))
+    fields = F.col("fields")
     short = P.kept_field_count(fields) < N_TRIP_FIELDS
-    reason = F.when(is_header, F.lit("header")).when(short, F.lit("short"))
-    return (lines.select("file_name", "line_no", reason.alias("reason"), "line")
+    reason = F.when(_is_header(fields), F.lit("header")).when(short, F.lit("short"))
+    return (_parsed(spread_lines(lines), "line")
+            .select("file_name", "line_no", reason.alias("reason"), "line")
             .where(F.col("reason").isNotNull()))
 
 
