@@ -6,7 +6,7 @@ income.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxilens.functions.calendar import quarter_label, trip_date
@@ -55,17 +55,18 @@ def quarterly_income_as_coded(trips: DataFrame) -> DataFrame:
         .select("company", "trip_start_ts", "export_seq", income_column().alias("income")))
     per_quarter = dated.groupBy("company", "year", "quarter").agg(
         F.max("export_seq").alias("last_seq"))
-    cuts = per_quarter.groupBy("company", "year").agg(
-        F.max_by("quarter", "last_seq").alias("last_quarter"),
-        F.max("last_seq").alias("year_last_seq"))
-    other = (per_quarter.join(cuts, ["company", "year"])
-             .where(F.col("quarter") != F.col("last_quarter"))
-             .groupBy("company", "year").agg(F.max("last_seq").alias("cut")))
-    bounds = cuts.join(other, ["company", "year"], "left")
+    # At most four rows per (company, year): the window runs on the aggregate.
+    year = Window.partitionBy("company", "year")
+    bounds = (per_quarter
+              .withColumn("last_quarter", F.max_by("quarter", "last_seq").over(year))
+              .withColumn("cut", F.max(F.when(F.col("quarter") != F.col("last_quarter"),
+                                              F.col("last_seq"))).over(year))
+              .where(F.col("quarter") == F.col("last_quarter"))
+              .select("company", "year", "last_quarter", "cut"))
     run = (dated.join(bounds, ["company", "year"])
            .where(F.col("cut").isNull() | (F.col("export_seq") > F.col("cut"))))
-    return (run.groupBy("company", "year")
-            .agg(F.first("last_quarter").alias("quarter"), F.sum("income").alias("income"))
+    return (run.groupBy("company", "year", F.col("last_quarter").alias("quarter"))
+            .agg(F.sum("income").alias("income"))
             .select("company", "year", "quarter", "income"))
 
 
