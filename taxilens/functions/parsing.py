@@ -2,7 +2,7 @@
 
 The export holds 24 text fields per line.  Two rule sets exist: the default
 one, which reads values the way their text means, and the as-coded one, which
-keeps the historical quirks (first character of money dropped, strict 32-bit
+keeps the legacy quirks (first character of money dropped, strict 32-bit
 integers, no trimming).
 """
 

@@ -71,7 +71,7 @@ def quarterly_income_as_coded(trips: DataFrame) -> DataFrame:
 
 
 def quarterly_income_report_as_coded(trips: DataFrame) -> DataFrame:
-    """The historical report: map(year -> one-entry map(last run's quarter -> income))."""
+    """The legacy report: map(year -> one-entry map(last run's quarter -> income))."""
     flat = quarterly_income_as_coded(trips)
     return nest_two_level_map(flat, "company", "year", "quarter", "income", "income")
 

@@ -48,7 +48,7 @@ def tolls_by_week(trips: DataFrame) -> DataFrame:
 
 
 def tolls_by_week_as_coded(trips: DataFrame) -> DataFrame:
-    """The historical weekly sum: day and month swapped when reading the date,
+    """The legacy weekly sum: day and month swapped when reading the date,
     and the week paired with the swapped date's calendar year."""
     swapped = swapped_day_month(trip_date("trip_start_ts"))
     return _toll_sum(trips, {"year": F.year(swapped), "week": us_week(swapped)})
@@ -104,7 +104,7 @@ def weekly_toll_report(trips: DataFrame) -> DataFrame:
 
 
 def weekly_toll_report_as_coded(trips: DataFrame) -> DataFrame:
-    """The historical weekly report: map(year -> map(week -> tolls)) of swapped dates."""
+    """The legacy weekly report: map(year -> map(week -> tolls)) of swapped dates."""
     flat = tolls_by_week_as_coded(trips.where(F.col("trip_start_ts").isNotNull()))
     return nest_two_level_map(flat, "company", "year", "week", "tolls", "weeks")
 

@@ -114,7 +114,7 @@ def ingest_trip_export(lines: DataFrame) -> DataFrame:
 
 
 def ingest_trip_export_as_coded(lines: DataFrame) -> DataFrame:
-    """The historical ingest: substring header test, plain comma split,
+    """The legacy ingest: substring header test, plain comma split,
     first character of money dropped, strict 32-bit integers."""
     records = (spread_lines(lines).where(~F.col("line").contains(HEADER_SECOND_FIELD))
                .select("file_name", "line_no", P.plain_split(F.col("line")).alias("fields")))
