@@ -27,7 +27,7 @@ from taxilens.operators.trips import cancelled_trips, trips_with_company
 from taxilens.plans.reports import publish
 from taxilens.schema import INGESTED_SCHEMA, TRIPS_SCHEMA
 from taxilens.sources.export import ingest_rejects, ingest_trip_export
-from taxilens.streaming.tables import VersionedTable, upsert_rows
+from taxilens.streaming.tables import MergeOnReadTable, VersionedTable, upsert_rows
 
 cloudpickle.register_pickle_by_value(mileage_scan)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -126,15 +126,21 @@ def streaming_daily_tolls_late_cutoff(spark: SparkSession, trips: DataFrame, out
     return spark.read.parquet(f"{out_dir}/table")
 
 
-def streaming_latest_trip_versions(spark: SparkSession, trips: DataFrame, out_dir: str
-                                   ) -> DataFrame:
-    """A current-trips table upserted per micro-batch; the newest export wins."""
-    table = VersionedTable(spark, f"{out_dir}/table", TRIPS_SCHEMA)
+def streaming_latest_trip_versions(spark: SparkSession, trips: DataFrame, out_dir: str,
+                                   compact_every: int = 20) -> DataFrame:
+    """A current-trips table upserted per micro-batch; the newest export wins.
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.commit(batch_id, lambda previous: merge_trip_versions(previous, batch))
+    Each batch stores only its own newest version per trip_id; the table is
+    the newest version across the latest compacted snapshot and the batches
+    after it, so a batch never rewrites the whole table.
+    """
+    table = MergeOnReadTable(spark, f"{out_dir}/table", TRIPS_SCHEMA,
+                             lambda rows: merge_trip_versions(None, rows), compact_every)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        table.append(merge_trip_versions(None, batch), batch_id)
 
-    query = (trips.writeStream.foreachBatch(merge)
+    query = (trips.writeStream.foreachBatch(upsert)
              .option("checkpointLocation", f"{out_dir}/checkpoint")
              .trigger(availableNow=True).start())
     run_to_end(query)

@@ -19,6 +19,22 @@ from taxilens.plans.reports import publish
 from taxilens.session import is_complete, local_path, path_exists
 
 _VERSION = re.compile(r"^v=(\d+)$")
+_BATCH = re.compile(r"^batch=(\d+)$")
+
+
+def _complete_children(spark: SparkSession, path: str, pattern: re.Pattern) -> list[int]:
+    """Numbers of the complete sub-folders of ``path`` whose names match ``pattern``."""
+    if not path_exists(path):
+        return []
+    local = local_path(path)
+    if local is not None:
+        names = os.listdir(local)
+    else:
+        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        names = [st.getPath().getName() for st in fs.listStatus(hpath)]
+    found = sorted((int(m.group(1)), n) for n in names if (m := pattern.match(n)))
+    return [num for num, name in found if is_complete(f"{path}/{name}")]
 
 
 class VersionedTable:
@@ -33,18 +49,7 @@ class VersionedTable:
         return f"{self.path}/v={batch_id:012d}"
 
     def _versions(self) -> list[int]:
-        if not path_exists(self.path):
-            return []
-        local = local_path(self.path)
-        if local is not None:
-            names = os.listdir(local)
-        else:
-            jvm = self.spark.sparkContext._jvm
-            hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-            fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-            names = [s.getPath().getName() for s in fs.listStatus(hpath)]
-        found = sorted(int(m.group(1)) for n in names if (m := _VERSION.match(n)))
-        return [v for v in found if is_complete(self._version_path(v))]
+        return _complete_children(self.spark, self.path, _VERSION)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest complete version (older than ``before`` when given)."""
@@ -61,6 +66,50 @@ class VersionedTable:
         return publish(build(self.read(before=batch_id)).select(*self.schema.names), target)
 
 
+class MergeOnReadTable:
+    """A large table that micro-batches upsert without rewriting it.
+
+    Each batch writes only its own rows to ``delta/batch=<id>``; reading
+    merges the newest snapshot with the deltas after it using ``merge``
+    (for example, newest version per key).  Every ``compact_every`` batches
+    the merged result is written as ``snapshot/batch=<id>``, so reads stay
+    bounded while each batch costs only its own size.  Replayed batches find
+    their folders complete and change nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema, merge,
+                 compact_every: int = 20):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.merge = merge
+        self.compact_every = compact_every
+
+    def _folder(self, kind: str, batch_id: int) -> str:
+        return f"{self.path}/{kind}/batch={batch_id:012d}"
+
+    def _merged(self, upto: int | None = None) -> DataFrame:
+        def within(ids):
+            return [i for i in ids if upto is None or i <= upto]
+        snapshots = within(_complete_children(self.spark, f"{self.path}/snapshot", _BATCH))
+        base = snapshots[-1] if snapshots else -1
+        deltas = [i for i in within(_complete_children(self.spark, f"{self.path}/delta", _BATCH))
+                  if i > base]
+        paths = ([self._folder("snapshot", base)] if snapshots else []) + [
+            self._folder("delta", i) for i in deltas]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.merge(self.spark.read.schema(self.schema).parquet(*paths))
+
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        publish(batch.select(*self.schema.names), self._folder("delta", batch_id))
+        if (batch_id + 1) % self.compact_every == 0:
+            publish(self._merged(batch_id), self._folder("snapshot", batch_id))
+
+    def read(self) -> DataFrame:
+        return self._merged()
+
+
 def upsert_rows(previous: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     """Replace the rows of ``previous`` whose keys appear in ``updates``; add new keys.
 

@@ -109,3 +109,14 @@ def test_late_cutoff_discards_only_late_days(spark, odd_parts, scratch):
     assert rows
     assert len({(r[0], r[1]) for r in rows}) == len(rows)
     assert {(r[0], r[1]) for r in rows} <= set(full)
+
+
+def test_current_trips_compaction_keeps_newest_versions(spark, odd_parts, scratch):
+    trips, parts = odd_parts
+    stream_dir, out_dir = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    _feed(parts, stream_dir, "trips")
+    got = stream_jobs.streaming_latest_trip_versions(
+        spark, trips_stream(spark, stream_dir, max_files_per_trigger=1), out_dir,
+        compact_every=2)
+    assert os.path.isdir(os.path.join(out_dir, "table", "snapshot"))
+    assert spark_rows(got) == spark_rows(dedup.latest_trip_versions(trips))
