@@ -136,6 +136,11 @@ def refresh_daily_toll_report_job(spark: SparkSession, folder: str,
                                           new_run_dir(spark, "daily_toll_table"))
 
 
+def trip_total_mismatches_job(spark: SparkSession, folder: str) -> DataFrame:
+    from taxilens.operators.quality import trip_total_mismatches
+    return trip_total_mismatches(read_trips(spark, folder))
+
+
 # Income.
 
 def quarterly_income_job(spark: SparkSession, folder: str) -> DataFrame:

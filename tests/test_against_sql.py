@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from taxilens.operators import cancellations, dedup, income, popularity, scorecards, tolls
+from taxilens.operators import (
+    cancellations, dedup, income, popularity, quality, scorecards, tolls,
+)
 from taxilens.operators import trips as trip_ops
 from taxilens.plans import jobs
 from tests.compare import assert_same
@@ -26,6 +28,7 @@ CASES = [
     (jobs.toll_period_reconciliation_job, scorecards.TOLL_PERIOD_RECONCILIATION_SQL),
     (jobs.refresh_daily_toll_report_job, tolls.TOLLS_BY_DAY_SQL),
     (jobs.quarterly_income_job, income.QUARTERLY_INCOME_SQL),
+    (jobs.trip_total_mismatches_job, quality.TRIP_TOTAL_MISMATCHES_SQL),
     (jobs.quarterly_income_as_coded_job, income.QUARTERLY_INCOME_AS_CODED_SQL),
     (jobs.company_revenue_audit_job, income.COMPANY_REVENUE_AUDIT_SQL),
     (jobs.payment_type_counts_job, popularity.PAYMENT_TYPE_COUNTS_SQL),
