@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,18 +76,30 @@ def fleet_report_run(spark: SparkSession, lines: DataFrame, out_dir: str) -> Dat
     return _rows(spark, counts)
 
 
-def all_reports_run(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+def all_reports_run(spark: SparkSession, lines: DataFrame, out_dir: str,
+                    parallel_jobs: int = 4) -> DataFrame:
     """Ingest once, then write every report to ``out_dir/<name>``.
 
-    Returns (name, rows) per report, counted from the written folders.
+    The reports are independent jobs over the stored trips, so up to
+    ``parallel_jobs`` of them are submitted at once and share the cluster.
+    If any report fails, the others still finish and the first error is
+    raised; a rerun then writes only the missing folders.  Returns
+    (name, rows) per report, counted from the written folders.
     """
     trips = ingest_once(spark, lines, out_dir)
-    counts = []
-    for name, report in ALL_REPORTS.items():
+
+    def write(name: str) -> tuple[str, int]:
         path = f"{out_dir}/{name}"
-        publish(report(trips), path)
-        counts.append((name, spark.read.parquet(path).count()))
-    return _rows(spark, counts)
+        publish(ALL_REPORTS[name](trips), path)
+        return name, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        futures = [pool.submit(write, name) for name in ALL_REPORTS]
+        wait(futures)
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
+    return _rows(spark, [f.result() for f in futures])
 
 
 ROUNDTRIP_SCHEMA = T.StructType([T.StructField("format", T.StringType()),
