@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from taxilens.functions.calendar import trip_date
 from taxilens.functions.values import area_or_zero
+from taxilens.operators.nesting import nest_as_list
 from taxilens.operators.trips import DEFAULT_CANCEL_MILES, cancelled_trips, trips_with_company
 
 
@@ -61,20 +62,16 @@ def cancellations_by_day_report(trips: DataFrame,
                                 max_miles: Decimal | float | str = DEFAULT_CANCEL_MILES
                                 ) -> DataFrame:
     """One record per named company: days = [(trip_date, cancelled, area_ids)] by date."""
-    flat = cancellations_by_day(trips, max_miles)
-    return (flat.groupBy("company")
-            .agg(F.sort_array(F.collect_list(F.struct("trip_date", "cancelled", "area_ids")))
-                 .alias("days")))
+    return nest_as_list(cancellations_by_day(trips, max_miles), "company",
+                        ["trip_date", "cancelled", "area_ids"], "days", order_by=["trip_date"])
 
 
 def cancellations_by_area_report(trips: DataFrame,
                                  max_miles: Decimal | float | str = DEFAULT_CANCEL_MILES
                                  ) -> DataFrame:
     """One record per company ('' kept): areas = [(area_id, cancelled, trip_dates)]."""
-    flat = cancellations_by_area(trips, max_miles)
-    return (flat.groupBy("company")
-            .agg(F.sort_array(F.collect_list(F.struct("area_id", "cancelled", "trip_dates")))
-                 .alias("areas")))
+    return nest_as_list(cancellations_by_area(trips, max_miles), "company",
+                        ["area_id", "cancelled", "trip_dates"], "areas", order_by=["area_id"])
 
 
 def cancellation_counts(trips: DataFrame,

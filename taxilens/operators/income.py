@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from taxilens.functions.calendar import quarter_label, trip_date
 from taxilens.functions.values import money_or_zero
-from taxilens.operators.tolls import nest_two_level_map
+from taxilens.operators.nesting import nest_as_two_level_map
 from taxilens.operators.trips import income_column, trips_with_company
 
 
@@ -31,7 +31,7 @@ def quarterly_income(trips: DataFrame) -> DataFrame:
 def quarterly_income_report(trips: DataFrame) -> DataFrame:
     """One record per company with dated trips: income = map(year -> map(quarter -> income))."""
     flat = quarterly_income(trips.where(F.col("trip_start_ts").isNotNull()))
-    return nest_two_level_map(flat, "company", "year", "quarter", "income", "income")
+    return nest_as_two_level_map(flat, "company", "year", "quarter", "income", "income")
 
 
 def quarterly_income_as_coded(trips: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def quarterly_income_as_coded(trips: DataFrame) -> DataFrame:
 def quarterly_income_report_as_coded(trips: DataFrame) -> DataFrame:
     """The legacy report: map(year -> one-entry map(last run's quarter -> income))."""
     flat = quarterly_income_as_coded(trips)
-    return nest_two_level_map(flat, "company", "year", "quarter", "income", "income")
+    return nest_as_two_level_map(flat, "company", "year", "quarter", "income", "income")
 
 
 def company_revenue_audit(trips: DataFrame) -> DataFrame:

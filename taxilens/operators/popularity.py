@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxilens.functions.values import area_or_zero, text_or_empty
+from taxilens.operators.nesting import nest_as_list
 from taxilens.operators.trips import trip_area_visits
 
 
@@ -36,10 +37,9 @@ def top_hotspots(trips: DataFrame, n: int = 5) -> DataFrame:
 
 def hotspot_report(trips: DataFrame, n: int = 5) -> DataFrame:
     """One record per named company: areas = its top n areas, best first."""
-    ranked = top_hotspots(trips, n)
-    return (ranked.groupBy("company")
-            .agg(F.sort_array(F.collect_list(F.struct("rank", "area"))).alias("ranked"))
-            .select("company", F.transform("ranked", lambda r: r["area"]).alias("areas")))
+    nested = nest_as_list(top_hotspots(trips, n), "company", ["area"], "areas",
+                          order_by=["rank"])
+    return nested.select("company", F.transform("areas", lambda r: r["area"]).alias("areas"))
 
 
 def hotspots_with_area_names(trips: DataFrame, areas: DataFrame, n: int = 5) -> DataFrame:

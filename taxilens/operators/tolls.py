@@ -17,6 +17,7 @@ from taxilens.functions.calendar import (
     month_label, swapped_day_month, trip_date, us_week, us_week_year,
 )
 from taxilens.functions.values import money_or_zero
+from taxilens.operators.nesting import nest_as_list, nest_as_two_level_map
 
 
 def _toll_sum(trips: DataFrame, periods: dict[str, Column]) -> DataFrame:
@@ -54,67 +55,42 @@ def tolls_by_week_as_coded(trips: DataFrame) -> DataFrame:
     return _toll_sum(trips, {"year": F.year(swapped), "week": us_week(swapped)})
 
 
-def _nest_sorted(flat: DataFrame, key: str, entry: Column, name: str) -> DataFrame:
-    return flat.groupBy(key).agg(F.sort_array(F.collect_list(entry)).alias(name))
-
-
 def daily_toll_report(trips: DataFrame) -> DataFrame:
     """One record per company: days = [(trip_date, tolls)] by date, null first."""
-    flat = tolls_by_day(trips)
-    return _nest_sorted(flat, "company", F.struct("trip_date", "tolls"), "days")
+    return nest_as_list(tolls_by_day(trips), "company", ["trip_date", "tolls"], "days")
 
 
 def monthly_toll_report(trips: DataFrame) -> DataFrame:
     """One record per company: months = [(month, tolls)] in calendar order, null first."""
     d = trip_date("trip_start_ts")
-    flat = _toll_sum(trips, {"month_start": F.trunc(d, "month")})
-    entries = F.struct("month_start", month_label(F.col("month_start")).alias("month"), "tolls")
-    nested = _nest_sorted(flat, "company", entries, "months")
-    return nested.select(
-        "company",
-        F.transform("months", lambda m: F.struct(m["month"].alias("month"),
-                                                 m["tolls"].alias("tolls"))).alias("months"))
+    flat = (_toll_sum(trips, {"month_start": F.trunc(d, "month")})
+            .withColumn("month", month_label(F.col("month_start"))))
+    return nest_as_list(flat, "company", ["month", "tolls"], "months",
+                        order_by=["month_start"])
 
 
 def yearly_toll_report(trips: DataFrame) -> DataFrame:
     """One record per company: years = [(year, tolls)] ascending, null first."""
-    flat = tolls_by_year(trips)
-    return _nest_sorted(flat, "company", F.struct("year", "tolls"), "years")
-
-
-def nest_two_level_map(flat: DataFrame, key: str, outer: str, inner: str, value: str,
-                       name: str) -> DataFrame:
-    """Fold (key, outer, inner, value) rows into key -> map(outer -> map(inner -> value)).
-
-    Entries are sorted by their keys so that the maps print in order.
-    """
-    inner_maps = (flat.groupBy(key, outer)
-                  .agg(F.map_from_entries(F.sort_array(F.collect_list(
-                      F.struct(F.col(inner), F.col(value))))).alias("inner")))
-    by_outer = F.array_sort(
-        F.collect_list(F.struct(F.col(outer).alias("k"), F.col("inner").alias("v"))),
-        lambda a, b: F.when(a["k"] < b["k"], -1).when(a["k"] > b["k"], 1).otherwise(0))
-    return inner_maps.groupBy(key).agg(F.map_from_entries(by_outer).alias(name))
+    return nest_as_list(tolls_by_year(trips), "company", ["year", "tolls"], "years")
 
 
 def weekly_toll_report(trips: DataFrame) -> DataFrame:
     """One record per company with dated trips: weeks = map(week_year -> map(week -> tolls))."""
     flat = tolls_by_week(trips.where(F.col("trip_start_ts").isNotNull()))
-    return nest_two_level_map(flat, "company", "week_year", "week", "tolls", "weeks")
+    return nest_as_two_level_map(flat, "company", "week_year", "week", "tolls", "weeks")
 
 
 def weekly_toll_report_as_coded(trips: DataFrame) -> DataFrame:
     """The legacy weekly report: map(year -> map(week -> tolls)) of swapped dates."""
     flat = tolls_by_week_as_coded(trips.where(F.col("trip_start_ts").isNotNull()))
-    return nest_two_level_map(flat, "company", "year", "week", "tolls", "weeks")
+    return nest_as_two_level_map(flat, "company", "year", "week", "tolls", "weeks")
 
 
 def preview_weekly_tolls(trips: DataFrame, n: int = 20) -> DataFrame:
     """The first n weekly toll rows by company, week_year and week (nulls first)."""
-    return (tolls_by_week(trips)
-            .orderBy(F.col("company").asc(), F.col("week_year").asc_nulls_first(),
-                     F.col("week").asc_nulls_first())
-            .limit(n))
+    order = [F.col("company").asc(), F.col("week_year").asc_nulls_first(),
+             F.col("week").asc_nulls_first()]
+    return tolls_by_week(trips).orderBy(*order).limit(n)
 
 
 # DuckDB text for the same totals, used to check the Spark results.

@@ -52,6 +52,15 @@ def publish(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
     return True
 
 
+def preview_report(df: DataFrame, n: int = 20, order_by: list | None = None) -> DataFrame:
+    """The first n rows of a report in a fixed order (all rows if fewer).
+
+    Spark plans an ordered limit as a per-partition top-n followed by one
+    small merge, so the report is never fully sorted.
+    """
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
 def print_preview(df: DataFrame, n: int = 20, *order_by: str) -> None:
     """Print the first n rows in a fixed order, as the reports' previews do."""
     ordered = df.orderBy(*order_by) if order_by else df
