@@ -123,18 +123,60 @@ def _with_chunks(rows: DataFrame, chunk_rows: int) -> tuple[DataFrame, int]:
     return rows.withColumn("chunk", chunk), chunks
 
 
-def _summaries(rows: DataFrame, threshold: int) -> DataFrame:
-    def summarize(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("export_seq", kind="stable")
-        found = mileage_scan.summarize(pdf["miles_c"].to_numpy(np.int64),
-                                       pdf["fare_c"].to_numpy(np.int64), threshold)
-        out = pd.DataFrame(found, columns=SUMMARY_SCHEMA.names[2:])
-        out.insert(0, "chunk", int(pdf["chunk"].iloc[0]))
-        out.insert(0, "area_id", int(pdf["area_id"].iloc[0]))
-        return out.astype({c: "Int64" for c in SUMMARY_SCHEMA.names[2:]})
+class _ChunkCollector:
+    """Gathers one (area, chunk) segment of sorted rows across Arrow batches."""
 
-    return (rows.select("area_id", "chunk", "export_seq", "miles_c", "fare_c")
-            .groupBy("area_id", "chunk").applyInPandas(summarize, SUMMARY_SCHEMA))
+    def __init__(self, threshold: int):
+        self.threshold = threshold
+        self.key = None
+        self.miles: list[np.ndarray] = []
+        self.fares: list[np.ndarray] = []
+        self.out: list[tuple] = []
+
+    def add(self, key, miles: np.ndarray, fares: np.ndarray) -> None:
+        if key != self.key:
+            self.flush()
+            self.key = key
+        self.miles.append(miles)
+        self.fares.append(fares)
+
+    def flush(self) -> None:
+        if self.key is not None and self.miles:
+            found = mileage_scan.summarize(np.concatenate(self.miles),
+                                           np.concatenate(self.fares), self.threshold)
+            self.out.extend(self.key + row for row in found)
+        self.miles, self.fares = [], []
+
+    def take(self) -> pd.DataFrame | None:
+        if not self.out:
+            return None
+        frame = pd.DataFrame(self.out, columns=SUMMARY_SCHEMA.names).astype(
+            {"last_m": "Int64", "last_f": "Int64"})
+        self.out = []
+        return frame
+
+
+def _summaries(clustered: DataFrame, threshold: int) -> DataFrame:
+    """One summary per (area, chunk), streamed over rows sorted within partitions."""
+    def summarize(batches):
+        chunks = _ChunkCollector(threshold)
+        for pdf in batches:
+            miles = pdf["miles_c"].to_numpy(np.int64)
+            fares = pdf["fare_c"].to_numpy(np.int64)
+            for a, b in _segments(pdf):
+                key = (int(pdf["area_id"].iat[a]), int(pdf["chunk"].iat[a]))
+                chunks.add(key, miles[a:b], fares[a:b])
+            frame = chunks.take()
+            if frame is not None:
+                yield frame
+        chunks.flush()
+        frame = chunks.take()
+        if frame is not None:
+            yield frame
+
+    return (clustered.select("area_id", "chunk", "export_seq", "miles_c", "fare_c")
+            .sortWithinPartitions("area_id", "chunk", "export_seq")
+            .mapInPandas(summarize, SUMMARY_SCHEMA))
 
 
 def _chain(summaries: DataFrame) -> DataFrame:
@@ -180,8 +222,8 @@ def _ordered_with_entries(rows: DataFrame, threshold: int, chunk_rows: int) -> D
             "prev_m": F.lit(None).cast("bigint"), "prev_f": F.lit(None).cast("bigint")})
         clustered = entries.repartition("area_id")
     else:
-        clustered = (chunked.repartition("area_id", "chunk")
-                     .join(_chain(_summaries(chunked, threshold)), ["area_id", "chunk"]))
+        by_chunk = chunked.repartition("area_id", "chunk")
+        clustered = by_chunk.join(_chain(_summaries(by_chunk, threshold)), ["area_id", "chunk"])
     return clustered.sortWithinPartitions("area_id", "chunk", "export_seq")
 
 
