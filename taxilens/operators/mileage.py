@@ -98,16 +98,26 @@ def _hundredths(value: Decimal | float | str) -> int:
 
 
 def _scan_input(trips: DataFrame, with_route: bool) -> DataFrame:
+    """One row per (area, export_seq) with its number of identical copies.
+
+    Rows sharing export_seq are identical, so copies collapse map-side
+    (partial aggregation) before any shuffle: a trip repeated a third of the
+    table long reaches the scan as a single row.
+    """
     cols = [
         area_or_zero("area_id").alias("area_id"),
         F.col("export_seq"),
         (F.coalesce(F.col("trip_miles"), F.lit(0)) * 100).cast("bigint").alias("miles_c"),
         (F.coalesce(F.col("fare"), F.lit(0)) * 100).cast("bigint").alias("fare_c"),
     ]
+    carried = ["miles_c", "fare_c"]
     if with_route:
         cols += [area_or_zero("pickup_area").alias("pickup_area"),
                  area_or_zero("dropoff_area").alias("dropoff_area")]
-    return trips.select(*cols)
+        carried += ["pickup_area", "dropoff_area"]
+    return (trips.select(*cols).groupBy("area_id", "export_seq")
+            .agg(*[F.first(c).alias(c) for c in carried],
+                 F.count(F.lit(1)).alias("copies")))
 
 
 def _with_chunks(rows: DataFrame, chunk_rows: int) -> tuple[DataFrame, int]:
@@ -116,6 +126,7 @@ def _with_chunks(rows: DataFrame, chunk_rows: int) -> tuple[DataFrame, int]:
                      F.max("export_seq").alias("hi"), F.min("miles_c").alias("min_m")).first()
     n, lo, hi, min_m = stats["n"], stats["lo"], stats["hi"], stats["min_m"]
     if not n or min_m is None or min_m < 0:
+        # Negative miles break the chunk summaries: one ordered pass per area.
         return rows.withColumn("chunk", F.lit(0)), 1
     chunks = max(1, math.ceil(n / max(1, chunk_rows)))
     span = max(1, math.ceil((hi - lo + 1) / chunks))
@@ -123,29 +134,32 @@ def _with_chunks(rows: DataFrame, chunk_rows: int) -> tuple[DataFrame, int]:
     return rows.withColumn("chunk", chunk), chunks
 
 
-class _ChunkCollector:
-    """Gathers one (area, chunk) segment of sorted rows across Arrow batches."""
+class _ChunkSummaries:
+    """Folds sorted rows into one summary per (area, chunk), slice by slice."""
 
     def __init__(self, threshold: int):
         self.threshold = threshold
         self.key = None
-        self.miles: list[np.ndarray] = []
-        self.fares: list[np.ndarray] = []
+        self.summary = None
         self.out: list[tuple] = []
 
-    def add(self, key, miles: np.ndarray, fares: np.ndarray) -> None:
+    def add(self, key, miles: np.ndarray, fares: np.ndarray, copies: np.ndarray) -> None:
         if key != self.key:
             self.flush()
             self.key = key
-        self.miles.append(miles)
-        self.fares.append(fares)
+            self.summary = mileage_scan.Summary(self.threshold)
+        start = 0
+        n = len(miles)
+        for b in np.flatnonzero(copies != 1).tolist() + [n]:
+            self.summary.add_rows(miles[start:b], fares[start:b])
+            if b < n:
+                self.summary.add_copies(int(miles[b]), int(fares[b]), int(copies[b]))
+                start = b + 1
 
     def flush(self) -> None:
-        if self.key is not None and self.miles:
-            found = mileage_scan.summarize(np.concatenate(self.miles),
-                                           np.concatenate(self.fares), self.threshold)
-            self.out.extend(self.key + row for row in found)
-        self.miles, self.fares = [], []
+        if self.summary is not None:
+            self.out.extend(self.key + row for row in self.summary.rows())
+        self.summary = None
 
     def take(self) -> pd.DataFrame | None:
         if not self.out:
@@ -159,13 +173,14 @@ class _ChunkCollector:
 def _summaries(clustered: DataFrame, threshold: int) -> DataFrame:
     """One summary per (area, chunk), streamed over rows sorted within partitions."""
     def summarize(batches):
-        chunks = _ChunkCollector(threshold)
+        chunks = _ChunkSummaries(threshold)
         for pdf in batches:
             miles = pdf["miles_c"].to_numpy(np.int64)
             fares = pdf["fare_c"].to_numpy(np.int64)
+            copies = pdf["copies"].to_numpy(np.int64)
             for a, b in _segments(pdf):
                 key = (int(pdf["area_id"].iat[a]), int(pdf["chunk"].iat[a]))
-                chunks.add(key, miles[a:b], fares[a:b])
+                chunks.add(key, miles[a:b], fares[a:b], copies[a:b])
             frame = chunks.take()
             if frame is not None:
                 yield frame
@@ -174,7 +189,7 @@ def _summaries(clustered: DataFrame, threshold: int) -> DataFrame:
         if frame is not None:
             yield frame
 
-    return (clustered.select("area_id", "chunk", "export_seq", "miles_c", "fare_c")
+    return (clustered.select("area_id", "chunk", "export_seq", "miles_c", "fare_c", "copies")
             .sortWithinPartitions("area_id", "chunk", "export_seq")
             .mapInPandas(summarize, SUMMARY_SCHEMA))
 
@@ -254,65 +269,176 @@ class _SliceState:
         self.prev = None if pd.isna(prev_m) else (int(prev_m), int(pdf["prev_f"].iat[a]))
 
 
+PIECE = 1_000_000
+
+
+class _Buffer:
+    """Collects output columns and releases them as frames of about PIECE rows."""
+
+    def __init__(self):
+        self.parts: list[dict[str, np.ndarray]] = []
+        self.rows = 0
+
+    def add(self, part: dict[str, np.ndarray]):
+        self.parts.append(part)
+        self.rows += len(next(iter(part.values())))
+        if self.rows >= PIECE:
+            yield self.release()
+
+    def release(self) -> pd.DataFrame:
+        frame = pd.DataFrame({c: np.concatenate([p[c] for p in self.parts])
+                              for c in self.parts[0]})
+        self.parts, self.rows = [], 0
+        return frame
+
+    def drain(self):
+        if self.parts:
+            yield self.release()
+
+
+def _pieces(total: int):
+    for start in range(0, total, PIECE):
+        yield start, min(total, start + PIECE)
+
+
 def _block_rows(threshold: int):
     def emit(batches):
-        state = _SliceState()
-        for pdf in batches:
-            for a, b in _segments(pdf):
-                state.enter(pdf, a)
-                part = pdf.iloc[a:b]
-                rows, bm, bf, state.open_m, state.open_f = mileage_scan.scan(
-                    part["miles_c"].to_numpy(np.int64), part["fare_c"].to_numpy(np.int64),
-                    state.open_m, state.open_f, threshold)
-                if len(rows) == 0:
-                    continue
-                yield pd.DataFrame({
-                    "area_id": np.full(len(rows), part["area_id"].iat[0], dtype=np.int32),
-                    "block_no": (state.block_no + 1 + np.arange(len(rows))).astype(np.int32),
-                    "closing_seq": part["export_seq"].to_numpy(np.int64)[rows],
-                    "block_miles_c": bm, "block_fare_c": bf})
-                state.block_no += len(rows)
+        out = _Buffer()
+        for frame in _block_frames(batches, threshold):
+            yield from out.add(frame)
+        yield from out.drain()
     return emit
 
 
-def _option_rows(threshold: int):
-    def emit(batches):
-        state = _SliceState()
-        for pdf in batches:
-            for a, b in _segments(pdf):
-                state.enter(pdf, a)
-                part = pdf.iloc[a:b]
-                rows, bm, bf, state.open_m, state.open_f = mileage_scan.scan(
-                    part["miles_c"].to_numpy(np.int64), part["fare_c"].to_numpy(np.int64),
-                    state.open_m, state.open_f, threshold)
-                n = len(part)
-                latest = np.searchsorted(rows, np.arange(n), side="right") - 1
-                closed_here = latest >= 0
-                pick = np.maximum(latest, 0)
-                miles = bm[pick] if len(rows) else np.zeros(n, dtype=np.int64)
-                fares = bf[pick] if len(rows) else np.zeros(n, dtype=np.int64)
-                label = state.block_no + latest + 1
-                if state.prev is not None:
-                    miles = np.where(closed_here, miles, state.prev[0])
-                    fares = np.where(closed_here, fares, state.prev[1])
-                    keep = np.ones(n, dtype=bool)
-                else:
-                    keep = closed_here
-                if len(rows):
-                    state.prev = (int(bm[-1]), int(bf[-1]))
+def _block_frames(batches, threshold: int):
+    state = _SliceState()
+    for pdf in batches:
+        for a, b in _segments(pdf):
+            state.enter(pdf, a)
+            part = pdf.iloc[a:b]
+            area = np.int32(part["area_id"].iat[0])
+            seq = part["export_seq"].to_numpy(np.int64)
+            segments, state.open_m, state.open_f = mileage_scan.scan_runs(
+                part["miles_c"].to_numpy(np.int64), part["fare_c"].to_numpy(np.int64),
+                part["copies"].to_numpy(np.int64), state.open_m, state.open_f, threshold)
+            for seg in segments:
+                if seg[0] == "rows":
+                    _, _, _, rows, bm, bf = seg
+                    if not len(rows):
+                        continue
+                    yield _blocks_frame(area, state.block_no, seq[rows], bm, bf)
                     state.block_no += len(rows)
-                if not keep.any():
                     continue
-                yield pd.DataFrame({
-                    "area_id": part["area_id"].to_numpy(np.int32)[keep],
-                    "export_seq": part["export_seq"].to_numpy(np.int64)[keep],
-                    "pickup_area": part["pickup_area"].to_numpy(np.int32)[keep],
-                    "dropoff_area": part["dropoff_area"].to_numpy(np.int32)[keep],
-                    "block_miles_c": miles[keep], "block_fare_c": fares[keep],
-                    "label_block_no": label[keep]})
+                _, i, _, _, _, closes, block0, block = seg
+                for lo, hi in _pieces(closes):
+                    n = hi - lo
+                    bm = np.full(n, block[0] if block else 0, dtype=np.int64)
+                    bf = np.full(n, block[1] if block else 0, dtype=np.int64)
+                    if lo == 0:
+                        bm[0], bf[0] = block0
+                    yield _blocks_frame(area, state.block_no, np.full(n, seq[i]), bm, bf)
+                    state.block_no += n
+
+
+def _blocks_frame(area, block_no: int, closing_seq, bm, bf) -> dict[str, np.ndarray]:
+    n = len(bm)
+    return ({
+        "area_id": np.full(n, area, dtype=np.int32),
+        "block_no": (block_no + 1 + np.arange(n)).astype(np.int32),
+        "closing_seq": np.asarray(closing_seq, dtype=np.int64),
+        "block_miles_c": np.asarray(bm, dtype=np.int64),
+        "block_fare_c": np.asarray(bf, dtype=np.int64)})
+
+
+def _option_rows(threshold: int):
+    def emit(batches):
+        out = _Buffer()
+        for frame in _option_frames(batches, threshold):
+            yield from out.add(frame)
+        yield from out.drain()
     return emit
 
 
+def _option_frames(batches, threshold: int):
+    state = _SliceState()
+    for pdf in batches:
+        for a, b in _segments(pdf):
+            state.enter(pdf, a)
+            part = pdf.iloc[a:b]
+            segments, state.open_m, state.open_f = mileage_scan.scan_runs(
+                part["miles_c"].to_numpy(np.int64), part["fare_c"].to_numpy(np.int64),
+                part["copies"].to_numpy(np.int64), state.open_m, state.open_f, threshold)
+            cols = {c: part[c].to_numpy() for c in
+                    ("area_id", "export_seq", "pickup_area", "dropoff_area")}
+            for seg in segments:
+                if seg[0] == "rows":
+                    frame = _label_rows(state, cols, seg)
+                else:
+                    frame = _label_copies(state, cols, seg)
+                yield from frame
+
+
+def _label_frame(cols, index, miles, fares, labels) -> dict[str, np.ndarray]:
+    return ({
+        "area_id": cols["area_id"][index].astype(np.int32),
+        "export_seq": cols["export_seq"][index].astype(np.int64),
+        "pickup_area": cols["pickup_area"][index].astype(np.int32),
+        "dropoff_area": cols["dropoff_area"][index].astype(np.int32),
+        "block_miles_c": np.asarray(miles, dtype=np.int64),
+        "block_fare_c": np.asarray(fares, dtype=np.int64),
+        "label_block_no": np.asarray(labels, dtype=np.int64)})
+
+
+def _label_rows(state: "_SliceState", cols, seg):
+    _, start, stop, rows, bm, bf = seg
+    n = stop - start
+    latest = np.searchsorted(rows - start, np.arange(n), side="right") - 1
+    closed_here = latest >= 0
+    pick = np.maximum(latest, 0)
+    miles = bm[pick] if len(rows) else np.zeros(n, dtype=np.int64)
+    fares = bf[pick] if len(rows) else np.zeros(n, dtype=np.int64)
+    labels = state.block_no + latest + 1
+    if state.prev is not None:
+        miles = np.where(closed_here, miles, state.prev[0])
+        fares = np.where(closed_here, fares, state.prev[1])
+        keep = np.ones(n, dtype=bool)
+    else:
+        keep = closed_here
+    if len(rows):
+        state.prev = (int(bm[-1]), int(bf[-1]))
+        state.block_no += len(rows)
+    if keep.any():
+        index = np.arange(start, stop)[keep]
+        yield _label_frame(cols, index, miles[keep], fares[keep], labels[keep])
+
+
+def _label_copies(state: "_SliceState", cols, seg):
+    _, i, copies, first, period, closes, block0, block = seg
+    base = state.block_no
+    for lo, hi in _pieces(copies):
+        j = np.arange(lo + 1, hi + 1, dtype=np.int64)
+        if closes:
+            since = j - first
+            done = np.where(since >= 0, since // period + 1, 0)
+        else:
+            done = np.zeros(len(j), dtype=np.int64)
+        miles = np.where(done >= 2, block[0] if block else 0, block0[0] if block0 else 0)
+        fares = np.where(done >= 2, block[1] if block else 0, block0[1] if block0 else 0)
+        if state.prev is not None:
+            miles = np.where(done == 0, state.prev[0], miles)
+            fares = np.where(done == 0, state.prev[1], fares)
+            keep = np.ones(len(j), dtype=bool)
+        else:
+            keep = done > 0
+        if keep.any():
+            index = np.full(int(keep.sum()), i)
+            yield _label_frame(cols, index, miles[keep].astype(np.int64),
+                               fares[keep].astype(np.int64), (base + done)[keep])
+    if closes:
+        state.prev = block if closes >= 2 else block0
+        state.block_no += closes
+
+
 def _as_money(cents: str, precision: int):
     return (F.col(cents).cast(f"decimal({precision},0)") / 100).cast(f"decimal({precision},2)")
 

@@ -40,30 +40,64 @@ def _walk(miles, fares, threshold):
     return out, m, f
 
 
-@pytest.mark.parametrize("seed", range(30))
-def test_scan_and_summary_match_walk(seed):
+def _expand(segments, copies):
+    """Flatten scan_runs segments into (row, copy, miles, fare) closes."""
+    out = []
+    for seg in segments:
+        if seg[0] == "rows":
+            _, _, _, rows, bm, bf = seg
+            out += [(int(r), 1, int(m), int(f)) for r, m, f in zip(rows, bm, bf)]
+        else:
+            _, i, _, first, period, closes, block0, block = seg
+            for k in range(closes):
+                m, f = block0 if k == 0 else block
+                out.append((i, first + k * period, m, f))
+    return out
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_runs_scan_and_summary_match_walk(seed):
     rng = np.random.default_rng(seed)
-    n = int(rng.integers(1, 300))
+    n = int(rng.integers(1, 200))
     miles = rng.choice([0, 0, 5, 30, 70, 120, 700, 2500, 4000], size=n).astype(np.int64)
     fares = rng.integers(-50, 5000, size=n).astype(np.int64)
+    copies = np.where(rng.random(n) < 0.15, rng.integers(2, 400, size=n), 1).astype(np.int64)
     threshold = int(rng.choice([1, 100, 2500, 9000]))
+    flat_m, flat_f = np.repeat(miles, copies), np.repeat(fares, copies)
+    row_of = np.repeat(np.arange(n), copies)
+    copy_of = np.concatenate([np.arange(1, c + 1) for c in copies])
+    summary = mileage_scan.summarize(miles, fares, copies, threshold)
+    assert sorted(summary)[0][0] == 0 and max(r[1] for r in summary) == threshold
     for open_m in sorted({0, threshold - 1, int(rng.integers(0, threshold))}):
-        want, wm, wf = _walk(np.r_[open_m, miles], np.r_[7, fares], threshold)
-        want = [(i - 1, m, f) for i, m, f in want]
-        rows, bm, bf, om, of = mileage_scan.scan(miles, fares, open_m, 7, threshold)
-        assert list(zip(rows.tolist(), bm.tolist(), bf.tolist())) == [w for w in want if w[0] >= 0]
+        want, wm, wf = _walk(np.r_[open_m, flat_m], np.r_[7, flat_f], threshold)
+        want = [(int(row_of[i - 1]), int(copy_of[i - 1]), m, f) for i, m, f in want if i >= 1]
+        segments, om, of = mileage_scan.scan_runs(miles, fares, copies, open_m, 7, threshold)
+        assert _expand(segments, copies) == want
         assert (om, of) == (wm, wf)
-        summary = [s for s in mileage_scan.summarize(miles, fares, threshold)
-                   if s[0] <= open_m < s[1]]
-        assert len(summary) == 1
-        _, _, closes, _, _, exit_m, exit_f, _, _ = summary[0]
-        assert closes == len([w for w in want if w[0] >= 0])
+        match = [r for r in summary if r[0] <= open_m < r[1]]
+        assert len(match) == 1
+        _, _, closes, first_m, first_f, exit_m, exit_f, last_m, last_f = match[0]
+        assert closes == len(want)
         if closes:
             assert (exit_m, exit_f) == (wm, wf)
+            assert (open_m + first_m, 7 + first_f) == (want[0][2], want[0][3])
+            if closes >= 2:
+                assert (last_m, last_f) == (want[-1][2], want[-1][3])
         else:
             assert (open_m + exit_m, 7 + exit_f) == (wm, wf)
 
 
+def test_one_trip_repeated_many_times_is_cheap():
+    miles = np.array([300, 2600], dtype=np.int64)
+    fares = np.array([100, 5], dtype=np.int64)
+    copies = np.array([10 ** 12, 1], dtype=np.int64)
+    segments, om, of = mileage_scan.scan_runs(miles, fares, copies, 0, 0, 2500)
+    run = segments[0]
+    assert run[0] == "run" and run[3] == 9 and run[4] == 9
+    assert run[5] == 1 + (10 ** 12 - 9) // 9
+    assert mileage_scan.summarize(miles, fares, copies, 2500)
+
+
 def test_negative_miles_scan_is_exact():
     miles = np.array([3000, -500, 2000, 900, -100, 2600], dtype=np.int64)
     fares = np.arange(6, dtype=np.int64)
@@ -135,3 +169,44 @@ def test_results_do_not_depend_on_partitioning(spark):
         assert spark_rows(mileage.mileage_blocks(trips.repartition(13), chunk_rows=2000)) == base
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_hot_copy_group_matches_walk(spark):
+    """One made-up trip delivered 5,000 times among ordinary trips, in several chunks."""
+    from taxilens.schema import TRIPS_SCHEMA
+    rng = np.random.default_rng(7)
+    rows = []
+    for seq in range(600):
+        n_copies = 5000 if seq == 300 else 1
+        miles = Decimal(int(rng.choice([0, 50, 320, 1200, 3000]))) / 100
+        fare = Decimal(int(rng.integers(0, 4000))) / 100
+        area = int(rng.choice([8, 8, 8, 32, 77]))
+        values = {c: None for c in TRIPS_SCHEMA.names}
+        values.update(trip_id=f"t{seq}", export_seq=seq, company="X", area_id=area,
+                      trip_miles=miles, fare=fare, pickup_area=area, dropoff_area=1)
+        rows += [tuple(values[c] for c in TRIPS_SCHEMA.names)] * n_copies
+    trips = spark.createDataFrame(rows, TRIPS_SCHEMA).repartition(5)
+    expected_blocks, expected_labels = [], []
+    for area in sorted({r[TRIPS_SCHEMA.names.index("area_id")] for r in rows}):
+        m = f = 0
+        block_no, current = 0, None
+        for r in rows:
+            values = dict(zip(TRIPS_SCHEMA.names, r))
+            if values["area_id"] != area:
+                continue
+            m += int(values["trip_miles"] * 100)
+            f += int(values["fare"] * 100)
+            if m >= 2500:
+                block_no += 1
+                current = (Decimal(m) / 100, Decimal(f) / 100)
+                expected_blocks.append((area, block_no, values["export_seq"], *current))
+                m = f = 0
+            if current is not None:
+                expected_labels.append((area, values["export_seq"], area, 1, *current))
+    for chunk_rows in (10 ** 6, 150):
+        got = sorted(tuple(r) for r in mileage.mileage_blocks(trips, chunk_rows=chunk_rows)
+                     .collect())
+        assert got == sorted(expected_blocks)
+        labels = sorted(tuple(r) for r in mileage.area_income_options(trips, chunk_rows=chunk_rows)
+                        .collect())
+        assert labels == sorted(expected_labels)
