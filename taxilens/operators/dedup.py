@@ -34,12 +34,21 @@ def duplicate_trip_groups(trips: DataFrame) -> DataFrame:
             .select(*TRIPS_COLUMNS, "copies"))
 
 
-def surplus_copies(groups: DataFrame) -> DataFrame:
-    """The rows to quarantine: copies - 1 rows for each repeated row, numbered from 2."""
-    return (groups.where(F.col("copies") > 1)
-            .select(*TRIPS_COLUMNS,
-                    F.explode(F.sequence(F.lit(2), F.col("copies").cast("int")))
-                    .alias("copy_no")))
+def surplus_copies(groups: DataFrame, block: int = 100_000) -> DataFrame:
+    """The rows to quarantine: copies - 1 rows for each repeated row, numbered from 2.
+
+    A row repeated very often would make one task write all its surplus
+    copies, so each row's copy numbers are cut into blocks of at most
+    ``block``; the block rows are spread over the cluster and expanded there.
+    """
+    repeated = groups.where(F.col("copies") > 1)
+    n_blocks = F.floor((F.col("copies") - 2) / block).cast("long")
+    blocks = (repeated.withColumn("blk", F.explode(F.sequence(F.lit(0).cast("long"), n_blocks)))
+              .repartition(F.col("export_seq"), F.col("blk")))
+    first = F.lit(2) + F.col("blk") * block
+    last = F.least(F.col("copies"), first + block - 1)
+    return blocks.select(*TRIPS_COLUMNS,
+                         F.explode(F.sequence(first, last)).alias("copy_no"))
 
 
 def latest_trip_versions(trips: DataFrame) -> DataFrame:

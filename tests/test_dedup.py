@@ -30,3 +30,17 @@ def test_upsert_keeps_newest_and_is_idempotent(spark):
     assert spark_rows(dedup.merge_trip_versions(current, newer)) == want
     newest_first = dedup.merge_trip_versions(dedup.latest_trip_versions(newer), older)
     assert spark_rows(newest_first) == want
+
+
+def test_surplus_blocks_cover_every_copy_once(spark):
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    from taxilens.schema import TRIPS_SCHEMA
+    row = {c: None for c in TRIPS_SCHEMA.names}
+    row.update(trip_id="t", company="X", export_seq=1)
+    schema = StructType(TRIPS_SCHEMA.fields + [StructField("copies", LongType())])
+    groups = spark.createDataFrame([tuple(row[c] for c in TRIPS_SCHEMA.names) + (1234,)],
+                                   schema)
+    numbers = sorted(r[0] for r in dedup.surplus_copies(groups, block=100)
+                     .select("copy_no").collect())
+    assert numbers == list(range(2, 1235))
