@@ -42,12 +42,19 @@ def hotspot_report(trips: DataFrame, n: int = 5) -> DataFrame:
     return nested.select("company", F.transform("areas", lambda r: r["area"]).alias("areas"))
 
 
+MAX_BROADCAST_AREAS = 100_000
+
+
 def hotspots_with_area_names(trips: DataFrame, areas: DataFrame, n: int = 5) -> DataFrame:
     """top_hotspots labelled with area_name and side (null for unknown areas such as 0).
 
-    community_areas is the city's fixed list of 77 areas, so it is broadcast.
+    community_areas is the city's fixed list of 77 areas.  It is broadcast
+    after checking that it really is small; a larger table is joined with
+    a shuffle instead.
     """
-    names = F.broadcast(areas.select(F.col("area_no").alias("area"), "area_name", "side"))
+    names = areas.select(F.col("area_no").alias("area"), "area_name", "side")
+    if names.limit(MAX_BROADCAST_AREAS + 1).count() <= MAX_BROADCAST_AREAS:
+        names = F.broadcast(names)
     return (top_hotspots(trips, n).join(names, "area", "left")
             .select("company", "rank", "area", "visits", "area_name", "side"))
 
