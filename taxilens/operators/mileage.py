@@ -9,10 +9,11 @@ This is a running total that resets, which no window function expresses.
 It is computed in three Spark stages so that a hot area, which may hold a
 third of all trips, is spread over many tasks:
 
-1. Each area's trips are cut into ordered chunks by export_seq range.  One
-   task per (area, chunk) summarises how the chunk maps an incoming open
-   miles total to blocks closed and outgoing totals.  The summary has at
-   most one row per trip of the chunk's first block.
+1. Identical copies (rows sharing export_seq) are collapsed map-side into
+   one row with a copy count.  Each area's trips are cut into ordered
+   chunks by export_seq range, and each chunk is summarised: how it maps an
+   incoming open miles total to blocks closed and outgoing totals.  The
+   summary has a few rows, at most one per distinct incoming total.
 2. Per area, the small summaries are chained in chunk order, which fixes
    each chunk's true incoming totals and its first block number.
 3. Every chunk is scanned again in parallel from its true incoming totals,
@@ -98,30 +99,31 @@ def _hundredths(value: Decimal | float | str) -> int:
 
 
 def _scan_input(trips: DataFrame, with_route: bool) -> DataFrame:
-    """One row per (area, export_seq) with its number of identical copies.
-
-    Rows sharing export_seq are identical, so copies collapse map-side
-    (partial aggregation) before any shuffle: a trip repeated a third of the
-    table long reaches the scan as a single row.
-    """
+    """The columns the scan reads, in hundredths, with null areas as 0."""
     cols = [
         area_or_zero("area_id").alias("area_id"),
         F.col("export_seq"),
         (F.coalesce(F.col("trip_miles"), F.lit(0)) * 100).cast("bigint").alias("miles_c"),
         (F.coalesce(F.col("fare"), F.lit(0)) * 100).cast("bigint").alias("fare_c"),
     ]
-    carried = ["miles_c", "fare_c"]
     if with_route:
         cols += [area_or_zero("pickup_area").alias("pickup_area"),
                  area_or_zero("dropoff_area").alias("dropoff_area")]
-        carried += ["pickup_area", "dropoff_area"]
-    return (trips.select(*cols).groupBy("area_id", "export_seq")
-            .agg(*[F.first(c).alias(c) for c in carried],
-                 F.count(F.lit(1)).alias("copies")))
+    return trips.select(*cols)
+
+
+def _collapse_copies(rows: DataFrame) -> DataFrame:
+    carried = [c for c in rows.columns if c not in ("area_id", "export_seq", "chunk")]
+    return (rows.groupBy("area_id", "export_seq", "chunk")
+            .agg(*[F.first(c).alias(c) for c in carried], F.count(F.lit(1)).alias("copies")))
 
 
 def _with_chunks(rows: DataFrame, chunk_rows: int) -> tuple[DataFrame, int]:
-    """Add a chunk number that grows with export_seq; returns (rows, number of chunks)."""
+    """Add a chunk number that grows with export_seq; returns (rows, number of chunks).
+
+    The sizes come from one pass over the raw rows (no shuffle); counting
+    copies individually only makes the chunks smaller.
+    """
     stats = rows.agg(F.count(F.lit(1)).alias("n"), F.min("export_seq").alias("lo"),
                      F.max("export_seq").alias("hi"), F.min("miles_c").alias("min_m")).first()
     n, lo, hi, min_m = stats["n"], stats["lo"], stats["hi"], stats["min_m"]
@@ -130,7 +132,7 @@ def _with_chunks(rows: DataFrame, chunk_rows: int) -> tuple[DataFrame, int]:
         return rows.withColumn("chunk", F.lit(0)), 1
     chunks = max(1, math.ceil(n / max(1, chunk_rows)))
     span = max(1, math.ceil((hi - lo + 1) / chunks))
-    chunk = F.floor((F.col("export_seq") - F.lit(lo)) / F.lit(span)).cast("int")
+    chunk = F.expr(f"(export_seq - {int(lo)}) div {int(span)}").cast("int")
     return rows.withColumn("chunk", chunk), chunks
 
 
@@ -230,6 +232,7 @@ def _chain(summaries: DataFrame) -> DataFrame:
 def _ordered_with_entries(rows: DataFrame, threshold: int, chunk_rows: int) -> DataFrame:
     """Rows clustered by (area_id, chunk), sorted by export_seq, with incoming totals."""
     chunked, chunks = _with_chunks(rows, chunk_rows)
+    chunked = _collapse_copies(chunked)
     if chunks == 1:
         entries = chunked.withColumns({
             "open_m": F.lit(0).cast("bigint"), "open_f": F.lit(0).cast("bigint"),
