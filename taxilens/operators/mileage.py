@@ -313,34 +313,47 @@ def _block_rows(threshold: int):
     return emit
 
 
+def runs_of_sorted(seq: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start positions and lengths of runs of equal values in a sorted array."""
+    if len(seq) == 0:
+        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+    starts = np.r_[0, np.flatnonzero(seq[1:] != seq[:-1]) + 1]
+    return starts, np.diff(np.r_[starts, len(seq)])
+
+
+def block_parts(area: int, block_no: int, seq: np.ndarray, segments):
+    """Block rows from scan segments: yields column dicts and the next block number."""
+    for seg in segments:
+        if seg[0] == "rows":
+            _, _, _, rows, bm, bf = seg
+            if len(rows):
+                yield _blocks_frame(area, block_no, seq[rows], bm, bf), block_no + len(rows)
+                block_no += len(rows)
+            continue
+        _, i, _, _, _, closes, block0, block = seg
+        for lo, hi in _pieces(closes):
+            n = hi - lo
+            bm = np.full(n, block[0] if block else 0, dtype=np.int64)
+            bf = np.full(n, block[1] if block else 0, dtype=np.int64)
+            if lo == 0:
+                bm[0], bf[0] = block0
+            yield _blocks_frame(area, block_no, np.full(n, seq[i]), bm, bf), block_no + n
+            block_no += n
+
+
 def _block_frames(batches, threshold: int):
     state = _SliceState()
     for pdf in batches:
         for a, b in _segments(pdf):
             state.enter(pdf, a)
             part = pdf.iloc[a:b]
-            area = np.int32(part["area_id"].iat[0])
-            seq = part["export_seq"].to_numpy(np.int64)
             segments, state.open_m, state.open_f = mileage_scan.scan_runs(
                 part["miles_c"].to_numpy(np.int64), part["fare_c"].to_numpy(np.int64),
                 part["copies"].to_numpy(np.int64), state.open_m, state.open_f, threshold)
-            for seg in segments:
-                if seg[0] == "rows":
-                    _, _, _, rows, bm, bf = seg
-                    if not len(rows):
-                        continue
-                    yield _blocks_frame(area, state.block_no, seq[rows], bm, bf)
-                    state.block_no += len(rows)
-                    continue
-                _, i, _, _, _, closes, block0, block = seg
-                for lo, hi in _pieces(closes):
-                    n = hi - lo
-                    bm = np.full(n, block[0] if block else 0, dtype=np.int64)
-                    bf = np.full(n, block[1] if block else 0, dtype=np.int64)
-                    if lo == 0:
-                        bm[0], bf[0] = block0
-                    yield _blocks_frame(area, state.block_no, np.full(n, seq[i]), bm, bf)
-                    state.block_no += n
+            for frame, state.block_no in block_parts(
+                    np.int32(part["area_id"].iat[0]), state.block_no,
+                    part["export_seq"].to_numpy(np.int64), segments):
+                yield frame
 
 
 def _blocks_frame(area, block_no: int, closing_seq, bm, bf) -> dict[str, np.ndarray]:

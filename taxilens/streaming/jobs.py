@@ -22,7 +22,9 @@ from taxilens.functions.calendar import trip_date
 from taxilens.functions.values import area_or_zero, money_or_zero
 from taxilens.operators import income, mileage_scan, popularity, tolls
 from taxilens.operators.dedup import merge_trip_versions
-from taxilens.operators.mileage import BLOCKS_SCHEMA, DEFAULT_MIN_MILES, _hundredths
+from taxilens.operators.mileage import (
+    BLOCKS_SCHEMA, DEFAULT_MIN_MILES, _hundredths, block_parts, runs_of_sorted,
+)
 from taxilens.operators.trips import cancelled_trips, trips_with_company
 from taxilens.plans.reports import publish
 from taxilens.schema import INGESTED_SCHEMA, TRIPS_SCHEMA
@@ -158,15 +160,14 @@ def _block_step(threshold: int):
         open_m, open_f, block_no = state.get if state.exists else (0, 0, 0)
         rows = pd.concat(list(batches), ignore_index=True).sort_values(
             "export_seq", kind="stable")
-        closes, bm, bf, open_m, open_f = mileage_scan.scan(
-            rows["miles_c"].to_numpy(np.int64), rows["fare_c"].to_numpy(np.int64),
-            int(open_m), int(open_f), threshold)
-        state.update((open_m, open_f, block_no + len(closes)))
-        yield pd.DataFrame({
-            "area_id": np.full(len(closes), area, dtype=np.int32),
-            "block_no": (block_no + 1 + np.arange(len(closes))).astype(np.int32),
-            "closing_seq": rows["export_seq"].to_numpy(np.int64)[closes],
-            "block_miles_c": bm, "block_fare_c": bf})
+        seq = rows["export_seq"].to_numpy(np.int64)
+        starts, copies = runs_of_sorted(seq)
+        segments, open_m, open_f = mileage_scan.scan_runs(
+            rows["miles_c"].to_numpy(np.int64)[starts], rows["fare_c"].to_numpy(np.int64)[starts],
+            copies, int(open_m), int(open_f), threshold)
+        for part, block_no in block_parts(area, block_no, seq[starts], segments):
+            yield pd.DataFrame(part)
+        state.update((open_m, open_f, block_no))
     return step
 
 
