@@ -1,9 +1,10 @@
 """Reports maintained by Structured Streaming queries.
 
 Progress is kept in a checkpoint folder, so a stopped query resumes where
-it left off.  Sinks are exactly-once: aggregates are merged into a
-:class:`VersionedTable` keyed by micro-batch id, appends go to Spark's file
-sink or to per-batch folders that a replay finds complete.
+it left off.  Sinks are exactly-once: tables are kept as
+:class:`MergeOnReadTable` folders with one complete folder per micro-batch
+(a replayed batch finds its folder done); appends go to Spark's file sink
+or to per-batch folders.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from taxilens.operators.trips import cancelled_trips, trips_with_company
 from taxilens.plans.reports import publish
 from taxilens.schema import INGESTED_SCHEMA, TRIPS_SCHEMA
 from taxilens.sources.export import ingest_rejects, ingest_trip_export
-from taxilens.streaming.tables import MergeOnReadTable, VersionedTable, upsert_rows
+from taxilens.streaming.tables import MergeOnReadTable
 
 cloudpickle.register_pickle_by_value(mileage_scan)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -42,22 +43,39 @@ def run_to_end(query) -> None:
         raise query.exception()
 
 
-def maintain_aggregate(spark: SparkSession, aggregate: DataFrame, keys: list[str],
-                       table_path: str, checkpoint: str, available_now: bool = True):
-    """Run a streaming aggregate in update mode, merging changed rows into a table.
+def newest_per_key(keys: list[str], value_columns: list[str]):
+    """Merge rule for update-mode rows: each key keeps the row of its latest batch."""
+    def merge(rows: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*value_columns, "_batch"), F.col("_batch"))
+        return (rows.groupBy(*keys).agg(newest.alias("_row"))
+                .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in value_columns],
+                        F.col("_row._batch").alias("_batch")))
+    return merge
+
+
+def _aggregate_table(spark: SparkSession, schema: T.StructType, keys: list[str],
+                     table_path: str, compact_every: int) -> MergeOnReadTable:
+    values = [c for c in schema.names if c not in keys]
+    stored = T.StructType(schema.fields + [T.StructField("_batch", T.LongType())])
+    return MergeOnReadTable(spark, table_path, stored, newest_per_key(keys, values),
+                            compact_every)
 
-    Each micro-batch carries the new totals of the keys it touched; they
-    replace those keys' rows in a new table version.  Returns the query
-    (already finished when ``available_now``).
+
+def maintain_aggregate(spark: SparkSession, aggregate: DataFrame, keys: list[str],
+                       table_path: str, checkpoint: str, available_now: bool = True,
+                       compact_every: int = 20):
+    """Run a streaming aggregate in update mode and keep its result as a table.
+
+    Each micro-batch carries the new totals of only the keys it touched;
+    they are stored with the batch id, and the table holds each key's newest
+    row (see :class:`MergeOnReadTable`), so a batch costs its own size and
+    never rewrites the table.  Returns the query (already finished when
+    ``available_now``).
     """
-    table = VersionedTable(spark, table_path, aggregate.schema)
+    table = _aggregate_table(spark, aggregate.schema, keys, table_path, compact_every)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            table.commit(batch_id, lambda previous: upsert_rows(previous, batch, keys))
-        finally:
-            batch.unpersist()
+        table.append(batch.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id)
 
     writer = (aggregate.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", checkpoint))
@@ -68,19 +86,23 @@ def maintain_aggregate(spark: SparkSession, aggregate: DataFrame, keys: list[str
     return query
 
 
+def read_aggregate(spark: SparkSession, schema: T.StructType, keys: list[str],
+                   table_path: str) -> DataFrame:
+    """The current rows of a table kept by :func:`maintain_aggregate`."""
+    return (_aggregate_table(spark, schema, keys, table_path, 1).read()
+            .select(*schema.names))
+
+
 def streaming_daily_tolls(spark: SparkSession, trips: DataFrame, out_dir: str) -> DataFrame:
     """Daily tolls per company kept current as trips arrive; late exports count."""
-    maintain_aggregate(spark, tolls.tolls_by_day(trips), ["company", "trip_date"],
-                       f"{out_dir}/table", f"{out_dir}/checkpoint")
-    return VersionedTable(spark, f"{out_dir}/table", _schema_of(spark, tolls.tolls_by_day)).read()
+    return _maintain_and_read(spark, tolls.tolls_by_day(trips), ["company", "trip_date"],
+                              out_dir)
 
 
 def streaming_quarterly_income(spark: SparkSession, trips: DataFrame, out_dir: str) -> DataFrame:
     """Quarterly income (fare + tips) per company kept current as trips arrive."""
-    maintain_aggregate(spark, income.quarterly_income(trips), ["company", "year", "quarter"],
-                       f"{out_dir}/table", f"{out_dir}/checkpoint")
-    return VersionedTable(spark, f"{out_dir}/table",
-                          _schema_of(spark, income.quarterly_income)).read()
+    return _maintain_and_read(spark, income.quarterly_income(trips),
+                              ["company", "year", "quarter"], out_dir)
 
 
 def _cancellations_per_day(trips: DataFrame) -> DataFrame:
@@ -92,18 +114,14 @@ def _cancellations_per_day(trips: DataFrame) -> DataFrame:
 def streaming_cancellations_by_day(spark: SparkSession, trips: DataFrame, out_dir: str
                                    ) -> DataFrame:
     """Cancelled trips per named company and day, kept current as trips arrive."""
-    maintain_aggregate(spark, _cancellations_per_day(trips), ["company", "trip_date"],
-                       f"{out_dir}/table", f"{out_dir}/checkpoint")
-    return VersionedTable(spark, f"{out_dir}/table",
-                          _schema_of(spark, _cancellations_per_day)).read()
+    return _maintain_and_read(spark, _cancellations_per_day(trips), ["company", "trip_date"],
+                              out_dir)
 
 
 def streaming_hotspot_counts(spark: SparkSession, trips: DataFrame, out_dir: str) -> DataFrame:
     """Visits per named company and area, kept current as trips arrive."""
-    maintain_aggregate(spark, popularity.company_area_visit_counts(trips), ["company", "area"],
-                       f"{out_dir}/table", f"{out_dir}/checkpoint")
-    return VersionedTable(spark, f"{out_dir}/table",
-                          _schema_of(spark, popularity.company_area_visit_counts)).read()
+    return _maintain_and_read(spark, popularity.company_area_visit_counts(trips),
+                              ["company", "area"], out_dir)
 
 
 def streaming_daily_tolls_late_cutoff(spark: SparkSession, trips: DataFrame, out_dir: str,
@@ -221,5 +239,7 @@ def streaming_ingest_trip_export(spark: SparkSession, lines: DataFrame, out_dir:
             .select(*INGESTED_SCHEMA.names))
 
 
-def _schema_of(spark: SparkSession, report) -> T.StructType:
-    return report(spark.createDataFrame([], TRIPS_SCHEMA)).schema
+def _maintain_and_read(spark: SparkSession, aggregate: DataFrame, keys: list[str],
+                       out_dir: str) -> DataFrame:
+    maintain_aggregate(spark, aggregate, keys, f"{out_dir}/table", f"{out_dir}/checkpoint")
+    return read_aggregate(spark, aggregate.schema, keys, f"{out_dir}/table")

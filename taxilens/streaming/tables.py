@@ -1,10 +1,10 @@
-"""A table that micro-batches update in place, safely across restarts.
+"""Tables that micro-batches update, safely across restarts.
 
-Each micro-batch writes a complete new version of the table into its own
-folder ``v=<batch_id>``; readers take the newest complete version.  A batch
-that is replayed after a restart finds its version already complete and
+Each micro-batch writes its own rows into a folder named by its batch id;
+readers merge the newest compacted snapshot with the batch folders after
+it.  A batch that is replayed after a restart finds its folder complete and
 leaves it alone, so no batch is applied twice, and a batch that stopped
-half-way is rewritten from the previous version, so none is lost.
+half-way is written again, so none is lost.
 """
 
 from __future__ import annotations
@@ -13,12 +13,10 @@ import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from taxilens.plans.reports import publish
 from taxilens.session import is_complete, local_path, path_exists
 
-_VERSION = re.compile(r"^v=(\d+)$")
 _BATCH = re.compile(r"^batch=(\d+)$")
 
 
@@ -37,35 +35,6 @@ def _complete_children(spark: SparkSession, path: str, pattern: re.Pattern) -> l
     return [num for num, name in found if is_complete(f"{path}/{name}")]
 
 
-class VersionedTable:
-    """A Parquet table with one complete folder per applied micro-batch."""
-
-    def __init__(self, spark: SparkSession, path: str, schema):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-
-    def _version_path(self, batch_id: int) -> str:
-        return f"{self.path}/v={batch_id:012d}"
-
-    def _versions(self) -> list[int]:
-        return _complete_children(self.spark, self.path, _VERSION)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The newest complete version (older than ``before`` when given)."""
-        versions = [v for v in self._versions() if before is None or v < before]
-        if not versions:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._version_path(versions[-1]))
-
-    def commit(self, batch_id: int, build) -> bool:
-        """Write version ``batch_id`` as ``build(previous version)``, once."""
-        target = self._version_path(batch_id)
-        if is_complete(target):
-            return False
-        return publish(build(self.read(before=batch_id)).select(*self.schema.names), target)
-
-
 class MergeOnReadTable:
     """A large table that micro-batches upsert without rewriting it.
 
@@ -108,15 +77,3 @@ class MergeOnReadTable:
 
     def read(self) -> DataFrame:
         return self._merged()
-
-
-def upsert_rows(previous: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Replace the rows of ``previous`` whose keys appear in ``updates``; add new keys.
-
-    Keys match null-safely, since a null period is a group of its own.
-    """
-    old = previous.alias("old")
-    new_keys = updates.select(*keys).distinct().alias("new")
-    same_key = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys]
-    kept = old.join(new_keys, same_key, "left_anti").select("old.*")
-    return kept.unionByName(updates.select(*previous.columns))

@@ -26,18 +26,18 @@ def test_stream_resumes_after_failed_batch(spark, scratch, monkeypatch):
     parts = _split_by_seq(trips, "export_seq", 3, os.path.join(scratch, "parts"), "trips")
     stream_dir, out_dir = os.path.join(scratch, "in"), os.path.join(scratch, "out")
     _feed(parts, stream_dir, "trips")
-    commit = tables.VersionedTable.commit
+    append = tables.MergeOnReadTable.append
 
-    def failing_commit(self, batch_id, build):
+    def failing_append(self, batch, batch_id):
         if batch_id == 1:
             raise Stop("stopped while merging batch 1")
-        return commit(self, batch_id, build)
+        return append(self, batch, batch_id)
 
-    monkeypatch.setattr(tables.VersionedTable, "commit", failing_commit)
+    monkeypatch.setattr(tables.MergeOnReadTable, "append", failing_append)
     with pytest.raises(Exception):
         stream_jobs.streaming_daily_tolls(
             spark, trips_stream(spark, stream_dir, max_files_per_trigger=1), out_dir)
-    monkeypatch.setattr(tables.VersionedTable, "commit", commit)
+    monkeypatch.setattr(tables.MergeOnReadTable, "append", append)
     got = stream_jobs.streaming_daily_tolls(
         spark, trips_stream(spark, stream_dir, max_files_per_trigger=1), out_dir)
     assert spark_rows(got) == spark_rows(tolls.tolls_by_day(trips))
