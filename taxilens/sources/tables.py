@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from taxilens.schema import COMMUNITY_AREAS_SCHEMA, EXPORT_LINES_SCHEMA, TRIPS_SCHEMA
 
@@ -26,3 +27,30 @@ def read_community_areas(spark: SparkSession, folder: str) -> DataFrame:
     """The city's community areas: area_no, area_name, side and centroid."""
     return spark.read.schema(COMMUNITY_AREAS_SCHEMA).parquet(
         _table_path(folder, "community_areas"))
+
+
+def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Raw CSV export files as (file_name, line_no, line), one row per text line.
+
+    Files are read as text in parallel splits.  Within a split, rows keep
+    their order and get consecutive ``monotonically_increasing_id`` values,
+    so a line's number is its offset in the split plus the lines of the
+    file's earlier splits.  Those offsets come from a small table with one
+    row per split; no line is ever moved to compute them.
+    """
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("row_id"),
+        F.col("value").alias("line"))
+    splits = raw.groupBy("file_name", "split_start").agg(
+        F.min("row_id").alias("first_id"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = splits.withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
+    return (raw.join(offsets.select("file_name", "split_start", "first_id", "before"),
+                     ["file_name", "split_start"])
+            .select("file_name",
+                    (F.col("row_id") - F.col("first_id") + F.col("before") + 1)
+                    .alias("line_no"),
+                    "line"))
