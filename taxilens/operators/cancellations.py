@@ -126,3 +126,9 @@ SELECT coalesce(a.company, d.company) AS company, coalesce(by_area, 0) AS by_are
             ELSE coalesce(by_day, 0) = coalesce(by_area, 0) END AS consistent
 FROM a FULL JOIN d ON a.company = d.company
 """
+
+CANCELLED_PER_DAY_SQL = """
+SELECT company, CAST(trip_start_ts AS DATE) AS trip_date, count(*) AS cancelled
+FROM trips WHERE company <> '' AND coalesce(trip_miles, 0) <= 0.70
+GROUP BY ALL
+"""
