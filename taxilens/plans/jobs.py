@@ -18,7 +18,7 @@ from taxilens.operators import (
     cancellations, dedup, income, mileage, popularity, scorecards, tolls, trips as trip_ops,
 )
 from taxilens.plans import runs
-from taxilens.plans.reports import print_preview, publish, write_report
+from taxilens.plans.reports import print_preview, publish, publish_ingest, write_report
 from taxilens.session import new_run_dir
 from taxilens.sources import export
 from taxilens.sources.tables import read_community_areas, read_export_lines, read_trips
@@ -310,10 +310,8 @@ def drop_short_records_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_trip_export_job(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest and write the typed trips table (rejects to a quarantine folder)."""
-    lines = read_export_lines(spark, folder)
     run = new_run_dir(spark, "ingest_trip_export")
-    publish(export.ingest_trip_export(lines), f"{run}/trips")
-    publish(export.ingest_rejects(lines), f"{run}/rejects")
+    publish_ingest(read_export_lines(spark, folder), f"{run}/trips", f"{run}/rejects")
     return spark.read.parquet(f"{run}/trips")
 
 

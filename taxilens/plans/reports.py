@@ -65,3 +65,22 @@ def print_preview(df: DataFrame, n: int = 20, *order_by: str) -> None:
     """Print the first n rows in a fixed order, as the reports' previews do."""
     ordered = df.orderBy(*order_by) if order_by else df
     ordered.show(n, truncate=False)
+
+
+def publish_ingest(lines: DataFrame, trips_path: str, rejects_path: str) -> None:
+    """Write the typed trips and the rejected lines of one export from a single parse.
+
+    The parsed lines are kept (memory, then disk) while both folders are
+    written, so each line is parsed once; a lost block is re-parsed from
+    the input.
+    """
+    from pyspark import StorageLevel
+
+    from taxilens.sources.export import accepted_trips, parse_export, rejected_lines
+
+    parsed = parse_export(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        publish(accepted_trips(parsed), trips_path)
+        publish(rejected_lines(parsed), rejects_path)
+    finally:
+        parsed.unpersist()

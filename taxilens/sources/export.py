@@ -103,6 +103,34 @@ def type_trip_fields(records: DataFrame, as_coded: bool = False) -> DataFrame:
     return records.select("file_name", "line_no", *typed)
 
 
+def parse_export(lines: DataFrame) -> DataFrame:
+    """Parse every line once: file_name, line_no, line, fields and reason.
+
+    reason is null for a line that becomes a trip, 'header' when its second
+    field is exactly 'Taxi ID', and 'short' when fewer than 24 fields remain
+    after trailing empty ones are dropped.  Both the typed trips and the
+    rejects are cut from this one parse.
+    """
+    fields = F.col("fields")
+    short = P.kept_field_count(fields) < N_TRIP_FIELDS
+    reason = F.when(_is_header(fields), F.lit("header")).when(short, F.lit("short"))
+    return _parsed(spread_lines(lines), "line").withColumn("reason", reason)
+
+
+def accepted_trips(parsed: DataFrame) -> DataFrame:
+    """The typed trips of parsed lines without a reject reason."""
+    records = (parsed.where(F.col("reason").isNull())
+               .select("file_name", "line_no",
+                       F.slice(F.col("fields"), 1, N_TRIP_FIELDS).alias("fields")))
+    return type_trip_fields(records)
+
+
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """file_name, line_no, reason and the original line of every rejected line."""
+    return (parsed.where(F.col("reason").isNotNull())
+            .select("file_name", "line_no", "reason", "line"))
+
+
 def ingest_trip_export(lines: DataFrame) -> DataFrame:
     """Typed trips from the raw export: headers and short lines dropped.
 
@@ -110,7 +138,7 @@ def ingest_trip_export(lines: DataFrame) -> DataFrame:
     ',' ; timestamps fall back to midnight when only the date reads.  One row
     per accepted line, keyed by (file_name, line_no).
     """
-    return type_trip_fields(drop_short_records(scan_trip_lines(lines)))
+    return accepted_trips(parse_export(lines))
 
 
 def ingest_trip_export_as_coded(lines: DataFrame) -> DataFrame:
@@ -127,17 +155,7 @@ def ingest_rejects(lines: DataFrame) -> DataFrame:
     reason is 'header' when the second field is exactly 'Taxi ID', else
     'short' (fewer than 24 fields after trailing empty ones are dropped).
     """
-    fields = F.col("fields")
-    short = P.kept_field_count(fields) < N_TRIP_FIELDS
-    reason = F.when(_is_header(fields), F.lit("header")).when(short, F.lit("short"))
-    return (_parsed(spread_lines(lines), "line")
-            .select("file_name", "line_no", reason.alias("reason"), "line")
-            .where(F.col("reason").isNotNull()))
-
-
-def split_accepted_rejected(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both outputs of ingest from one parse: (typed trips, rejected lines)."""
-    return ingest_trip_export(lines), ingest_rejects(lines)
+    return rejected_lines(parse_export(lines))
 
 
 def with_file_order(ingested: DataFrame) -> DataFrame:

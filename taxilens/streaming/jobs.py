@@ -27,9 +27,8 @@ from taxilens.operators.mileage import (
     BLOCKS_SCHEMA, DEFAULT_MIN_MILES, _hundredths, block_parts, runs_of_sorted,
 )
 from taxilens.operators.trips import cancelled_trips, trips_with_company
-from taxilens.plans.reports import publish
+from taxilens.plans.reports import publish_ingest
 from taxilens.schema import INGESTED_SCHEMA, TRIPS_SCHEMA
-from taxilens.sources.export import ingest_rejects, ingest_trip_export
 from taxilens.streaming.tables import MergeOnReadTable
 
 cloudpickle.register_pickle_by_value(mileage_scan)
@@ -223,12 +222,8 @@ def streaming_ingest_trip_export(spark: SparkSession, lines: DataFrame, out_dir:
     ``out_dir/trips``, rejected ones to ``out_dir/rejects``, one folder per
     micro-batch, each written once even when a batch is replayed."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            publish(ingest_trip_export(batch), f"{out_dir}/trips/batch={batch_id:012d}")
-            publish(ingest_rejects(batch), f"{out_dir}/rejects/batch={batch_id:012d}")
-        finally:
-            batch.unpersist()
+        publish_ingest(batch, f"{out_dir}/trips/batch={batch_id:012d}",
+                       f"{out_dir}/rejects/batch={batch_id:012d}")
 
     query = (lines.writeStream.foreachBatch(write)
              .option("checkpointLocation", f"{out_dir}/checkpoint")
