@@ -68,11 +68,18 @@ def fleet_report_run(spark: SparkSession, lines: DataFrame, out_dir: str) -> Dat
     """
     trips = ingest_once(spark, lines, out_dir)
     quarterly_path = f"{out_dir}/quarterly_income_report"
-    quarterly = income.quarterly_income_report(trips)
-    publish(quarterly, quarterly_path)
-    areas = mileage.income_options_report(trips).select("area_id").count()
-    counts = [("trips", trips.count()), ("income_options", areas),
-              ("quarterly_income", spark.read.parquet(quarterly_path).count())]
+
+    def quarterly() -> int:
+        publish(income.quarterly_income_report(trips), quarterly_path)
+        return spark.read.parquet(quarterly_path).count()
+
+    def income_options() -> int:
+        return mileage.income_options_report(trips).select("area_id").count()
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        quarterly_rows, option_areas = pool.submit(quarterly), pool.submit(income_options)
+        counts = [("trips", trips.count()), ("income_options", option_areas.result()),
+                  ("quarterly_income", quarterly_rows.result())]
     return _rows(spark, counts)
 
 
