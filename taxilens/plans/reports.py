@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taxilens.session import is_complete
+import uuid
+
+from taxilens.session import is_complete, path_exists, rename_path
 
 # CSV settings that keep text exact: no trimming, and nulls written as \N so
 # that they stay apart from empty strings (a company may be '').
@@ -39,16 +41,26 @@ def read_report(spark: SparkSession, path: str, schema, fmt: str = "parquet") ->
 
 
 def publish(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
-    """Write a report folder once, safely across restarts.
-
-    A folder with a ``_SUCCESS`` marker is complete and is kept as is, so a
-    rerun never doubles it.  Otherwise any leftovers of a stopped attempt are
-    replaced; Spark's commit protocol only moves finished files into place,
-    so readers never see a partial folder.  Returns whether it wrote.
+    """Write a report folder once, safely across restarts, without deleting anything.
+
+    The report is written to a hidden staging folder beside ``path`` and
+    renamed into place when complete, so ``path`` is either absent or whole.
+    A rerun finds a complete folder and keeps it (nothing is doubled); an
+    attempt that stopped leaves only its staging folder, which readers of
+    the parent folder skip.  A ``path`` that exists without a ``_SUCCESS``
+    marker was not written here and is refused.  Returns whether it wrote.
     """
     if is_complete(path):
         return False
-    write_report(df, path, fmt, mode="overwrite")
+    if path_exists(path):
+        raise FileExistsError(f"{path} exists but is not a complete report folder")
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    staging = f"{parent}/.{name}.staging-{uuid.uuid4().hex[:12]}"
+    write_report(df, staging, fmt)
+    if not rename_path(staging, path):
+        if is_complete(path):
+            return False
+        raise FileExistsError(f"could not move the finished report into {path}")
     return True
 
 

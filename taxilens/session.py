@@ -99,3 +99,19 @@ def path_exists(path: str) -> bool:
 def is_complete(path: str) -> bool:
     """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     return path_exists(path.rstrip("/") + "/_SUCCESS")
+
+
+def rename_path(source: str, target: str) -> bool:
+    """Rename a folder (atomic on local disks and HDFS); False if the target exists."""
+    local_source, local_target = local_path(source), local_path(target)
+    if local_source is not None and local_target is not None:
+        try:
+            os.rename(local_source, local_target)
+        except OSError:
+            return False
+        return True
+    spark = SparkSession.getActiveSession()
+    jvm = spark.sparkContext._jvm
+    src = jvm.org.apache.hadoop.fs.Path(source)
+    fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.rename(src, jvm.org.apache.hadoop.fs.Path(target)))

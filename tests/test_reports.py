@@ -149,3 +149,24 @@ def test_fleet_report_run(spark, scratch):
     accepted = spark.read.parquet(os.path.join(scratch, "trips")).count()
     assert got["trips"] == accepted > 0
     assert got["quarterly_income"] > 0 and got["income_options"] >= 0
+
+
+def test_publish_never_touches_a_foreign_folder(spark, scratch):
+    df = tolls.tolls_by_year(hand_trips(spark))
+    foreign = os.path.join(scratch, "foreign")
+    os.makedirs(foreign)
+    with open(os.path.join(foreign, "keep.txt"), "w") as out:
+        out.write("made up for the test")
+    with pytest.raises(FileExistsError):
+        publish(df, foreign)
+    assert os.listdir(foreign) == ["keep.txt"]
+
+
+def test_publish_after_a_stopped_attempt(spark, scratch):
+    df = tolls.tolls_by_year(hand_trips(spark))
+    stale = os.path.join(scratch, ".report.staging-stopped")
+    os.makedirs(os.path.join(stale, "_temporary"))
+    path = os.path.join(scratch, "report")
+    assert publish(df, path) is True
+    assert spark.read.parquet(path).count() == df.count()
+    assert os.path.isdir(stale)
