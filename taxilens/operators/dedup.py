@@ -52,12 +52,13 @@ def surplus_copies(groups: DataFrame, block: int = 100_000) -> DataFrame:
 
 
 def latest_trip_versions(trips: DataFrame) -> DataFrame:
-    """One row per trip_id: the row with the largest export_seq, all columns unchanged.
+    """One row per trip_id: the row with the largest export_seq, its columns unchanged.
 
     ``max_by`` aggregates map-side, so each task ships one candidate per
-    trip_id it has seen.
+    trip_id it has seen.  Only the input's columns travel, so a caller that
+    needs a few columns selects them (with trip_id and export_seq) first.
     """
-    row = F.struct(*[F.col(c) for c in TRIPS_COLUMNS])
+    row = F.struct(*[F.col(c) for c in trips.columns])
     return (trips.groupBy("trip_id")
             .agg(F.max_by(row, F.col("export_seq")).alias("row"))
             .select("row.*"))

@@ -76,6 +76,17 @@ def quarterly_income_report_as_coded(trips: DataFrame) -> DataFrame:
     return nest_as_two_level_map(flat, "company", "year", "quarter", "income", "income")
 
 
+def quarterly_income_current_trips(trips: DataFrame) -> DataFrame:
+    """Quarterly income over the latest version of each trip_id only.
+
+    The versions are reduced on the six columns the income needs, so the
+    shuffle by trip_id does not carry whole trip rows.
+    """
+    from taxilens.operators.dedup import latest_trip_versions
+    needed = trips.select("trip_id", "export_seq", "company", "trip_start_ts", "fare", "tips")
+    return quarterly_income(latest_trip_versions(needed))
+
+
 def company_revenue_audit(trips: DataFrame) -> DataFrame:
     """Per named company: sums of fare, extras and tips (nulls as 0)."""
     return (trips_with_company(trips)
@@ -115,3 +126,15 @@ SELECT company, sum(coalesce(fare, 0)) AS fare, sum(coalesce(extras, 0)) AS extr
        sum(coalesce(tips, 0)) AS tips
 FROM trips WHERE company <> '' GROUP BY company
 """
+
+QUARTERLY_INCOME_CURRENT_TRIPS_SQL = """
+SELECT company, CAST(year(trip_start_ts) AS INTEGER) AS year,
+       'Q' || CAST(quarter(trip_start_ts) AS VARCHAR) AS quarter,
+       sum(coalesce(fare, 0) + coalesce(tips, 0)) AS income
+FROM (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY export_seq DESC) AS rn FROM trips
+  ) WHERE rn = 1
+)
+GROUP BY ALL
+"""

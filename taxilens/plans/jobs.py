@@ -165,7 +165,7 @@ def quarterly_income_report_as_coded_job(spark: SparkSession, folder: str) -> Da
 
 
 def quarterly_income_current_trips_job(spark: SparkSession, folder: str) -> DataFrame:
-    return income.quarterly_income(dedup.latest_trip_versions(read_trips(spark, folder)))
+    return income.quarterly_income_current_trips(read_trips(spark, folder))
 
 
 def company_revenue_audit_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,6 +30,7 @@ CASES = [
     (jobs.quarterly_income_job, income.QUARTERLY_INCOME_SQL),
     (jobs.trip_total_mismatches_job, quality.TRIP_TOTAL_MISMATCHES_SQL),
     (jobs.quarterly_income_as_coded_job, income.QUARTERLY_INCOME_AS_CODED_SQL),
+    (jobs.quarterly_income_current_trips_job, income.QUARTERLY_INCOME_CURRENT_TRIPS_SQL),
     (jobs.company_revenue_audit_job, income.COMPANY_REVENUE_AUDIT_SQL),
     (jobs.payment_type_counts_job, popularity.PAYMENT_TYPE_COUNTS_SQL),
     (jobs.top_payment_type_job, popularity.TOP_PAYMENT_TYPE_SQL),
