@@ -150,13 +150,7 @@ class _ChunkSummaries:
             self.flush()
             self.key = key
             self.summary = mileage_scan.Summary(self.threshold)
-        start = 0
-        n = len(miles)
-        for b in np.flatnonzero(copies != 1).tolist() + [n]:
-            self.summary.add_rows(miles[start:b], fares[start:b])
-            if b < n:
-                self.summary.add_copies(int(miles[b]), int(fares[b]), int(copies[b]))
-                start = b + 1
+        self.summary.add(miles, fares, copies)
 
     def flush(self) -> None:
         if self.summary is not None:

@@ -269,6 +269,16 @@ class Summary:
         self.carry = (None if new_hi <= lo else
                       [lo, new_hi, dm + copies * miles, df + copies * fare])
 
+    def add(self, miles: np.ndarray, fares: np.ndarray, copies: np.ndarray) -> None:
+        """Fold rows in order, each holding ``copies`` identical trips."""
+        n = len(miles)
+        start = 0
+        for b in np.flatnonzero(copies != 1).tolist() + [n]:
+            self.add_rows(miles[start:b], fares[start:b])
+            if b < n:
+                self.add_copies(int(miles[b]), int(fares[b]), int(copies[b]))
+                start = b + 1
+
     def rows(self) -> list[tuple]:
         out = []
         if self.carry is not None:
@@ -287,11 +297,5 @@ def summarize(miles: np.ndarray, fares: np.ndarray, copies: np.ndarray,
               threshold: int) -> list[tuple]:
     """The chunk summary (see :class:`Summary`) of runs of trips in order."""
     summary = Summary(threshold)
-    n = len(miles)
-    start = 0
-    for b in np.flatnonzero(copies != 1).tolist() + [n]:
-        summary.add_rows(miles[start:b], fares[start:b])
-        if b < n:
-            summary.add_copies(int(miles[b]), int(fares[b]), int(copies[b]))
-            start = b + 1
+    summary.add(miles, fares, copies)
     return summary.rows()
