@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxilens.functions.values import area_or_zero, money_or_zero, text_or_empty
@@ -15,36 +15,50 @@ from taxilens.operators.mileage import (
 from taxilens.operators.trips import DEFAULT_CANCEL_MILES, income_column, is_cancelled
 
 
-def _first_ranked(counts: DataFrame, key: str, item: str, value: str, out: str) -> DataFrame:
-    w = Window.partitionBy(key).orderBy(F.col(value).desc(), F.col(item).asc())
-    return (counts.withColumn("rn", F.row_number().over(w)).where(F.col("rn") == 1)
-            .select(key, F.col(item).alias(out)))
-
-
 def company_scorecard(trips: DataFrame,
                       max_miles: Decimal | float | str = DEFAULT_CANCEL_MILES) -> DataFrame:
     """Per company ('' included): trips, income, tolls, cancelled, top_payment_type, top_area.
 
-    Three grouped passes with map-side combine (totals, payment counts, area
-    visits); the rankings run on the small aggregated counts.
+    One scan and one shuffle: every trip becomes its two area visits, and a
+    single grouping-sets aggregation computes the company totals (counting
+    each trip at its first visit), the trips per payment type and the visits
+    per area, all combined map-side.  A second, small aggregation per
+    company picks the winners with ``min_by``.
     """
-    totals = trips.groupBy("company").agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.sum(income_column()).alias("income"),
-        F.sum(money_or_zero("tolls")).alias("tolls"),
-        F.count(F.when(is_cancelled(max_miles), 1)).alias("cancelled"))
-    payments = (trips.select("company", text_or_empty("payment_type").alias("payment_type"))
-                .groupBy("company", "payment_type").agg(F.count(F.lit(1)).alias("n")))
-    visits = (trips.select("company", F.explode(F.array(area_or_zero("pickup_area"),
-                                                         area_or_zero("dropoff_area")))
-                           .alias("area"))
-              .groupBy("company", "area").agg(F.count(F.lit(1)).alias("n")))
-    return (totals
-            .join(_first_ranked(payments, "company", "payment_type", "n", "top_payment_type"),
-                  "company")
-            .join(_first_ranked(visits, "company", "area", "n", "top_area"), "company")
-            .select("company", "trips", "income", "tolls", "cancelled",
-                    "top_payment_type", "top_area"))
+    visits = trips.select(
+        "company", text_or_empty("payment_type").alias("payment_type"),
+        income_column().alias("income"), money_or_zero("tolls").alias("tolls"),
+        is_cancelled(max_miles).alias("is_cancelled"),
+        F.posexplode(F.array(area_or_zero("pickup_area"), area_or_zero("dropoff_area")))
+        .alias("visit", "area"))
+    once = F.col("visit") == 0
+    sets = visits.groupingSets(
+        [["company"], ["company", "payment_type"], ["company", "area"]],
+        "company", "payment_type", "area")
+    agg = sets.agg(F.grouping_id().alias("level"),
+                   F.count(F.when(once, 1)).alias("trips"),
+                   F.sum(F.when(once, F.col("income"))).alias("income"),
+                   F.sum(F.when(once, F.col("tolls"))).alias("tolls"),
+                   F.count(F.when(once & F.col("is_cancelled"), 1)).alias("cancelled"),
+                   F.count(F.lit(1)).alias("visits"))
+    # grouping_id sets one bit per column left out: 3 = company, 1 = + payment, 2 = + area.
+    level = F.col("level")
+
+    def at(lvl: int, column: str):
+        return F.when(level == lvl, F.col(column))
+
+    def most(lvl: int, item: str, count: str):
+        # Most frequent item; on a tie the smaller item wins.
+        key = F.struct((-F.col(count)).alias("k"), F.col(item).alias("v"))
+        return F.min_by(at(lvl, item), F.when(level == lvl, key))
+
+    return agg.groupBy("company").agg(
+        F.max(at(3, "trips")).alias("trips"),
+        F.max(at(3, "income")).alias("income"),
+        F.max(at(3, "tolls")).alias("tolls"),
+        F.max(at(3, "cancelled")).alias("cancelled"),
+        most(1, "payment_type", "trips").alias("top_payment_type"),
+        most(2, "area", "visits").alias("top_area"))
 
 
 def area_scorecard(trips: DataFrame,
