@@ -7,8 +7,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taxilens.functions.calendar import month_label, trip_date, us_week, us_week_year
 from taxilens.functions.values import area_or_zero, money_or_zero, text_or_empty
-from taxilens.operators import tolls as tolls_ops
 from taxilens.operators.mileage import (
     DEFAULT_CHUNK_ROWS, DEFAULT_MIN_MILES, MILEAGE_WALK_SQL, mileage_blocks,
 )
@@ -81,24 +81,38 @@ def area_scorecard(trips: DataFrame,
 
 def toll_period_reconciliation(trips: DataFrame) -> DataFrame:
     """Per company: total tolls against the sums of the daily, weekly, monthly and
-    yearly reports; consistent when all five agree."""
-    total = trips.groupBy("company").agg(F.sum(money_or_zero("tolls")).alias("total"))
-    parts = {
-        "by_day": tolls_ops.tolls_by_day(trips),
-        "by_week": tolls_ops.tolls_by_week(trips),
-        "by_month": tolls_ops.tolls_by_month(trips),
-        "by_year": tolls_ops.tolls_by_year(trips),
-    }
-    out = total
-    for name, report in parts.items():
-        out = out.join(report.groupBy("company").agg(F.sum("tolls").alias(name)),
-                       "company", "left")
-    cols = ["total", *parts]
+    yearly reports; consistent when all five agree.
+
+    The per-period totals are the same group sums the period reports make,
+    computed together in one scan with grouping sets; ``grouping()`` tells
+    a period left out of a set apart from a null period (a trip without a
+    start), which is a group of its own.
+    """
+    d = trip_date("trip_start_ts")
+    periods = trips.select(
+        "company", money_or_zero("tolls").alias("tolls"), d.alias("trip_date"),
+        us_week_year(d).alias("week_year"), us_week(d).alias("week"),
+        month_label(d).alias("month"), F.year(d).alias("year"))
+    sets = periods.groupingSets(
+        [["company"], ["company", "trip_date"], ["company", "week_year", "week"],
+         ["company", "month"], ["company", "year"]],
+        "company", "trip_date", "week_year", "week", "month", "year")
+    groups = sets.agg(F.sum("tolls").alias("tolls"),
+                      *[F.grouping(c).alias(f"out_{c}") for c in ("trip_date", "week", "month",
+                                                                     "year")])
+    kept = {"by_day": "trip_date", "by_week": "week", "by_month": "month", "by_year": "year"}
+    whole = F.lit(True)
+    for c in kept.values():
+        whole = whole & (F.col(f"out_{c}") == 1)
+    sums = {"total": F.sum(F.when(whole, F.col("tolls")))}
+    for name, c in kept.items():
+        sums[name] = F.sum(F.when(F.col(f"out_{c}") == 0, F.col("tolls")))
+    out = groups.groupBy("company").agg(
+        *[v.cast("decimal(22,2)").alias(k) for k, v in sums.items()])
     consistent = F.lit(True)
-    for c in parts:
-        consistent = consistent & F.col(c).eqNullSafe(F.col("total"))
-    return out.select("company", *[F.col(c).cast("decimal(22,2)").alias(c) for c in cols],
-                      consistent.alias("consistent"))
+    for name in kept:
+        consistent = consistent & F.col(name).eqNullSafe(F.col("total"))
+    return out.select("company", *sums, consistent.alias("consistent"))
 
 
 COMPANY_SCORECARD_SQL = """
