@@ -80,3 +80,17 @@ def test_area_names_are_broadcast(spark, trips):
     areas = read_community_areas(spark, table_folder("sf0.01"))
     plan = executed_plan(popularity.hotspots_with_area_names(trips, areas))
     assert "BroadcastHashJoin" in plan
+
+
+@pytest.mark.parametrize("name", sorted(REPORTS))
+def test_results_do_not_depend_on_partitioning(spark, name):
+    from tests.compare import spark_rows
+    trips = read_trips(spark, table_folder("odd"))
+    base = spark_rows(REPORTS[name](trips))
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        assert spark_rows(REPORTS[name](trips.repartition(11))) == base
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
