@@ -18,10 +18,14 @@ from taxilens.plans.reports import publish
 from taxilens.session import is_complete, local_path, path_exists
 
 _BATCH = re.compile(r"^batch=(\d+)$")
+_EPOCH = re.compile(r"^epoch=(\d+)$")
+# Delta folders are grouped by this many batches, so that a read lists only
+# the groups after the latest snapshot, however long the stream has run.
+EPOCH_BATCHES = 1000
 
 
-def _complete_children(spark: SparkSession, path: str, pattern: re.Pattern) -> list[int]:
-    """Numbers of the complete sub-folders of ``path`` whose names match ``pattern``."""
+def _children(spark: SparkSession, path: str, pattern: re.Pattern) -> list[tuple[int, str]]:
+    """(number, name) of the sub-folders of ``path`` whose names match ``pattern``."""
     if not path_exists(path):
         return []
     local = local_path(path)
@@ -31,8 +35,13 @@ def _complete_children(spark: SparkSession, path: str, pattern: re.Pattern) -> l
         hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         names = [st.getPath().getName() for st in fs.listStatus(hpath)]
-    found = sorted((int(m.group(1)), n) for n in names if (m := pattern.match(n)))
-    return [num for num, name in found if is_complete(f"{path}/{name}")]
+    return sorted((int(m.group(1)), n) for n in names if (m := pattern.match(n)))
+
+
+def _complete_children(spark: SparkSession, path: str, pattern: re.Pattern) -> list[int]:
+    """Numbers of the complete sub-folders of ``path`` whose names match ``pattern``."""
+    return [num for num, name in _children(spark, path, pattern)
+            if is_complete(f"{path}/{name}")]
 
 
 class MergeOnReadTable:
@@ -55,15 +64,24 @@ class MergeOnReadTable:
         self.compact_every = compact_every
 
     def _folder(self, kind: str, batch_id: int) -> str:
+        if kind == "delta":
+            return (f"{self.path}/delta/epoch={batch_id // EPOCH_BATCHES:08d}"
+                    f"/batch={batch_id:012d}")
         return f"{self.path}/{kind}/batch={batch_id:012d}"
 
+    def _deltas_after(self, base: int) -> list[int]:
+        found = []
+        for epoch, name in _children(self.spark, f"{self.path}/delta", _EPOCH):
+            if (epoch + 1) * EPOCH_BATCHES > base + 1:
+                found += _complete_children(self.spark, f"{self.path}/delta/{name}", _BATCH)
+        return [i for i in found if i > base]
+
     def _merged(self, upto: int | None = None) -> DataFrame:
         def within(ids):
             return [i for i in ids if upto is None or i <= upto]
         snapshots = within(_complete_children(self.spark, f"{self.path}/snapshot", _BATCH))
         base = snapshots[-1] if snapshots else -1
-        deltas = [i for i in within(_complete_children(self.spark, f"{self.path}/delta", _BATCH))
-                  if i > base]
+        deltas = within(self._deltas_after(base))
         paths = ([self._folder("snapshot", base)] if snapshots else []) + [
             self._folder("delta", i) for i in deltas]
         if not paths:
