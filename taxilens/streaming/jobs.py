@@ -125,14 +125,19 @@ def streaming_hotspot_counts(spark: SparkSession, trips: DataFrame, out_dir: str
 
 def streaming_daily_tolls_late_cutoff(spark: SparkSession, trips: DataFrame, out_dir: str,
                                       allowed_lateness: str = "120 days") -> DataFrame:
-    """Daily tolls with bounded state: a day's total is final once the stream has
-    seen trips starting ``allowed_lateness`` after it; trips arriving later for
-    that day are discarded, as are trips without a start time.
-
-    Each (company, day) row is written once, when its day is final.
+    """Daily tolls per company with bounded state.
+
+    A trip counts only if it was exported less than ``allowed_lateness``
+    after the start of its day; later exports, and trips without a start,
+    are discarded.  The same lateness is the watermark on the trip day, so a
+    day's state is dropped and its total written once (append mode) when
+    the stream has moved that far past it.  Trips arrive in export order,
+    so a kept trip is never behind the watermark, and every day written
+    equals tolls_by_day over the kept trips.
     """
     day = F.to_timestamp(trip_date("trip_start_ts"))
-    daily = (trips.where(F.col("trip_start_ts").isNotNull())
+    in_time = F.col("exported_at").cast("timestamp") < day + F.expr(f"INTERVAL {allowed_lateness}")
+    daily = (trips.where(F.col("trip_start_ts").isNotNull() & in_time)
              .select("company", day.alias("day"), money_or_zero("tolls").alias("tolls"))
              .withWatermark("day", allowed_lateness)
              .groupBy("company", "day").agg(F.sum("tolls").alias("tolls"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -97,18 +98,24 @@ def test_streaming_ingest_matches_batch(spark, scratch):
     assert got.count() + rejects.count() == lines.count()
 
 
-def test_late_cutoff_discards_only_late_days(spark, odd_parts, scratch):
+def test_late_cutoff_keeps_exactly_the_timely_trips(spark, odd_parts, scratch):
     trips, parts = odd_parts
     stream_dir = os.path.join(scratch, "in")
     _feed(parts, stream_dir, "trips")
     got = stream_jobs.streaming_daily_tolls_late_cutoff(
         spark, trips_stream(spark, stream_dir, max_files_per_trigger=1),
         os.path.join(scratch, "out"), allowed_lateness="30 days")
-    full = {(r[0], r[1]): r[2] for r in tolls.tolls_by_day(trips).collect()}
-    rows = got.collect()
-    assert rows
-    assert len({(r[0], r[1]) for r in rows}) == len(rows)
-    assert {(r[0], r[1]) for r in rows} <= set(full)
+    day = F.to_timestamp(F.to_date("trip_start_ts"))
+    kept = trips.where(F.col("trip_start_ts").isNotNull()
+                       & (F.col("exported_at").cast("timestamp") < day + F.expr("INTERVAL 30 days")))
+    last_day = kept.agg(F.max(F.to_date("trip_start_ts"))).first()[0]
+    final = last_day - dt.timedelta(days=31)
+    want = {(r[0], r[1]): r[2] for r in tolls.tolls_by_day(kept).collect()}
+    rows = {(r[0], r[1]): r[2] for r in got.collect()}
+    assert len(rows) == got.count()
+    assert all(want[key] == value for key, value in rows.items())
+    assert {k for k in want if k[1] < final} <= set(rows)
+    assert kept.count() < trips.count()
 
 
 def test_current_trips_compaction_keeps_newest_versions(spark, odd_parts, scratch):
