@@ -64,6 +64,7 @@ OPTIONS_SCHEMA = T.StructType([
     T.StructField("block_miles_c", T.LongType()),
     T.StructField("block_fare_c", T.LongType()),
     T.StructField("label_block_no", T.LongType()),
+    T.StructField("chunk", T.IntegerType()),
 ])
 
 SUMMARY_SCHEMA = T.StructType([
@@ -379,7 +380,7 @@ def _option_frames(batches, threshold: int):
                 part["miles_c"].to_numpy(np.int64), part["fare_c"].to_numpy(np.int64),
                 part["copies"].to_numpy(np.int64), state.open_m, state.open_f, threshold)
             cols = {c: part[c].to_numpy() for c in
-                    ("area_id", "export_seq", "pickup_area", "dropoff_area")}
+                    ("area_id", "export_seq", "pickup_area", "dropoff_area", "chunk")}
             for seg in segments:
                 if seg[0] == "rows":
                     frame = _label_rows(state, cols, seg)
@@ -396,7 +397,8 @@ def _label_frame(cols, index, miles, fares, labels) -> dict[str, np.ndarray]:
         "dropoff_area": cols["dropoff_area"][index].astype(np.int32),
         "block_miles_c": np.asarray(miles, dtype=np.int64),
         "block_fare_c": np.asarray(fares, dtype=np.int64),
-        "label_block_no": np.asarray(labels, dtype=np.int64)})
+        "label_block_no": np.asarray(labels, dtype=np.int64),
+        "chunk": cols["chunk"][index].astype(np.int32)})
 
 
 def _label_rows(state: "_SliceState", cols, seg):
@@ -495,12 +497,20 @@ def income_options_report(trips: DataFrame,
     labelled = _labelled_trips(trips, min_miles, chunk_rows)
     entry = F.struct("export_seq", "label_block_no", "pickup_area", "dropoff_area",
                      "block_miles", "block_fare")
-    return (labelled.groupBy("area_id")
-            .agg(F.sort_array(F.collect_list(entry)).alias("options"))
-            .select("area_id", F.transform("options", lambda o: F.struct(
-                o["pickup_area"].alias("pickup_area"), o["dropoff_area"].alias("dropoff_area"),
-                o["block_miles"].alias("block_miles"), o["block_fare"].alias("block_fare")))
-                .alias("options")))
+    # Sort within each (area, chunk) in parallel; per area only the chunk
+    # lists are ordered and joined.
+    per_chunk = (labelled.groupBy("area_id", "chunk")
+                 .agg(F.sort_array(F.collect_list(entry)).alias("part")))
+    parts = F.sort_array(F.collect_list(F.struct("chunk", "part")))
+
+    def option(o):
+        return F.struct(
+            o["pickup_area"].alias("pickup_area"), o["dropoff_area"].alias("dropoff_area"),
+            o["block_miles"].alias("block_miles"), o["block_fare"].alias("block_fare"))
+
+    return (per_chunk.groupBy("area_id").agg(parts.alias("parts"))
+            .select("area_id", F.transform(F.flatten(F.transform("parts", lambda p: p["part"])),
+                                           option).alias("options")))
 
 
 def max_income_block_per_area(trips: DataFrame,
