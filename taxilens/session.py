@@ -38,7 +38,10 @@ def build_session(master: str = "local[*]", app_name: str = "taxilens",
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    try:
+        return spark.sparkContext.master.startswith("local")
+    except Exception:  # no SparkContext: treat as remote
+        return False
 
 
 def workspace_dir(spark: SparkSession) -> str:
@@ -51,7 +54,10 @@ def workspace_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+        try:
+            configured = spark.sparkContext.getCheckpointDir()
+        except Exception:  # sessions without a SparkContext (Spark Connect)
+            configured = None
     if configured:
         return configured.rstrip("/")
     if not _is_local(spark):

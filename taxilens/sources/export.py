@@ -27,11 +27,12 @@ def spread_lines(lines: DataFrame) -> DataFrame:
     otherwise be parsed by one task.  Inputs that already arrive in many
     splits are left alone, so large exports are not shuffled.
     """
-    spark = lines.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
+    try:
+        cores = lines.sparkSession.sparkContext.defaultParallelism
+        splits = lines.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the input as is
+        return lines
+    return lines.repartition(cores) if splits < cores else lines
 
 
 def _parsed(lines: DataFrame, *keep: str) -> DataFrame:
