@@ -33,3 +33,38 @@ FROM (SELECT *, coalesce(trip_total, 0) - (coalesce(fare, 0) + coalesce(tips, 0)
               + coalesce(tolls, 0) + coalesce(extras, 0)) AS d FROM trips)
 GROUP BY ALL
 """
+
+
+def late_export_profile(trips: DataFrame) -> DataFrame:
+    """Per company: how long after a trip ends its record is exported.
+
+    Cumulative counts of trips exported within 40 days, 120 days and two
+    years (730 days) of the trip's end (its start when the end is missing),
+    the trips exported later, and the trips with neither time.  One grouped
+    pass with map-side combine.
+    """
+    ended = F.coalesce(F.col("trip_end_ts"), F.col("trip_start_ts"))
+
+    def within(days: int):
+        return F.count(F.when(F.col("exported_at") < ended + F.expr(f"INTERVAL {days} DAYS"), 1))
+
+    return trips.groupBy("company").agg(
+        F.count(F.lit(1)).alias("trips"),
+        within(40).alias("within_40_days"),
+        within(120).alias("within_120_days"),
+        within(730).alias("within_2_years"),
+        F.count(F.when(F.col("exported_at") >= ended + F.expr("INTERVAL 730 DAYS"), 1))
+        .alias("later"),
+        F.count(F.when(ended.isNull(), 1)).alias("unknown"))
+
+
+LATE_EXPORT_PROFILE_SQL = """
+SELECT company, count(*) AS trips,
+       count(*) FILTER (WHERE exported_at < e + INTERVAL 40 DAY) AS within_40_days,
+       count(*) FILTER (WHERE exported_at < e + INTERVAL 120 DAY) AS within_120_days,
+       count(*) FILTER (WHERE exported_at < e + INTERVAL 730 DAY) AS within_2_years,
+       count(*) FILTER (WHERE exported_at >= e + INTERVAL 730 DAY) AS later,
+       count(*) FILTER (WHERE e IS NULL) AS unknown
+FROM (SELECT *, coalesce(trip_end_ts, trip_start_ts) AS e FROM trips)
+GROUP BY company
+"""

@@ -141,6 +141,11 @@ def trip_total_mismatches_job(spark: SparkSession, folder: str) -> DataFrame:
     return trip_total_mismatches(read_trips(spark, folder))
 
 
+def late_export_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    from taxilens.operators.quality import late_export_profile
+    return late_export_profile(read_trips(spark, folder))
+
+
 # Income.
 
 def quarterly_income_job(spark: SparkSession, folder: str) -> DataFrame:

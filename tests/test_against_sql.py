@@ -29,6 +29,7 @@ CASES = [
     (jobs.refresh_daily_toll_report_job, tolls.TOLLS_BY_DAY_SQL),
     (jobs.quarterly_income_job, income.QUARTERLY_INCOME_SQL),
     (jobs.trip_total_mismatches_job, quality.TRIP_TOTAL_MISMATCHES_SQL),
+    (jobs.late_export_profile_job, quality.LATE_EXPORT_PROFILE_SQL),
     (jobs.quarterly_income_as_coded_job, income.QUARTERLY_INCOME_AS_CODED_SQL),
     (jobs.quarterly_income_current_trips_job, income.QUARTERLY_INCOME_CURRENT_TRIPS_SQL),
     (jobs.company_revenue_audit_job, income.COMPANY_REVENUE_AUDIT_SQL),
