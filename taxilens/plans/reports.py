@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 import uuid
 
@@ -32,8 +34,44 @@ def write_report(df: DataFrame, path: str, fmt: str = "parquet",
     writer.save(path)
 
 
-def read_report(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
-    """Read a written report back with its own schema (no inference)."""
+def _string_keyed(data_type: T.DataType) -> T.DataType:
+    """The type with every map key read as text, as JSON stores map keys."""
+    if isinstance(data_type, T.MapType):
+        return T.MapType(T.StringType(), _string_keyed(data_type.valueType),
+                         data_type.valueContainsNull)
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(_string_keyed(data_type.elementType), data_type.containsNull)
+    if isinstance(data_type, T.StructType):
+        return T.StructType([T.StructField(f.name, _string_keyed(f.dataType), f.nullable)
+                             for f in data_type.fields])
+    return data_type
+
+
+def _nullable(data_type: T.DataType) -> T.DataType:
+    """The type with every nested value allowed to be null, as files are read."""
+    if isinstance(data_type, T.MapType):
+        return T.MapType(data_type.keyType, _nullable(data_type.valueType), True)
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(_nullable(data_type.elementType), True)
+    if isinstance(data_type, T.StructType):
+        return T.StructType([T.StructField(f.name, _nullable(f.dataType), True)
+                             for f in data_type.fields])
+    return data_type
+
+
+def read_report(spark: SparkSession, path: str, schema: T.StructType,
+                fmt: str = "parquet") -> DataFrame:
+    """Read a written report back with its own schema (no inference).
+
+    JSON keeps map keys as text, so maps keyed by numbers (year, week) are
+    read with text keys and cast back to the report's types.
+    """
+    if fmt == "json":
+        raw = spark.read.schema(_string_keyed(schema)).json(path)
+        return raw.select(*[
+            F.col(f.name).cast(_nullable(f.dataType)).alias(f.name)
+            if _string_keyed(f.dataType) != f.dataType else F.col(f.name)
+            for f in schema.fields])
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
         reader = reader.options(**CSV_OPTIONS)

@@ -170,3 +170,15 @@ def test_publish_after_a_stopped_attempt(spark, scratch):
     assert publish(df, path) is True
     assert spark.read.parquet(path).count() == df.count()
     assert os.path.isdir(stale)
+
+
+@pytest.mark.parametrize("report", [tolls.daily_toll_report, tolls.weekly_toll_report,
+                                    income.quarterly_income_report])
+def test_nested_reports_round_trip_through_json(spark, scratch, report):
+    from taxilens.plans.reports import read_report
+    rep = report(read_trips(spark, table_folder("odd")))
+    path = os.path.join(scratch, "json")
+    write_report(rep, path, "json")
+    back = read_report(spark, path, rep.schema, "json")
+    assert back.schema.simpleString() == rep.schema.simpleString()
+    assert sorted(map(str, back.collect())) == sorted(map(str, rep.collect()))
