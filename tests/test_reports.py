@@ -182,3 +182,13 @@ def test_nested_reports_round_trip_through_json(spark, scratch, report):
     back = read_report(spark, path, rep.schema, "json")
     assert back.schema.simpleString() == rep.schema.simpleString()
     assert sorted(map(str, back.collect())) == sorted(map(str, rep.collect()))
+
+
+def test_late_export_profile_adds_up(spark):
+    from taxilens.operators.quality import late_export_profile
+    trips = read_trips(spark, table_folder("odd"))
+    rows = late_export_profile(trips).collect()
+    assert sum(r["trips"] for r in rows) == trips.count()
+    for r in rows:
+        assert r["within_40_days"] <= r["within_120_days"] <= r["within_2_years"]
+        assert r["within_2_years"] + r["later"] + r["unknown"] == r["trips"]
