@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +21,26 @@ import pyarrow.compute as pc
 from taxilens.llm.texts import raw_bytes
 
 #: Words remembered per worker; when full, the memory starts anew.
-MOST_WORDS = 1_000_000
+MOST_WORDS = 750_000
 
 _SPACES = r"\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
-#: A space that does not stand between two visible characters.
-_LOOSE_SPACE = f"^ | $| [{_SPACES}]|[{_SPACES}] "
+#: A space or line break that does not stand between two visible characters.
+_LOOSE_SPACE = f"^[ \n]|[ \n]$|[ \n][{_SPACES}]|[{_SPACES}][ \n]"
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 
-_MARKS = r"[!-&(-/:-@\[-`{-~]*"
-#: A word of letters and digits with marks behind it, perhaps with the next line's first word.
-_PARTS = (rf"^(?P<word>[\p{{L}}\p{{N}}]+)(?P<marks>{_MARKS})"
-          rf"(?:(?P<line>\n)(?P<next>[\p{{L}}\p{{N}}]+)(?P<last>{_MARKS}))?$")
+#: ASCII marks that are a piece of their own behind letters and digits; an apostrophe may not be.
+_MARKS = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c != "'")
+
+
+def _byte_characters() -> list[str]:
+    """The visible character by which byte-level tokenizers show each byte.
+
+    Visible Latin-1 characters stand for themselves; the others get the
+    characters from 256 on.
+    """
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    return [chr(b if b in visible else 256 + hidden.index(b)) for b in range(256)]
 
 
 @lru_cache(maxsize=4)
@@ -55,6 +65,11 @@ def gather(pool: np.ndarray, begins: np.ndarray, places: np.ndarray) -> tuple[np
     return pool[np.repeat(first - ends[:-1], counts) + np.arange(ends[-1])], ends
 
 
+def _offsets(lists: pa.Array) -> np.ndarray:
+    at = np.asarray(lists.offsets).astype(np.int64)
+    return at - at[0]
+
+
 class WordEncoder:
     """Encodes arrays of texts as ``tokenizer.encode(text, add_special_tokens=False)`` does.
 
@@ -68,6 +83,9 @@ class WordEncoder:
         special = [t.content for t in tokenizer.get_added_tokens_decoder().values()
                    if t.special and not t.normalized]
         self.mark = special[0] if special else None
+        plain = tokenizer.normalizer is None and type(tokenizer.pre_tokenizer).__name__ == "ByteLevel"
+        #: For such tokenizers a word of letters is one piece, which the model can encode directly.
+        self.characters = dict(enumerate(_byte_characters())) if plain and space_matters else None
         self._forget()
 
     def _forget(self) -> None:
@@ -91,13 +109,24 @@ class WordEncoder:
         marks = np.flatnonzero(ids == self.tokenizer.token_to_id(self.mark))
         return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
 
+    def _encode_letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_encode_new`` for words of letters only, perhaps with a space before them."""
+        model, characters = self.tokenizer.model, self.characters
+        codes = [[token.id for token in model.tokenize(w.encode().decode("latin-1").translate(characters))]
+                 for w in words]
+        return (np.fromiter(chain.from_iterable(codes), np.uint32),
+                np.fromiter(map(len, codes), np.int64, len(codes)))
+
     def _places(self, words: list) -> np.ndarray:
         """Where ``begins`` holds each word, after encoding the words not yet known."""
         new = list(dict.fromkeys(w for w in words if w not in self.known))
         pools, sizes, space = [self.pool], [], " " if self.space_matters else ""
+        if self.characters:
+            new.sort(key=lambda w: not (w[0] if isinstance(w, tuple) else w).isalpha())
         for first in range(0, len(new), 2_000):
             part = [w[0] if isinstance(w, tuple) else space + w for w in new[first:first + 2_000]]
-            ids, counts = self._encode_new(part)
+            letters = self.characters and all(w.lstrip(" ").isalpha() for w in part)
+            ids, counts = self._encode_letters(part) if letters else self._encode_new(part)
             pools.append(ids)
             sizes.append(counts)
         if new:
@@ -107,17 +136,19 @@ class WordEncoder:
                 [self.begins, self.begins[-1] + np.cumsum(np.concatenate(sizes))])
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
-    def _words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _words(self, words: pa.Array, after_space: bool) -> tuple[np.ndarray, np.ndarray]:
         """The ids of distinct words in a row, and where each word's ids begin."""
-        parts = pc.extract_regex(words, _PARTS)
-        places = np.empty((len(words), 5), np.int64)
-        for j, name in enumerate(("word", "marks", "line", "next", "last")):
-            part = pc.struct_field(parts, name)
-            part = pc.coalesce(part, words if j == 0 else pa.scalar("")).dictionary_encode()
-            names = part.dictionary.to_pylist()
-            places[:, j] = self._places(names if j == 0 else [(w,) for w in names])[np.asarray(part.indices)]
+        stems = pc.ascii_rtrim(words, characters=_MARKS)
+        stems = pc.if_else(pc.utf8_is_alnum(stems), stems, words)
+        marks = np.asarray(pc.subtract(pc.binary_length(words), pc.binary_length(stems)))
+        marked = np.flatnonzero(marks)
+        tails = [(w[-n:],) for w, n in zip(words.take(pa.array(marked)).to_pylist(), marks[marked].tolist())]
+        names = stems.to_pylist()
+        places = np.full((len(words), 2), self._places([("",)])[0])
+        places[:, 0] = self._places(names if after_space else [(w,) for w in names])
+        places[marked, 1] = self._places(tails)
         ids, begins = self._gather(places.ravel())
-        return ids, begins[::5]
+        return ids, begins[::2]
 
     def _gather(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words at ``places`` in a row, and where each word's ids begin."""
@@ -131,23 +162,32 @@ class WordEncoder:
             self._forget()
         if self.space_matters:
             loose = np.asarray(pc.match_substring_regex(texts, _LOOSE_SPACE))
+            lines = pc.split_pattern(pc.if_else(pa.array(loose), "", texts), "\n")
         else:
-            texts = pc.replace_substring(texts, "\n", " ")
             loose = np.zeros(len(texts), bool)
-        words = pc.split_pattern(pc.if_else(pa.array(loose), "", texts), " ")
-        at = np.asarray(words.offsets).astype(np.int64)
-        at -= at[0]
+            lines = pc.split_pattern(pc.replace_substring(texts, "\n", " "), "\n")
+        line_at = _offsets(lines)
+        words = pc.split_pattern(lines.flatten(), " ")
+        at = _offsets(words)
         coded = words.flatten().dictionary_encode()
         code = np.asarray(coded.indices).astype(np.int64)
-        pool, begins = self._words(coded.dictionary)
+        pool, begins = self._words(coded.dictionary, True)
         if self.space_matters:
-            firsts = coded.dictionary.take(pa.array(code[at[:-1]])).to_pylist()
-            more, more_begins = self._gather(self._places([(w,) for w in firsts]))
-            code[at[:-1]] = len(begins) - 1 + np.arange(len(firsts))
+            # A line's first word has no space before it, and a line break before it unless it begins a text.
+            firsts, which = np.unique(code[at[:-1]], return_inverse=True)
+            more, more_begins = self._words(coded.dictionary.take(pa.array(firsts)), False)
+            code[at[:-1]] = len(begins) - 1 + which
             begins = np.concatenate([begins[:-1], more_begins + len(pool)])
             pool = np.concatenate([pool, more])
+            breaks = np.setdiff1d(np.arange(1, len(at) - 1), line_at)
+            line_break = self._gather(self._places([("\n",)]))[0]
+            code = np.insert(code, at[breaks], len(begins) - 1)
+            begins = np.append(begins, begins[-1] + len(line_break))
+            pool = np.concatenate([pool, line_break])
+            at = at + np.searchsorted(breaks, np.arange(len(at)))
         ids, ends = gather(pool, begins, code)
-        return self._with_loose(texts, loose, ids, ends[at]) if loose.any() else (ids, ends[at])
+        offsets = ends[at[line_at]]
+        return self._with_loose(texts, loose, ids, offsets) if loose.any() else (ids, offsets)
 
     def _with_loose(self, texts: pa.Array, loose: np.ndarray, ids: np.ndarray,
                     offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
