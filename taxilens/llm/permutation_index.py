@@ -26,12 +26,13 @@ def _flat(vectors: pa.Array, kind: type) -> np.ndarray:
     return np.asarray(vectors.flatten()).astype(kind).reshape(len(vectors), -1)
 
 
-def _order_pivots(vectors: DataFrame, pivots: np.ndarray, longest: float) -> DataFrame:
+def _order_pivots(vectors: DataFrame, pivots: np.ndarray, longest: float | None) -> DataFrame:
     """Add ``order``: the numbers of the ``PREFIX`` nearest pivots, nearest first.
 
     Pivots and vectors lie on a sphere of radius ``longest``: a further
     dimension makes up for shorter vectors.  On it, a larger inner product
-    with a query means a smaller distance.
+    with a query means a smaller distance.  Queries (``longest`` is None) only
+    have a direction, so theirs is 0 in the further dimension.
     """
     prefix = min(PREFIX, len(pivots))
 
@@ -39,8 +40,10 @@ def _order_pivots(vectors: DataFrame, pivots: np.ndarray, longest: float) -> Dat
         for batch in batches:
             if batch.num_rows:
                 x = _flat(batch.column("vector"), np.float32)
-                rest = np.sqrt(np.maximum(longest**2 - (x * x).sum(1), 0))[:, None]
-                near = np.hstack([x, rest]).astype(np.float32) @ pivots.T
+                near = x @ pivots[:, :-1].T
+                if longest is not None:
+                    rest = np.sqrt(np.maximum(longest**2 - (x * x).sum(1), 0)).astype(np.float32)
+                    near += rest[:, None] * pivots[:, -1]
                 best = np.argpartition(-near, prefix - 1, 1)[:, :prefix]
                 best = np.take_along_axis(
                     best, np.argsort(-np.take_along_axis(near, best, 1), 1, kind="stable"), 1)
@@ -139,10 +142,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20,
     pivots = np.unique(_flat(sample.combine_chunks(), np.float32), axis=0)
     pivots = np.random.default_rng(5).permutation(pivots)[:PIVOTS]
     rest = np.sqrt(np.maximum(longest**2 - (pivots * pivots).sum(1), 0))[:, None]
-    ordered = stored(_order_pivots(rows, np.hstack([pivots, rest]).astype(np.float32), longest), "pivot_orders")
+    pivots = np.hstack([pivots, rest]).astype(np.float32)
+    ordered = stored(_order_pivots(rows.select("id", "vector"), pivots, longest), "pivot_orders")
 
     shards = -(-common["n"] // SHARD_ROWS)
-    asking = ordered.where("asks")
+    asking = stored(_order_pivots(rows.where("asks").select("id", "vector"), pivots, None), "query_orders")
     blocks = max(1, -(-asking.count() // QUERY_ROWS))
     index = (ordered.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
              .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
