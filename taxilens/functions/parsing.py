@@ -11,27 +11,32 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV field: a double-quoted run (quotes doubled inside) or text up to the next comma.
-CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field behind its comma: a double-quoted run (quotes doubled inside) with any text up
+# to the next comma, or just such text.  Possessive repeats need no stack, however long a field is.
+CSV_FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
 # Timestamp text in the export, e.g. '05/24/2014 01:15:00 PM'.
 EXPORT_TIMESTAMP_FORMAT = "MM/dd/yyyy hh:mm:ss a"
 EXPORT_DATE_FORMAT = "MM/dd/yyyy"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def csv_fields(line: Column) -> Column:
     """Split one CSV line into its fields, unquoting double-quoted ones.
 
-    Trailing empty fields are kept; an empty line gives [''].
+    Empty fields are kept, also the first and last ones; an empty line gives
+    [''].  Text after a closing quote belongs to the field.
     """
-    raw = F.regexp_extract_all(line, F.lit(CSV_FIELD_PATTERN), 1)
-    return F.transform(
-        raw,
-        lambda f: F.when(
-            f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-            F.regexp_replace(f.substr(F.lit(2), F.length(f) - F.lit(2)), '""', '"'),
-        ).otherwise(f),
-    )
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN), 1)
+    quoted = r'^"([^"]*+(?:""[^"]*+)*+)"'
+
+    def unquote(field: Column) -> Column:
+        inside = F.regexp_extract(field, quoted, 1)
+        behind = F.substring(field, F.length(inside) + 3, F.length(field))
+        return F.when(field.rlike(quoted), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), behind)
+                      ).otherwise(field)
+
+    return F.transform(raw, unquote)
 
 
 def plain_split(line: Column) -> Column:
@@ -63,8 +68,9 @@ def strict_int_or_zero(text: Column, sql_type: str = "int") -> Column:
 
 
 def number_or_zero(text: Column, sql_type: str) -> Column:
-    """A number (surrounding spaces allowed), else 0."""
-    return F.coalesce(F.trim(text).try_cast(sql_type), F.lit(0).cast(sql_type))
+    """A decimal number (surrounding spaces allowed), else 0; 'NaN' and '41.5d' are none."""
+    t = F.trim(text)
+    return F.coalesce(F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(sql_type)), F.lit(0).cast(sql_type))
 
 
 def money_or_zero(text: Column) -> Column:

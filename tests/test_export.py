@@ -136,3 +136,28 @@ def test_file_order_sequence_follows_files_and_lines(spark):
     rows = seq.select("file_name", "line_no", "export_seq").collect()
     by_file_order = sorted(rows, key=lambda r: (r["file_name"], r["line_no"]))
     assert [r["export_seq"] for r in by_file_order] == sorted(r["export_seq"] for r in rows)
+
+
+@pytest.mark.parametrize("text, fields", [
+    (",x1,y", ["", "x1", "y"]),
+    ("", [""]),
+    (",", ["", ""]),
+    ('"Acme" Cab,b', ["Acme Cab", "b"]),
+    ('"say ""hi"", then",b', ['say "hi", then', "b"]),
+    ('"' + "x," * 50_000 + '",b', ["x," * 50_000, "b"]),
+    ('a,"open', ["a", '"open']),
+])
+def test_csv_fields_of_odd_lines(spark, text, fields):
+    from pyspark.sql import functions as F
+    from taxilens.functions.parsing import csv_fields
+    df = spark.createDataFrame([(text,)], "line string")
+    assert df.select(csv_fields(F.col("line"))).first()[0] == fields
+
+
+@pytest.mark.parametrize("text, value", [
+    ("41.5", 41.5), (" -3 ", -3.0), ("NaN", 0.0), ("Infinity", 0.0), ("41.5d", 0.0), ("", 0.0)])
+def test_only_decimal_numbers_are_numbers(spark, text, value):
+    from pyspark.sql import functions as F
+    from taxilens.functions.parsing import number_or_zero
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.select(number_or_zero(F.col("t"), "double")).first()[0] == value
