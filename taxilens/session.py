@@ -8,7 +8,6 @@ may fall back to a fresh temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -82,24 +81,21 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/taxilens/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file system path behind ``path``, or None for remote storage."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
+def _file_system(path: str):
+    """Hadoop's file system for ``path`` and the path in it, from any thread.
+
+    A path without a scheme lies on the session's default file system, where
+    Spark reads and writes it too.
+    """
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
 
 
 def path_exists(path: str) -> bool:
-    """Whether ``path`` exists, on local disk or any Hadoop file system."""
-    local = local_path(path)
-    if local is not None:
-        return os.path.exists(local)
-    spark = SparkSession.getActiveSession()
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    """Whether ``path`` exists on the file system that it names."""
+    system, target = _file_system(path)
+    return bool(system.exists(target))
 
 
 def is_complete(path: str) -> bool:
@@ -109,15 +105,5 @@ def is_complete(path: str) -> bool:
 
 def rename_path(source: str, target: str) -> bool:
     """Rename a folder (atomic on local disks and HDFS); False if the target exists."""
-    local_source, local_target = local_path(source), local_path(target)
-    if local_source is not None and local_target is not None:
-        try:
-            os.rename(local_source, local_target)
-        except OSError:
-            return False
-        return True
-    spark = SparkSession.getActiveSession()
-    jvm = spark.sparkContext._jvm
-    src = jvm.org.apache.hadoop.fs.Path(source)
-    fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.rename(src, jvm.org.apache.hadoop.fs.Path(target)))
+    system, to = _file_system(target)
+    return not system.exists(to) and bool(system.rename(_file_system(source)[1], to))

@@ -9,13 +9,12 @@ half-way is written again, so none is lost.
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
 from taxilens.plans.reports import publish
-from taxilens.session import is_complete, local_path, path_exists
+from taxilens.session import is_complete, path_exists
 
 _BATCH = re.compile(r"^batch=(\d+)$")
 _EPOCH = re.compile(r"^epoch=(\d+)$")
@@ -24,17 +23,16 @@ _EPOCH = re.compile(r"^epoch=(\d+)$")
 EPOCH_BATCHES = 1000
 
 
+def _list_status(spark: SparkSession, path: str) -> list:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+
+
 def _children(spark: SparkSession, path: str, pattern: re.Pattern) -> list[tuple[int, str]]:
     """(number, name) of the sub-folders of ``path`` whose names match ``pattern``."""
     if not path_exists(path):
         return []
-    local = local_path(path)
-    if local is not None:
-        names = os.listdir(local)
-    else:
-        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        names = [st.getPath().getName() for st in fs.listStatus(hpath)]
+    names = [s.getPath().getName() for s in _list_status(spark, path)]
     return sorted((int(m.group(1)), n) for n in names if (m := pattern.match(n)))
 
 
