@@ -128,26 +128,23 @@ def streaming_daily_tolls_late_cutoff(spark: SparkSession, trips: DataFrame, out
     """Daily tolls per company with bounded state.
 
     A trip counts only if it was exported less than ``allowed_lateness``
-    after the start of its day; later exports, and trips without a start,
-    are discarded.  The same lateness is the watermark on the trip day, so a
-    day's state is dropped and its total written once (append mode) when
-    the stream has moved that far past it.  Trips arrive in export order,
-    so a kept trip is never behind the watermark, and every day written
-    equals tolls_by_day over the kept trips.
+    after the start of its day.  Later exports, trips without a start and
+    trips that start after their export (a wrong date) are discarded.  The
+    same lateness is the watermark on the trip day: a day's state is dropped
+    when the stream has moved that far past it.  Trips arrive in export order,
+    so a kept trip is never behind the watermark.  Each batch writes the new
+    totals of the days it touches, so recent days are there too, and the
+    result equals tolls_by_day over the kept trips.
     """
     day = F.to_timestamp(trip_date("trip_start_ts"))
-    in_time = F.col("exported_at").cast("timestamp") < day + F.expr(f"INTERVAL {allowed_lateness}")
+    exported = F.col("exported_at").cast("timestamp")
+    in_time = (day <= exported) & (exported < day + F.expr(f"INTERVAL {allowed_lateness}"))
     daily = (trips.where(F.col("trip_start_ts").isNotNull() & in_time)
              .select("company", day.alias("day"), money_or_zero("tolls").alias("tolls"))
              .withWatermark("day", allowed_lateness)
              .groupBy("company", "day").agg(F.sum("tolls").alias("tolls"))
              .select("company", F.to_date("day").alias("trip_date"), "tolls"))
-    query = (daily.writeStream.outputMode("append").format("parquet")
-             .option("path", f"{out_dir}/table")
-             .option("checkpointLocation", f"{out_dir}/checkpoint")
-             .trigger(availableNow=True).start())
-    run_to_end(query)
-    return spark.read.parquet(f"{out_dir}/table")
+    return _maintain_and_read(spark, daily, ["company", "trip_date"], out_dir)
 
 
 def streaming_latest_trip_versions(spark: SparkSession, trips: DataFrame, out_dir: str,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 import pytest
@@ -101,20 +100,18 @@ def test_streaming_ingest_matches_batch(spark, scratch):
 def test_late_cutoff_keeps_exactly_the_timely_trips(spark, odd_parts, scratch):
     trips, parts = odd_parts
     stream_dir = os.path.join(scratch, "in")
-    _feed(parts, stream_dir, "trips")
+    # A made-up wrong date, far in the future, must not end the days before it.
+    (trips.limit(1).withColumn("trip_start_ts", F.lit("2099-01-01").cast("timestamp_ntz"))
+     .coalesce(1).write.parquet(os.path.join(scratch, "wrong")))
+    _feed([os.path.join(scratch, "wrong"), *parts], stream_dir, "trips")
     got = stream_jobs.streaming_daily_tolls_late_cutoff(
         spark, trips_stream(spark, stream_dir, max_files_per_trigger=1),
         os.path.join(scratch, "out"), allowed_lateness="30 days")
     day = F.to_timestamp(F.to_date("trip_start_ts"))
     kept = trips.where(F.col("trip_start_ts").isNotNull()
+                       & (day <= F.col("exported_at").cast("timestamp"))
                        & (F.col("exported_at").cast("timestamp") < day + F.expr("INTERVAL 30 days")))
-    last_day = kept.agg(F.max(F.to_date("trip_start_ts"))).first()[0]
-    final = last_day - dt.timedelta(days=31)
-    want = {(r[0], r[1]): r[2] for r in tolls.tolls_by_day(kept).collect()}
-    rows = {(r[0], r[1]): r[2] for r in got.collect()}
-    assert len(rows) == got.count()
-    assert all(want[key] == value for key, value in rows.items())
-    assert {k for k in want if k[1] < final} <= set(rows)
+    assert spark_rows(got) == spark_rows(tolls.tolls_by_day(kept))
     assert kept.count() < trips.count()
 
 
