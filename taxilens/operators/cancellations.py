@@ -34,6 +34,19 @@ def _counted_lists(rows: DataFrame, keys: list[str], element: str, list_name: st
             .select(*keys, "cancelled", expanded.alias(list_name)))
 
 
+def cancelled_trip_counts(trips: DataFrame, max_miles: Decimal | float | str = DEFAULT_CANCEL_MILES
+                          ) -> DataFrame:
+    """company, area_id, trip_date, cancelled: a flat table of counts, '' and null dates kept.
+
+    Unlike the lists of ``cancellations_by_day`` and ``cancellations_by_area``,
+    its rows do not grow with the number of trips.
+    """
+    return (cancelled_trips(trips, max_miles)
+            .groupBy("company", area_or_zero("area_id").alias("area_id"),
+                     trip_date("trip_start_ts").alias("trip_date"))
+            .agg(F.count(F.lit(1)).alias("cancelled")))
+
+
 def cancellations_by_day(trips: DataFrame, max_miles: Decimal | float | str = DEFAULT_CANCEL_MILES
                          ) -> DataFrame:
     """company, trip_date, cancelled, area_ids for named companies.
@@ -132,3 +145,10 @@ SELECT company, CAST(trip_start_ts AS DATE) AS trip_date, count(*) AS cancelled
 FROM trips WHERE company <> '' AND coalesce(trip_miles, 0) <= 0.70
 GROUP BY ALL
 """
+
+CANCELLED_TRIP_COUNTS_SQL = """
+SELECT company, coalesce(area_id, 0) AS area_id, CAST(trip_start_ts AS DATE) AS trip_date,
+       count(*) AS cancelled
+FROM trips WHERE coalesce(trip_miles, 0) <= 0.70
+GROUP BY ALL
+"""

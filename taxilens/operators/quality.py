@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxilens.functions.calendar import month_label, trip_date
@@ -68,3 +68,26 @@ SELECT company, count(*) AS trips,
 FROM (SELECT *, coalesce(trip_end_ts, trip_start_ts) AS e FROM trips)
 GROUP BY company
 """
+
+
+def company_name_groups(trips: DataFrame) -> DataFrame:
+    """company, fleet, trips: every stored spelling of a company and the fleet it belongs to.
+
+    Spellings are of one fleet if they are equal in lower case with single
+    spaces and none at the ends.  The fleet is named by its spelling with the
+    most trips, then the smaller one.
+    """
+    names = trips.groupBy("company").agg(F.count(F.lit(1)).alias("trips"))
+    key = F.regexp_replace(F.trim(F.lower("company")), " +", " ")
+    by_size = Window.partitionBy("key").orderBy(F.desc("trips"), "company")
+    return (names.withColumn("key", key).withColumn("fleet", F.first("company").over(by_size))
+            .select("company", "fleet", "trips"))
+
+
+COMPANY_NAME_GROUPS_SQL = """
+WITH names AS (SELECT company, count(*) AS trips,
+                      regexp_replace(trim(lower(company), ' '), ' +', ' ', 'g') AS key
+               FROM trips GROUP BY company)
+SELECT company, first_value(company) OVER (PARTITION BY key ORDER BY trips DESC, company) AS fleet, trips
+FROM names
+"""

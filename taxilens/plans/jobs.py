@@ -234,6 +234,14 @@ def company_scorecard_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # Cancellations.
 
+def cancelled_trip_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    return cancellations.cancelled_trip_counts(read_trips(spark, folder))
+
+
+def company_name_groups_job(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.company_name_groups(read_trips(spark, folder))
+
+
 def cancellations_by_day_job(spark: SparkSession, folder: str) -> DataFrame:
     return cancellations.cancellations_by_day(read_trips(spark, folder))
 

@@ -19,6 +19,8 @@ CASES = [
     (jobs.trip_calendar_job, trip_ops.TRIP_CALENDAR_SQL),
     (jobs.company_fare_components_job, trip_ops.COMPANY_FARE_COMPONENTS_SQL),
     (jobs.trip_area_visits_job, trip_ops.TRIP_AREA_VISITS_SQL),
+    (jobs.cancelled_trip_counts_job, cancellations.CANCELLED_TRIP_COUNTS_SQL),
+    (jobs.company_name_groups_job, quality.COMPANY_NAME_GROUPS_SQL),
     (jobs.tolls_by_day_job, tolls.TOLLS_BY_DAY_SQL),
     (jobs.tolls_by_month_job, tolls.TOLLS_BY_MONTH_SQL),
     (jobs.tolls_by_year_job, tolls.TOLLS_BY_YEAR_SQL),
