@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from taxilens.llm.components import connected_components
+from taxilens.llm.id_filter import possibly_among
 from taxilens.llm.stored import stored
-from taxilens.llm.texts import WHITE_SPACE, WordHasher, map_texts, mix, shingles, word_bytes
+from taxilens.llm.texts import (
+    SLICE_BYTES, WHITE_SPACE, WordHasher, kept, map_texts, mix, shingles, slices, word_bytes,
+)
 
 #: Signature coordinates per band and number of bands.  Two sets of similarity
 #: 0.8 miss each other in all bands once in 20,000 times, of 0.85 once in two million.
@@ -55,7 +58,8 @@ class CirculantMinHash:
 def _signatures(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
     """Per document: size and digest of its shingle set, and one key for each band."""
     def start():
-        hasher, minhash = WordHasher(word_bytes(WHITE_SPACE)), CirculantMinHash(BAND_ROWS * BANDS)
+        hasher, minhash = kept("minhash", lambda: (
+            WordHasher(word_bytes(WHITE_SPACE)), CirculantMinHash(BAND_ROWS * BANDS)))
 
         def sign(texts: pa.Array) -> list[pa.Array]:
             words, _, _, at = hasher(texts)
@@ -130,8 +134,9 @@ def _compare(rows: DataFrame, size: int, numerator: int, denominator: int) -> Da
         hasher = WordHasher(word_bytes(WHITE_SPACE))
         sets: list[np.ndarray] = []
         for chunk in table.column("text").chunks:
-            words, _, _, at = hasher(chunk)
-            sets += shingles(words, at, size)
+            for first, end in slices(chunk, SLICE_BYTES):
+                words, _, _, at = hasher(chunk.slice(first, end - first))
+                sets += shingles(words, at, size)
         ids = np.asarray(table.column("id"))
         group = linked_sets(sets, table.column("label").to_pylist(), numerator, denominator)
         return pa.table({"a": ids, "b": ids[group]})
@@ -193,6 +198,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: tuple[i
         F.col("node").alias("id"), "component", "blocks", F.col("node").alias("label"),
         F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("part")), "members")
 
+    texts = possibly_among(texts, members)
+
     def compared(rows: DataFrame) -> DataFrame:
         return _compare(rows.join(texts, "id").select("id", "label", "text", "block"),
                         shingle_words, numerator, denominator)

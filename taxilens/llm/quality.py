@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxilens.llm.samples import bounded_sample
-from taxilens.llm.texts import WHITE_SPACE, WordHasher, map_texts, mix
+from taxilens.llm.texts import SLICE_BYTES, WHITE_SPACE, WordHasher, kept, map_texts, mix, slices
 
 #: Single words and pairs are hashed to this many weights.
 BUCKETS = 1 << 18
@@ -119,9 +119,10 @@ def train_quality(docs: DataFrame, labels: DataFrame, most_docs: int = MOST_TRAI
                        F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text")).join(marked, "id")
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        features, examples, wanted = Features(), [], []
+        features, examples, wanted = kept("quality features", Features), [], []
         for batch in batches:
-            examples += features(batch.column(0))
+            for first, end in slices(batch.column(0), SLICE_BYTES):
+                examples += features(batch.column(0).slice(first, end - first))
             wanted += batch.column(1).to_pylist()
         if examples:
             weights = follow_the_leader(examples, wanted).astype("<f4").tobytes()
@@ -147,7 +148,7 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def start():
-        features, score = Features(), shared.value.score
+        features, score = kept("quality features", Features), shared.value.score
 
         def rate(texts: pa.Array) -> list[pa.Array]:
             scores = np.array([score(f) for f in features(texts)], float)

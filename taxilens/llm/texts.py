@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Hashable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 #: Bytes of text that a task works on at once; a longer text is a slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 ASCII_LOWER = np.arange(256, dtype=np.uint8)
@@ -23,6 +24,22 @@ _MIX_2 = np.uint64(0x94D049BB133111EB)
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
 
 
+_kept: dict[Hashable, Any] = {}
+
+
+def kept(key: Hashable, make: Callable[[], Any]) -> Any:
+    """What ``make`` returns, kept in this worker for the next task that asks for ``key``.
+
+    A worker serves one operator after another.  It keeps the last object
+    only, so that their tables do not add up.
+    """
+    if key not in _kept:
+        _kept.clear()
+        pa.default_memory_pool().release_unused()
+        _kept[key] = make()
+    return _kept[key]
+
+
 def map_texts(docs: DataFrame, id_col: str, text_col: str, result: str,
               start: Callable[[], Callable[[pa.Array], list[pa.Array]]],
               slice_bytes: int = SLICE_BYTES) -> DataFrame:

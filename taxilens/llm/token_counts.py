@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from taxilens.llm.texts import map_texts, raw_bytes
-from taxilens.llm.word_encoder import load_tokenizer, word_encoder
+from taxilens.llm.word_encoder import word_encoder
 
 #: Characters of a chunk and of the part that neighbouring chunks share at first.
 CHUNK = 32_768
@@ -62,14 +62,14 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048,
     repeated ones and those without an id.  Other columns are not read.
     """
     def start():
-        encoder, tokenizer = word_encoder(tokenizer_path, False), load_tokenizer(tokenizer_path)
+        encoder = word_encoder(tokenizer_path, False)
 
         def count(texts: pa.Array) -> list[pa.Array]:
             long = np.asarray(pc.greater(pc.utf8_length(texts), chunk))
             ends = encoder.encode(pc.if_else(pa.array(long), "", texts))[1]
             counts = np.diff(ends)
             for i in np.flatnonzero(long).tolist():
-                counts[i] = count_in_chunks(tokenizer, texts[i].as_py(), chunk, overlap)
+                counts[i] = count_in_chunks(encoder.tokenizer, texts[i].as_py(), chunk, overlap)
             return [pa.array(np.diff(raw_bytes(texts)[1])), pa.array(counts), pa.array(counts > limit)]
 
         return count

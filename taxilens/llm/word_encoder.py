@@ -11,14 +11,13 @@ them up is several times faster than encoding them again.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from taxilens.llm.texts import raw_bytes
+from taxilens.llm.texts import kept
 
 #: Words remembered per worker; when full, the memory starts anew.
 MOST_WORDS = 750_000
@@ -43,18 +42,14 @@ def _byte_characters() -> list[str]:
     return [chr(b if b in visible else 256 + hidden.index(b)) for b in range(256)]
 
 
-@lru_cache(maxsize=4)
-def load_tokenizer(path: str):
-    """The tokenizer stored at ``path``, loaded once per worker."""
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_file(path)
+def word_encoder(path: str, space_matters: bool = True) -> "WordEncoder":
+    """The worker's encoder for the tokenizer at ``path``; it remembers words between tasks."""
+    def load() -> WordEncoder:
+        from tokenizers import Tokenizer
 
+        return WordEncoder(Tokenizer.from_file(path), space_matters)
 
-@lru_cache(maxsize=4)
-def word_encoder(path: str, space_matters: bool = True) -> "WordEncoder":
-    """The worker's encoder for ``path``; it keeps its memory of words between tasks."""
-    return WordEncoder(load_tokenizer(path), space_matters)
+    return kept(("words", path, space_matters), load)
 
 
 def gather(pool: np.ndarray, begins: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
