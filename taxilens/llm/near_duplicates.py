@@ -14,7 +14,7 @@ from taxilens.llm.components import connected_components
 from taxilens.llm.id_filter import possibly_among
 from taxilens.llm.stored import stored
 from taxilens.llm.texts import (
-    SLICE_BYTES, WHITE_SPACE, WordHasher, kept, map_texts, mix, shingles, slices, word_bytes,
+    SLICE_BYTES, WHITE_SPACE, WordHasher, kept, map_texts, mix, release_memory, shingles, slices, word_bytes,
 )
 
 #: Signature coordinates per band and number of bands.  Two sets of similarity
@@ -139,6 +139,8 @@ def _compare(rows: DataFrame, size: int, numerator: int, denominator: int) -> Da
                 sets += shingles(words, at, size)
         ids = np.asarray(table.column("id"))
         group = linked_sets(sets, table.column("label").to_pylist(), numerator, denominator)
+        del sets
+        release_memory()
         return pa.table({"a": ids, "b": ids[group]})
 
     return rows.groupBy("block").applyInArrow(compare, StructType.fromDDL("a long, b long"))

@@ -37,7 +37,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, length: int = 2048,
     read.  An empty table gives no pieces.
     """
     path = new_run_dir(docs.sparkSession, "packed_tokens")
-    write_tokens(docs, path, tokenizer_path, end_id, False, id_col, text_col)
+    write_tokens(docs, path, tokenizer_path, end_id, False, id_col, text_col, 2 << 20)
     placed = read_tokens(docs.sparkSession, path).select(f"`{id_col}`", "start", "ids")
     schema = StructType([placed.schema[0], *StructType.fromDDL(PIECE).fields])
     if not with_ids:

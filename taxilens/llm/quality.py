@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxilens.llm.samples import bounded_sample
-from taxilens.llm.texts import SLICE_BYTES, WHITE_SPACE, WordHasher, kept, map_texts, mix, slices
+from taxilens.llm.texts import SLICE_BYTES, WHITE_SPACE, WordHasher, kept, map_texts, mix, release_memory, slices
 
 #: Single words and pairs are hashed to this many weights.
 BUCKETS = 1 << 18
@@ -126,8 +126,10 @@ def train_quality(docs: DataFrame, labels: DataFrame, most_docs: int = MOST_TRAI
             wanted += batch.column(1).to_pylist()
         if examples:
             weights = follow_the_leader(examples, wanted).astype("<f4").tobytes()
+            del examples
+            release_memory()
             yield pa.RecordBatch.from_arrays(
-                [pa.array([weights]), pa.array([len(examples)], pa.int64())], names=["weights", "docs"])
+                [pa.array([weights]), pa.array([len(wanted)], pa.int64())], names=["weights", "docs"])
 
     parts = (rows.select("text", "label").repartition(TRAINING_TASKS)
              .mapInArrow(train, "weights binary, docs long").toArrow().to_pylist())

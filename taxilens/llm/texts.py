@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Hashable, Iterator
 from typing import Any
 
@@ -24,6 +25,14 @@ _MIX_2 = np.uint64(0x94D049BB133111EB)
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system; else an idle worker keeps it from its executor."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 _kept: dict[Hashable, Any] = {}
 
 
@@ -35,7 +44,7 @@ def kept(key: Hashable, make: Callable[[], Any]) -> Any:
     """
     if key not in _kept:
         _kept.clear()
-        pa.default_memory_pool().release_unused()
+        release_memory()
         _kept[key] = make()
     return _kept[key]
 
@@ -56,10 +65,13 @@ def map_texts(docs: DataFrame, id_col: str, text_col: str, result: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
         for batch in batches:
+            part = batch
             for at, end in slices(batch.column(1), slice_bytes):
                 part = batch.slice(at, end - at)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), *compute(part.column(1))], names=fields.names)
+            del batch, part
+            release_memory()
 
     return source.mapInArrow(run, fields).withColumnRenamed("id", id_col)
 

@@ -30,7 +30,8 @@ PARQUET_OPTIONS = {
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int,
-                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                     id_col: str = "doc_id", text_col: str = "text",
+                     slice_bytes: int = 8 << 20) -> DataFrame:
     """Per document its token ids, ``end_id`` last: ``id_col, n_tokens, at, ids``.
 
     ``at`` is the number of ids of the documents before it in its partition.
@@ -49,23 +50,24 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int,
 
         return encode
 
-    return map_texts(docs, id_col, text_col, "n_tokens long, at long, ids array<int>", start, 8 << 20)
+    return map_texts(docs, id_col, text_col, "n_tokens long, at long, ids array<int>", start, slice_bytes)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, ordered: bool = True,
-                 id_col: str = "doc_id", text_col: str = "text") -> None:
+                 id_col: str = "doc_id", text_col: str = "text", slice_bytes: int = 8 << 20) -> None:
     """Encode every whole text and write ``id_col, n_tokens, part, at, ids`` to Parquet files at ``path``.
 
     With ``ordered``, ids ascend within each file and from file to file
     (``part``); otherwise documents stay in the order and partitions of the
     input, which needs no shuffle.  Null texts count as empty and have only
     the end id.  Documents with a null id come first; rows that repeat an id
-    lie next to each other.  Other columns are not read.
+    lie next to each other.  Tasks work on ``slice_bytes`` of text at once: more
+    is faster and takes more memory.  Other columns are not read.
     """
     if ordered:
         docs = (docs.select(F.col(f"`{id_col}`"), F.col(f"`{text_col}`"))
                 .repartitionByRange(F.col(f"`{id_col}`")).sortWithinPartitions(F.col(f"`{id_col}`")))
-    (encode_documents(docs, tokenizer_path, end_id, id_col, text_col)
+    (encode_documents(docs, tokenizer_path, end_id, id_col, text_col, slice_bytes)
      .withColumn("part", F.spark_partition_id())
      .select(f"`{id_col}`", "n_tokens", "part", "at", "ids")
      .write.options(**PARQUET_OPTIONS).parquet(path))

@@ -57,7 +57,9 @@ def gather(pool: np.ndarray, begins: np.ndarray, places: np.ndarray) -> tuple[np
     first = begins[places]
     counts = begins[places + 1] - first
     ends = np.concatenate([[0], np.cumsum(counts)])
-    return pool[np.repeat(first - ends[:-1], counts) + np.arange(ends[-1])], ends
+    at = np.repeat(first - ends[:-1], counts)
+    at += np.arange(ends[-1])
+    return pool[at], ends
 
 
 def _offsets(lists: pa.Array) -> np.ndarray:
