@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilens.operators import (
-    cancellations, dedup, income, mileage, popularity, scorecards, tolls, trips as trip_ops,
+    cancellations, dedup, income, mileage, popularity, quality, scorecards, tolls, trips as trip_ops,
 )
 from taxilens.plans import runs
 from taxilens.plans.reports import print_preview, publish, publish_ingest, write_report
