@@ -62,6 +62,11 @@ def gather(pool: np.ndarray, begins: np.ndarray, places: np.ndarray) -> tuple[np
     return pool[at], ends
 
 
+def _strings(texts: pa.Array) -> list[str]:
+    """``texts.to_pylist()``, several times faster."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def _offsets(lists: pa.Array) -> np.ndarray:
     at = np.asarray(lists.offsets).astype(np.int64)
     return at - at[0]
@@ -109,8 +114,8 @@ class WordEncoder:
     def _encode_letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Like ``_encode_new`` for words of letters only, perhaps with a space before them."""
         model, characters = self.tokenizer.model, self.characters
-        codes = [[token.id for token in model.tokenize(w.encode().decode("latin-1").translate(characters))]
-                 for w in words]
+        shown = "\n".join(words).encode().decode("latin-1").translate(characters).split(characters[10])
+        codes = [[token.id for token in model.tokenize(w)] for w in shown]
         return (np.fromiter(chain.from_iterable(codes), np.uint32),
                 np.fromiter(map(len, codes), np.int64, len(codes)))
 
@@ -139,8 +144,8 @@ class WordEncoder:
         stems = pc.if_else(pc.utf8_is_alnum(stems), stems, words)
         marks = np.asarray(pc.subtract(pc.binary_length(words), pc.binary_length(stems)))
         marked = np.flatnonzero(marks)
-        tails = [(w[-n:],) for w, n in zip(words.take(pa.array(marked)).to_pylist(), marks[marked].tolist())]
-        names = stems.to_pylist()
+        tails = [(w[-n:],) for w, n in zip(_strings(words.take(pa.array(marked))), marks[marked].tolist())]
+        names = _strings(stems)
         places = np.full((len(words), 2), self._places([("",)])[0])
         places[:, 0] = self._places(names if after_space else [(w,) for w in names])
         places[marked, 1] = self._places(tails)
