@@ -24,14 +24,9 @@ def identical_trip_groups(trips: DataFrame) -> DataFrame:
 def duplicate_trip_groups(trips: DataFrame) -> DataFrame:
     """One row per distinct trips row (all 26 columns) with its number of copies.
 
-    Rows equal in export_seq are copies of each other, so grouping on
-    export_seq alone is grouping on the whole row; the other columns are
-    carried with ``first``.  Copies collapse map-side before the shuffle.
+    Copies collapse map-side before the shuffle.
     """
-    carried = [F.first(c).alias(c) for c in TRIPS_COLUMNS if c != "export_seq"]
-    return (trips.groupBy("export_seq")
-            .agg(*carried, F.count(F.lit(1)).alias("copies"))
-            .select(*TRIPS_COLUMNS, "copies"))
+    return trips.groupBy(*TRIPS_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def surplus_copies(groups: DataFrame, block: int = 100_000) -> DataFrame:

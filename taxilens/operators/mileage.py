@@ -19,9 +19,8 @@ third of all trips, is spread over many tasks:
 3. Every chunk is scanned again in parallel from its true incoming totals,
    emitting blocks (or labelling trips with their latest closed block).
 
-When there is a single chunk, stages 1 and 2 are skipped.  If any trip has
-negative miles the chunk summaries no longer hold, so each area becomes one
-chunk and is scanned trip by trip.
+Trips with negative miles can take an open total below 0.  The summaries then
+cover incoming totals down to the sum of all negative miles.
 """
 
 from __future__ import annotations
@@ -120,28 +119,30 @@ def _collapse_copies(rows: DataFrame) -> DataFrame:
 
 
 def _with_chunks(rows: DataFrame, chunk_rows: int) -> tuple[DataFrame, int]:
-    """Add a chunk number that grows with export_seq; returns (rows, number of chunks).
+    """Add a chunk number that grows with export_seq; returns (rows, lowest open total).
 
     The sizes come from one pass over the raw rows (no shuffle); counting
-    copies individually only makes the chunks smaller.
+    copies individually only makes the chunks smaller.  An area's open miles
+    are never below the sum of all negative miles, 0 if there are none.
     """
     stats = rows.agg(F.count(F.lit(1)).alias("n"), F.min("export_seq").alias("lo"),
-                     F.max("export_seq").alias("hi"), F.min("miles_c").alias("min_m")).first()
-    n, lo, hi, min_m = stats["n"], stats["lo"], stats["hi"], stats["min_m"]
-    if not n or min_m is None or min_m < 0:
-        # Negative miles break the chunk summaries: one ordered pass per area.
-        return rows.withColumn("chunk", F.lit(0)), 1
-    chunks = max(1, math.ceil(n / max(1, chunk_rows)))
+                     F.max("export_seq").alias("hi"),
+                     F.sum(F.least("miles_c", F.lit(0))).alias("lowest")).first()
+    if not stats["n"]:
+        return rows.withColumn("chunk", F.lit(0)), 0
+    lo, hi = stats["lo"], stats["hi"]
+    chunks = math.ceil(stats["n"] / max(1, chunk_rows))
     span = max(1, math.ceil((hi - lo + 1) / chunks))
     chunk = F.expr(f"(export_seq - {int(lo)}) div {int(span)}").cast("int")
-    return rows.withColumn("chunk", chunk), chunks
+    return rows.withColumn("chunk", chunk), int(stats["lowest"])
 
 
 class _ChunkSummaries:
     """Folds sorted rows into one summary per (area, chunk), slice by slice."""
 
-    def __init__(self, threshold: int):
+    def __init__(self, threshold: int, lowest: int):
         self.threshold = threshold
+        self.lowest = lowest
         self.key = None
         self.summary = None
         self.out: list[tuple] = []
@@ -150,7 +151,7 @@ class _ChunkSummaries:
         if key != self.key:
             self.flush()
             self.key = key
-            self.summary = mileage_scan.Summary(self.threshold)
+            self.summary = mileage_scan.Summary(self.threshold, self.lowest)
         self.summary.add(miles, fares, copies)
 
     def flush(self) -> None:
@@ -167,10 +168,10 @@ class _ChunkSummaries:
         return frame
 
 
-def _summaries(clustered: DataFrame, threshold: int) -> DataFrame:
+def _summaries(clustered: DataFrame, threshold: int, lowest: int) -> DataFrame:
     """One summary per (area, chunk), streamed over rows sorted within partitions."""
     def summarize(batches):
-        chunks = _ChunkSummaries(threshold)
+        chunks = _ChunkSummaries(threshold, lowest)
         for pdf in batches:
             miles = pdf["miles_c"].to_numpy(np.int64)
             fares = pdf["fare_c"].to_numpy(np.int64)
@@ -226,17 +227,10 @@ def _chain(summaries: DataFrame) -> DataFrame:
 
 def _ordered_with_entries(rows: DataFrame, threshold: int, chunk_rows: int) -> DataFrame:
     """Rows clustered by (area_id, chunk), sorted by export_seq, with incoming totals."""
-    chunked, chunks = _with_chunks(rows, chunk_rows)
-    chunked = _collapse_copies(chunked)
-    if chunks == 1:
-        entries = chunked.withColumns({
-            "open_m": F.lit(0).cast("bigint"), "open_f": F.lit(0).cast("bigint"),
-            "block_offset": F.lit(0).cast("bigint"),
-            "prev_m": F.lit(None).cast("bigint"), "prev_f": F.lit(None).cast("bigint")})
-        clustered = entries.repartition("area_id")
-    else:
-        by_chunk = chunked.repartition("area_id", "chunk")
-        clustered = by_chunk.join(_chain(_summaries(by_chunk, threshold)), ["area_id", "chunk"])
+    chunked, lowest = _with_chunks(rows, chunk_rows)
+    by_chunk = _collapse_copies(chunked).repartition("area_id", "chunk")
+    entries = _chain(_summaries(by_chunk, threshold, lowest))
+    clustered = by_chunk.join(entries, ["area_id", "chunk"])
     return clustered.sortWithinPartitions("area_id", "chunk", "export_seq")
 
 

@@ -152,7 +152,8 @@ class _Group:
 class Summary:
     """How an ordered chunk maps its incoming open totals to its effect, as a fold.
 
-    Incoming open miles s lie in [0, threshold) (miles are non-negative).
+    Incoming open miles s lie in [lowest, threshold); ``lowest`` is below 0
+    only where trips may have negative miles.
     While no block has closed, the open totals are s + carry; a close fixes
     the path, and entry states whose paths reach equal totals are grouped.
     The result rows are (lo, hi, closes, first_m, first_f, exit_m, exit_f,
@@ -163,9 +164,9 @@ class Summary:
     not depend on s (closes >= 2), else null.
     """
 
-    def __init__(self, threshold: int):
+    def __init__(self, threshold: int, lowest: int = 0):
         self.t = threshold
-        self.carry = [0, threshold, 0, 0]
+        self.carry = [lowest, threshold, 0, 0]
         self.groups: dict[tuple[int, int], _Group] = {}
 
     def _join(self, m: int, f: int, member: list) -> None:
@@ -188,9 +189,13 @@ class Summary:
         self.groups = merged
 
     def add_rows(self, miles: np.ndarray, fares: np.ndarray) -> None:
-        """Fold a stretch of single trips."""
-        if len(miles) == 0:
-            return
+        """Fold a stretch of single trips; one with negative miles is a stretch of its own."""
+        below = np.flatnonzero(miles < 0)
+        cuts = np.unique(np.concatenate([[0], below, below + 1, [len(miles)]])).tolist()
+        for a, b in zip(cuts, cuts[1:]):
+            self._add_stretch(miles[a:b], fares[a:b])
+
+    def _add_stretch(self, miles: np.ndarray, fares: np.ndarray) -> None:
         for group in self.groups.values():
             rows, bm, bf, group.m, group.f = scan(miles, fares, group.m, group.f, self.t)
             group.advance(len(rows), (int(bm[-1]), int(bf[-1])) if len(rows) else None)

@@ -4,7 +4,8 @@ Every function takes (spark, folder), where folder holds trips.parquet,
 trip_export_lines.parquet and community_areas.parquet.  Jobs whose report
 is written as a folder write it under a fresh run folder in the session's
 workspace (``spark.checkpoint.dir``) and return the report read back from
-that folder.
+that folder.  Ingests, whole runs and streams also take ``run_dir``: given the
+same folder again, they resume there instead of starting anew.
 """
 
 from __future__ import annotations
@@ -321,36 +322,41 @@ def drop_short_records_job(spark: SparkSession, folder: str) -> DataFrame:
     return export.drop_short_records(export.scan_trip_lines(read_export_lines(spark, folder)))
 
 
-def ingest_trip_export_job(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_trip_export_job(spark: SparkSession, folder: str,
+                           run_dir: str | None = None) -> DataFrame:
     """Ingest and write the typed trips table (rejects to a quarantine folder)."""
-    run = new_run_dir(spark, "ingest_trip_export")
+    run = run_dir or new_run_dir(spark, "ingest_trip_export")
     publish_ingest(read_export_lines(spark, folder), f"{run}/trips", f"{run}/rejects")
     return spark.read.parquet(f"{run}/trips")
 
 
-def ingest_trip_export_as_coded_job(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_trip_export_as_coded_job(spark: SparkSession, folder: str,
+                                    run_dir: str | None = None) -> DataFrame:
     lines = read_export_lines(spark, folder)
-    run = new_run_dir(spark, "ingest_trip_export_as_coded")
+    run = run_dir or new_run_dir(spark, "ingest_trip_export_as_coded")
     publish(export.ingest_trip_export_as_coded(lines), f"{run}/trips")
     return spark.read.parquet(f"{run}/trips")
 
 
-def ingest_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
-    run = new_run_dir(spark, "ingest_rejects")
+def ingest_rejects_job(spark: SparkSession, folder: str,
+                       run_dir: str | None = None) -> DataFrame:
+    run = run_dir or new_run_dir(spark, "ingest_rejects")
     publish(export.ingest_rejects(read_export_lines(spark, folder)), f"{run}/rejects")
     return spark.read.parquet(f"{run}/rejects")
 
 
 # Whole-application runs.
 
-def fleet_report_run_job(spark: SparkSession, folder: str) -> DataFrame:
+def fleet_report_run_job(spark: SparkSession, folder: str,
+                         run_dir: str | None = None) -> DataFrame:
     return runs.fleet_report_run(spark, read_export_lines(spark, folder),
-                                 new_run_dir(spark, "fleet_report_run"))
+                                 run_dir or new_run_dir(spark, "fleet_report_run"))
 
 
-def all_reports_run_job(spark: SparkSession, folder: str) -> DataFrame:
+def all_reports_run_job(spark: SparkSession, folder: str,
+                        run_dir: str | None = None) -> DataFrame:
     return runs.all_reports_run(spark, read_export_lines(spark, folder),
-                                new_run_dir(spark, "all_reports_run"))
+                                run_dir or new_run_dir(spark, "all_reports_run"))
 
 
 def report_write_roundtrip_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -365,53 +371,61 @@ def _trips_stream(spark: SparkSession, folder: str):
     return trips_stream(spark, folder, "trips.parquet")
 
 
-def streaming_daily_tolls_job(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_daily_tolls_job(spark: SparkSession, folder: str,
+                              run_dir: str | None = None) -> DataFrame:
     from taxilens.streaming import jobs as stream_jobs
     return stream_jobs.streaming_daily_tolls(spark, _trips_stream(spark, folder),
-                                             new_run_dir(spark, "streaming_daily_tolls"))
+                                             run_dir or new_run_dir(spark, "streaming_daily_tolls"))
 
 
-def streaming_quarterly_income_job(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_quarterly_income_job(spark: SparkSession, folder: str,
+                                   run_dir: str | None = None) -> DataFrame:
     from taxilens.streaming import jobs as stream_jobs
     return stream_jobs.streaming_quarterly_income(
-        spark, _trips_stream(spark, folder), new_run_dir(spark, "streaming_quarterly_income"))
+        spark, _trips_stream(spark, folder), run_dir or new_run_dir(spark, "streaming_quarterly_income"))
 
 
-def streaming_cancellations_by_day_job(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_cancellations_by_day_job(spark: SparkSession, folder: str,
+                                       run_dir: str | None = None) -> DataFrame:
     from taxilens.streaming import jobs as stream_jobs
     return stream_jobs.streaming_cancellations_by_day(
         spark, _trips_stream(spark, folder),
-        new_run_dir(spark, "streaming_cancellations_by_day"))
+        run_dir or new_run_dir(spark, "streaming_cancellations_by_day"))
 
 
-def streaming_hotspot_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_hotspot_counts_job(spark: SparkSession, folder: str,
+                                 run_dir: str | None = None) -> DataFrame:
     from taxilens.streaming import jobs as stream_jobs
     return stream_jobs.streaming_hotspot_counts(
-        spark, _trips_stream(spark, folder), new_run_dir(spark, "streaming_hotspot_counts"))
+        spark, _trips_stream(spark, folder), run_dir or new_run_dir(spark, "streaming_hotspot_counts"))
 
 
-def streaming_daily_tolls_late_cutoff_job(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_daily_tolls_late_cutoff_job(spark: SparkSession, folder: str,
+                                          run_dir: str | None = None) -> DataFrame:
     from taxilens.streaming import jobs as stream_jobs
     return stream_jobs.streaming_daily_tolls_late_cutoff(
         spark, _trips_stream(spark, folder),
-        new_run_dir(spark, "streaming_daily_tolls_late_cutoff"))
+        run_dir or new_run_dir(spark, "streaming_daily_tolls_late_cutoff"))
 
 
-def streaming_latest_trip_versions_job(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_latest_trip_versions_job(spark: SparkSession, folder: str,
+                                       run_dir: str | None = None) -> DataFrame:
     from taxilens.streaming import jobs as stream_jobs
     return stream_jobs.streaming_latest_trip_versions(
-        spark, _trips_stream(spark, folder), new_run_dir(spark, "streaming_latest_trip_versions"))
+        spark, _trips_stream(spark, folder), run_dir or new_run_dir(spark, "streaming_latest_trip_versions"))
 
 
-def streaming_mileage_blocks_job(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_mileage_blocks_job(spark: SparkSession, folder: str,
+                                 run_dir: str | None = None) -> DataFrame:
     from taxilens.streaming import jobs as stream_jobs
     return stream_jobs.streaming_mileage_blocks(
-        spark, _trips_stream(spark, folder), new_run_dir(spark, "streaming_mileage_blocks"))
+        spark, _trips_stream(spark, folder), run_dir or new_run_dir(spark, "streaming_mileage_blocks"))
 
 
-def streaming_ingest_trip_export_job(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_ingest_trip_export_job(spark: SparkSession, folder: str,
+                                     run_dir: str | None = None) -> DataFrame:
     from taxilens.streaming import jobs as stream_jobs
     from taxilens.streaming.sources import export_lines_stream
     return stream_jobs.streaming_ingest_trip_export(
         spark, export_lines_stream(spark, folder, "trip_export_lines.parquet"),
-        new_run_dir(spark, "streaming_ingest_trip_export"))
+        run_dir or new_run_dir(spark, "streaming_ingest_trip_export"))

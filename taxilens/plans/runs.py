@@ -16,7 +16,7 @@ from taxilens.operators import (
 )
 from taxilens.plans.reports import publish, read_report, write_report
 from taxilens.schema import TRIPS_COLUMNS
-from taxilens.session import path_exists
+from taxilens.session import folder_names, path_exists
 from taxilens.sources.export import ingest_trip_export, with_file_order
 
 RUN_SCHEMA = T.StructType([T.StructField("name", T.StringType()),
@@ -48,7 +48,7 @@ def ingest_once(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFram
     re-read.
     """
     path = f"{out_dir}/trips"
-    typed = with_file_order(ingest_trip_export(lines))
+    typed = with_file_order(ingest_trip_export(lines), lines)
     typed = typed.withColumn("exported_at", F.lit(None).cast("timestamp_ntz"))
     publish(typed.select("file_name", "line_no", *TRIPS_COLUMNS), path)
     return spark.read.parquet(path)
@@ -130,6 +130,10 @@ def report_write_roundtrip(spark: SparkSession, report: DataFrame, out_dir: str,
     return spark.createDataFrame(results, ROUNDTRIP_SCHEMA)
 
 
+#: Name of a batch that holds all trips exported up to a time and not yet in the table.
+EXPORTED_TO = "exported-to-%Y%m%dT%H%M%S%f"
+
+
 class DailyTollTable:
     """A stored daily toll table that takes batches of newly exported trips.
 
@@ -151,6 +155,12 @@ class DailyTollTable:
             raise ValueError("batch_id may hold letters, digits, '_', '.' and '-' only")
         return publish(tolls.tolls_by_day(batch), f"{self.path}/increments/batch={batch_id}")
 
+    def read_to(self) -> datetime | None:
+        """The latest export time that a batch named by :data:`EXPORTED_TO` has covered."""
+        names = folder_names(f"{self.path}/increments")
+        return max((datetime.strptime(n, f"batch={EXPORTED_TO}") for n in names
+                    if n.startswith("batch=exported-to-")), default=None)
+
     def read(self) -> DataFrame:
         schema = T.StructType([T.StructField("company", T.StringType()),
                                T.StructField("trip_date", T.DateType()),
@@ -166,11 +176,24 @@ class DailyTollTable:
 
 def refresh_daily_toll_report(spark: SparkSession, trips: DataFrame, cutoff: datetime,
                               table_dir: str) -> DataFrame:
-    """Build the daily toll table from trips exported before ``cutoff``, then merge
-    the batch exported at or after it, and return the merged table."""
-    cut = F.lit(cutoff).cast("timestamp_ntz")
+    """Bring the daily toll table up to date with ``trips`` and return it.
+
+    Trips exported before ``cutoff`` are applied first, then the later ones.
+    The table remembers the latest export time that it holds, so a further
+    refresh, with any cutoff, applies only trips exported after that.  Trips
+    without an export time count when the table is created.
+    """
     table = DailyTollTable(spark, table_dir)
-    table.create(trips.where(F.col("exported_at") < cut))
-    table.apply_batch(trips.where(F.col("exported_at") >= cut),
-                      "exported-from-" + cutoff.strftime("%Y%m%dT%H%M%S"))
+    exported = F.col("exported_at")
+
+    def time(value: datetime):
+        return F.lit(value.isoformat(" ")).cast("timestamp_ntz")
+
+    table.create(trips.where(exported.isNull()))
+    for end in trips.agg(F.max(F.when(exported < time(cutoff), exported)), F.max(exported)).first():
+        done = table.read_to()
+        if end is not None and (done is None or end > done):
+            new = trips.where(exported <= time(end))
+            table.apply_batch(new if done is None else new.where(exported > time(done)),
+                              end.strftime(EXPORTED_TO))
     return table.read()

@@ -98,6 +98,12 @@ def path_exists(path: str) -> bool:
     return bool(system.exists(target))
 
 
+def folder_names(path: str) -> list[str]:
+    """The names in the folder ``path``; none if it does not exist."""
+    system, target = _file_system(path)
+    return [f.getPath().getName() for f in system.listStatus(target)] if system.exists(target) else []
+
+
 def is_complete(path: str) -> bool:
     """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     return path_exists(path.rstrip("/") + "/_SUCCESS")

@@ -159,17 +159,17 @@ def ingest_rejects(lines: DataFrame) -> DataFrame:
     return rejected_lines(parse_export(lines))
 
 
-def with_file_order(ingested: DataFrame) -> DataFrame:
+def with_file_order(ingested: DataFrame, lines: DataFrame) -> DataFrame:
     """Give ingested trips an export_seq that follows file order.
 
     The raw export has no export_seq; its order is (file_name, line_no).
     Ranking through a global window would pull every row into one task, so
     the sequence is built from two parts: a dense rank of the file name
-    (computed over the small set of distinct names) and the line number.
+    (read from the unparsed ``lines``, one row per name) and the line number.
     Ordering by the packed value is the same as ordering by
     (file_name, line_no).
     """
-    files = (ingested.select("file_name").distinct()
+    files = (lines.select("file_name").distinct()
              .withColumn("file_rank", F.dense_rank().over(
                  _file_window())))
     line_bits = 32

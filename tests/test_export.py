@@ -132,7 +132,7 @@ def test_accepted_and_rejected_lines_add_up(spark, scale):
 
 def test_file_order_sequence_follows_files_and_lines(spark):
     lines = read_export_lines(spark, table_folder("odd"))
-    seq = export.with_file_order(export.ingest_trip_export(lines))
+    seq = export.with_file_order(export.ingest_trip_export(lines), lines)
     rows = seq.select("file_name", "line_no", "export_seq").collect()
     by_file_order = sorted(rows, key=lambda r: (r["file_name"], r["line_no"]))
     assert [r["export_seq"] for r in by_file_order] == sorted(r["export_seq"] for r in rows)

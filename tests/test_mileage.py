@@ -107,6 +107,47 @@ def test_negative_miles_scan_is_exact():
     assert (om, of) == (wm, wf)
 
 
+@pytest.mark.parametrize("seed", range(40))
+def test_summary_with_negative_miles_matches_walk(seed):
+    rng = np.random.default_rng(seed)
+    n = int(rng.integers(1, 120))
+    miles = rng.choice([-900, -40, 0, 30, 120, 700, 2600], size=n).astype(np.int64)
+    fares = rng.integers(0, 5000, size=n).astype(np.int64)
+    copies = np.where(rng.random(n) < 0.15, rng.integers(2, 9, size=n), 1).astype(np.int64)
+    summary = mileage_scan.Summary(2500, -4000)
+    for part in np.array_split(np.arange(n), 3):
+        summary.add(miles[part], fares[part], copies[part])
+    for open_m in (-4000, -1, 0, int(rng.integers(-4000, 2500)), 2499):
+        want, left_m, left_f = _walk(np.r_[open_m, np.repeat(miles, copies)],
+                                     np.r_[7, np.repeat(fares, copies)], 2500)
+        (match,) = [r for r in summary.rows() if r[0] <= open_m < r[1]]
+        _, _, closes, first_m, first_f, exit_m, exit_f, last_m, last_f = match
+        assert closes == len(want)
+        if closes:
+            assert (exit_m, exit_f) == (left_m, left_f)
+            assert (open_m + first_m, 7 + first_f) == want[0][1:]
+            if closes >= 2:
+                assert (last_m, last_f) == want[-1][1:]
+        else:
+            assert (open_m + exit_m, 7 + exit_f) == (left_m, left_f)
+
+
+def test_negative_trips_keep_the_chunks(spark):
+    """Made-up trips of one area, some with negative miles, in many chunks."""
+    rng = np.random.default_rng(3)
+    miles = rng.choice([-1200, -120, 0, 310, 900, 2700], size=3000, p=[.02, .08, .1, .4, .3, .1])
+    fares = rng.integers(0, 4000, size=3000)
+    rows = pd.DataFrame({"area_id": 8, "export_seq": np.arange(3000), "m": miles, "f": fares})
+    trips = spark.createDataFrame(rows).selectExpr(
+        "cast(area_id as int) area_id", "export_seq", "cast(m / 100 as decimal(10,2)) trip_miles",
+        "cast(f / 100 as decimal(12,2)) fare")
+    chunked = mileage._with_chunks(mileage._scan_input(trips, False), 150)[0]
+    assert chunked.select("chunk").distinct().count() == 20
+    got = [(r["closing_seq"], int(r["block_miles"] * 100), int(r["block_fare"] * 100))
+           for r in mileage.mileage_blocks(trips, chunk_rows=150).orderBy("block_no").collect()]
+    assert got == _walk(miles.tolist(), fares.tolist(), 2500)[0]
+
+
 _WALKS: dict = {}
 
 

@@ -133,6 +133,14 @@ def test_refresh_daily_tolls_equals_full_recompute(spark, scratch, cutoff):
     assert spark_rows(again) == spark_rows(tolls.tolls_by_day(trips))
 
 
+def test_refreshes_with_rising_cutoffs_count_each_trip_once(spark, scratch):
+    trips = read_trips(spark, table_folder("odd"))
+    for year in (2014, 2016, 2030):
+        arrived = trips.where(f"exported_at is null or exported_at < '{year}-07-01'")
+        merged = runs.refresh_daily_toll_report(spark, arrived, dt.datetime(year, 1, 1), scratch)
+        assert spark_rows(merged) == spark_rows(tolls.tolls_by_day(arrived))
+
+
 def test_all_reports_run_rerun_keeps_folders_whole(spark, scratch):
     lines = read_export_lines(spark, table_folder("sf0.001"))
     first = {r["name"]: r["rows"] for r in runs.all_reports_run(spark, lines, scratch).collect()}

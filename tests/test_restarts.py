@@ -7,7 +7,7 @@ import os
 import pytest
 
 from taxilens.operators import tolls
-from taxilens.plans import runs
+from taxilens.plans import jobs, runs
 from taxilens.sources.tables import read_export_lines, read_trips
 from taxilens.streaming import jobs as stream_jobs
 from taxilens.streaming import tables
@@ -43,6 +43,14 @@ def test_stream_resumes_after_failed_batch(spark, scratch, monkeypatch):
     assert spark_rows(got) == spark_rows(tolls.tolls_by_day(trips))
 
 
+def test_stream_job_resumes_in_its_run_folder(spark, scratch):
+    folder = table_folder("odd")
+    first = spark_rows(jobs.streaming_daily_tolls_job(spark, folder, scratch))
+    batches = os.listdir(os.path.join(scratch, "checkpoint", "commits"))
+    assert spark_rows(jobs.streaming_daily_tolls_job(spark, folder, scratch)) == first
+    assert os.listdir(os.path.join(scratch, "checkpoint", "commits")) == batches
+
+
 def test_all_reports_rerun_after_stop(spark, scratch, monkeypatch):
     lines = read_export_lines(spark, table_folder("sf0.001"))
     reports = dict(runs.ALL_REPORTS)
