@@ -9,31 +9,20 @@ or to per-batch folders.
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from taxilens.functions.calendar import trip_date
 from taxilens.functions.values import area_or_zero, money_or_zero
-from taxilens.operators import income, mileage_scan, popularity, tolls
+from taxilens.operators import income, popularity, tolls
 from taxilens.operators.dedup import merge_trip_versions
-from taxilens.operators.mileage import (
-    BLOCKS_SCHEMA, DEFAULT_MIN_MILES, _hundredths, block_parts, runs_of_sorted,
-)
+from taxilens.operators.mileage import DEFAULT_MIN_MILES, mileage_blocks
 from taxilens.operators.trips import cancelled_trips, trips_with_company
-from taxilens.plans.reports import publish_ingest
+from taxilens.plans.reports import publish, publish_ingest
 from taxilens.schema import INGESTED_SCHEMA, TRIPS_SCHEMA
 from taxilens.streaming.tables import MergeOnReadTable
 
-cloudpickle.register_pickle_by_value(mileage_scan)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def run_to_end(query) -> None:
     """Wait for an availableNow query and surface its failure, if any."""
@@ -168,54 +157,78 @@ def streaming_latest_trip_versions(spark: SparkSession, trips: DataFrame, out_di
     return table.read()
 
 
-STATE_SCHEMA = T.StructType([T.StructField("open_m", T.LongType()),
-                             T.StructField("open_f", T.LongType()),
-                             T.StructField("block_no", T.LongType())])
+#: What an area carries from one micro-batch to the next.
+OPEN_TOTALS_SCHEMA = T.StructType([
+    T.StructField("area_id", T.IntegerType()),
+    T.StructField("open_miles", T.DecimalType(20, 2)),
+    T.StructField("open_fare", T.DecimalType(22, 2)),
+    T.StructField("blocks", T.IntegerType()),
+    T.StructField("last_seq", T.LongType()),
+])
 
 
-def _block_step(threshold: int):
-    def step(key, batches, state):
-        (area,) = key
-        open_m, open_f, block_no = state.get if state.exists else (0, 0, 0)
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(
-            "export_seq", kind="stable")
-        seq = rows["export_seq"].to_numpy(np.int64)
-        starts, copies = runs_of_sorted(seq)
-        segments, open_m, open_f = mileage_scan.scan_runs(
-            rows["miles_c"].to_numpy(np.int64)[starts], rows["fare_c"].to_numpy(np.int64)[starts],
-            copies, int(open_m), int(open_f), threshold)
-        for part, block_no in block_parts(area, block_no, seq[starts], segments):
-            yield pd.DataFrame(part)
-        state.update((open_m, open_f, block_no))
-    return step
+def _add_to_blocks(batch: DataFrame, before: DataFrame, min_miles, blocks_path: str) -> DataFrame:
+    """Write the blocks that ``batch`` closes and return the totals of the areas it touches.
+
+    An area's open totals enter the scan as one more trip ahead of the batch.
+    They are below ``min_miles``, so that trip never closes a block itself.
+    What closed blocks do not account for stays open.
+    """
+    trips = batch.select(area_or_zero("area_id").alias("area_id"), "export_seq",
+                         F.coalesce("trip_miles", F.lit(0)).alias("trip_miles"),
+                         F.coalesce("fare", F.lit(0)).alias("fare"))
+    areas = (trips.groupBy("area_id")
+             .agg(F.min("export_seq").alias("first"), F.max("export_seq").alias("last"),
+                  F.sum("trip_miles").alias("miles"), F.sum("fare").alias("fares"))
+             .join(before, "area_id", "left"))
+    order = areas.agg(F.min("first").alias("first"), F.min(
+        F.when(F.col("first") < F.col("last_seq"), F.col("first"))).alias("late")).first()
+    if order["late"] is not None:
+        raise ValueError(f"trip {order['late']} arrived after later trips of its area; "
+                         "mileage blocks need trips in export_seq order")
+
+    carried = before.select("area_id", F.lit((order["first"] or 0) - 1).cast("bigint").alias("export_seq"),
+                            F.col("open_miles").alias("trip_miles"), F.col("open_fare").alias("fare"))
+    closed = (mileage_blocks(trips.unionByName(carried), min_miles)
+              .join(before.select("area_id", "blocks"), "area_id", "left")
+              .withColumn("block_no", F.col("block_no") + F.coalesce("blocks", F.lit(0))).drop("blocks"))
+    publish(closed, blocks_path)
+
+    sums = (batch.sparkSession.read.schema(closed.schema).parquet(blocks_path).groupBy("area_id")
+            .agg(F.sum("block_miles").alias("closed_miles"), F.sum("block_fare").alias("closed_fares"),
+                 F.max("block_no").alias("closed_blocks")))
+    zero = F.lit(0)
+    totals = areas.join(sums, "area_id", "left").select(
+        "area_id",
+        (F.coalesce("open_miles", zero) + F.col("miles") - F.coalesce("closed_miles", zero)).alias("open_miles"),
+        (F.coalesce("open_fare", zero) + F.col("fares") - F.coalesce("closed_fares", zero)).alias("open_fare"),
+        F.coalesce("closed_blocks", "blocks", zero).alias("blocks"),
+        F.col("last").alias("last_seq"))
+    return totals.select(*[F.col(f.name).cast(f.dataType) for f in OPEN_TOTALS_SCHEMA])
 
 
 def streaming_mileage_blocks(spark: SparkSession, trips: DataFrame, out_dir: str,
                              min_miles=DEFAULT_MIN_MILES) -> DataFrame:
     """Close mileage blocks per area as trips arrive in export order.
 
-    Each area's open totals and block count live in Spark's state store and
-    survive restarts; closed blocks are appended once through the file sink.
+    Each micro-batch runs the chunked scan of :func:`mileage_blocks`, so a busy
+    area is spread over many tasks however large the batch.  Open totals and
+    block counts per area are kept as a table from batch to batch.  A
+    replayed batch starts from the totals before it and leaves complete
+    folders alone.  A trip that arrives after a later one of its area, in
+    export order, stops the stream with an error.
     """
-    threshold = _hundredths(min_miles)
-    rows = trips.select(
-        area_or_zero("area_id").alias("area_id"), "export_seq",
-        (F.coalesce("trip_miles", F.lit(0)) * 100).cast("bigint").alias("miles_c"),
-        (F.coalesce("fare", F.lit(0)) * 100).cast("bigint").alias("fare_c"))
-    blocks = (rows.groupBy("area_id").applyInPandasWithState(
-        _block_step(threshold), BLOCKS_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-        .select("area_id", "block_no", "closing_seq",
-                (F.col("block_miles_c").cast("decimal(20,0)") / 100).cast("decimal(20,2)")
-                .alias("block_miles"),
-                (F.col("block_fare_c").cast("decimal(22,0)") / 100).cast("decimal(22,2)")
-                .alias("block_fare")))
-    query = (blocks.writeStream.outputMode("append").format("parquet")
-             .option("path", f"{out_dir}/blocks")
+    def close(batch: DataFrame, batch_id: int) -> None:
+        table = _aggregate_table(batch.sparkSession, OPEN_TOTALS_SCHEMA, ["area_id"], f"{out_dir}/totals", 20)
+        totals = _add_to_blocks(batch, table.read(batch_id - 1).drop("_batch"), min_miles,
+                                f"{out_dir}/blocks/batch={batch_id:012d}")
+        table.append(totals.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id)
+
+    query = (trips.writeStream.foreachBatch(close)
              .option("checkpointLocation", f"{out_dir}/checkpoint")
              .trigger(availableNow=True).start())
     run_to_end(query)
-    return spark.read.parquet(f"{out_dir}/blocks")
+    return spark.read.parquet(f"{out_dir}/blocks").drop("batch")
 
 
 def streaming_ingest_trip_export(spark: SparkSession, lines: DataFrame, out_dir: str

@@ -91,5 +91,6 @@ class MergeOnReadTable:
         if (batch_id + 1) % self.compact_every == 0:
             publish(self._merged(batch_id), self._folder("snapshot", batch_id))
 
-    def read(self) -> DataFrame:
-        return self._merged()
+    def read(self, upto: int | None = None) -> DataFrame:
+        """The table now, or as it was after batch ``upto``."""
+        return self._merged(upto)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import functools
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from taxilens.operators import dedup, income, mileage, popularity, tolls
@@ -69,6 +71,34 @@ def test_stream_survives_restart(spark, odd_parts, scratch, job, batch):
     assert spark_rows(again) == spark_rows(batch(trips))
 
 
+def test_mileage_stream_spreads_an_area_and_keeps_its_totals(spark, odd_parts, scratch, monkeypatch):
+    """Several chunks per batch, negative miles, and an area that pauses for some batches."""
+    trips, _ = odd_parts
+    few = functools.partial(mileage.mileage_blocks, chunk_rows=50)
+    monkeypatch.setattr(stream_jobs, "mileage_blocks", few)
+    trips = trips.withColumn("trip_miles", F.when(F.col("export_seq") % 17 == 0, F.lit(-1.5).cast("decimal(10,2)"))
+                             .otherwise(F.col("trip_miles")))
+    middle = trips.approxQuantile("export_seq", [0.3, 0.7], 0.0)
+    trips = trips.where(~((F.col("area_id") == trips.where("area_id > 0").agg(F.min("area_id")).first()[0])
+                          & F.col("export_seq").between(*middle)) | F.col("area_id").isNull())
+    parts = _split_by_seq(trips, "export_seq", 5, os.path.join(scratch, "parts"), "trips")
+    stream_dir, out_dir = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    _feed(parts, stream_dir, "trips")
+    got = stream_jobs.streaming_mileage_blocks(
+        spark, trips_stream(spark, stream_dir, max_files_per_trigger=1), out_dir)
+    assert spark_rows(got) == spark_rows(mileage.mileage_blocks(trips))
+
+
+def test_mileage_stream_refuses_trips_out_of_order(spark, odd_parts, scratch):
+    _, parts = odd_parts
+    stream_dir, out_dir = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    _feed(parts[2:3], stream_dir, "trips")
+    stream_jobs.streaming_mileage_blocks(spark, trips_stream(spark, stream_dir), out_dir)
+    _feed(parts[:1], stream_dir, "trips-late")
+    with pytest.raises(StreamingQueryException, match="export_seq order"):
+        stream_jobs.streaming_mileage_blocks(spark, trips_stream(spark, stream_dir), out_dir)
+
+
 def test_streaming_cancellations_match_batch_counts(spark, odd_parts, scratch):
     from taxilens.operators.cancellations import cancellations_by_day
     trips, parts = odd_parts
