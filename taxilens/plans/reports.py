@@ -118,19 +118,12 @@ def print_preview(df: DataFrame, n: int = 20, *order_by: str) -> None:
 
 
 def publish_ingest(lines: DataFrame, trips_path: str, rejects_path: str) -> None:
-    """Write the typed trips and the rejected lines of one export from a single parse.
+    """Write the typed trips and the rejected lines of one export.
 
-    The parsed lines are kept (memory, then disk) while both folders are
-    written, so each line is parsed once; a lost block is re-parsed from
-    the input.
+    Each folder takes its own pass over the lines.  Reading them again costs
+    less than keeping a whole parsed export on the executors.
     """
-    from pyspark import StorageLevel
+    from taxilens.sources.export import ingest_rejects, ingest_trip_export
 
-    from taxilens.sources.export import accepted_trips, parse_export, rejected_lines
-
-    parsed = parse_export(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        publish(accepted_trips(parsed), trips_path)
-        publish(rejected_lines(parsed), rejects_path)
-    finally:
-        parsed.unpersist()
+    publish(ingest_trip_export(lines), trips_path)
+    publish(ingest_rejects(lines), rejects_path)

@@ -109,8 +109,8 @@ def parse_export(lines: DataFrame) -> DataFrame:
 
     reason is null for a line that becomes a trip, 'header' when its second
     field is exactly 'Taxi ID', and 'short' when fewer than 24 fields remain
-    after trailing empty ones are dropped.  Both the typed trips and the
-    rejects are cut from this one parse.
+    after trailing empty ones are dropped.  The typed trips and the
+    rejects are both cut from it.
     """
     fields = F.col("fields")
     short = P.kept_field_count(fields) < N_TRIP_FIELDS
