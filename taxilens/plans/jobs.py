@@ -367,8 +367,8 @@ def report_write_roundtrip_job(spark: SparkSession, folder: str) -> DataFrame:
 # Streaming: the folder's trips or export lines read as a stream.
 
 def _trips_stream(spark: SparkSession, folder: str):
-    from taxilens.streaming.sources import trips_stream
-    return trips_stream(spark, folder, "trips.parquet")
+    from taxilens.streaming.sources import stored_trips_stream
+    return stored_trips_stream(spark, folder)
 
 
 def streaming_daily_tolls_job(spark: SparkSession, folder: str,
@@ -425,7 +425,7 @@ def streaming_mileage_blocks_job(spark: SparkSession, folder: str,
 def streaming_ingest_trip_export_job(spark: SparkSession, folder: str,
                                      run_dir: str | None = None) -> DataFrame:
     from taxilens.streaming import jobs as stream_jobs
-    from taxilens.streaming.sources import export_lines_stream
+    from taxilens.streaming.sources import stored_export_lines_stream
     return stream_jobs.streaming_ingest_trip_export(
-        spark, export_lines_stream(spark, folder, "trip_export_lines.parquet"),
+        spark, stored_export_lines_stream(spark, folder),
         run_dir or new_run_dir(spark, "streaming_ingest_trip_export"))

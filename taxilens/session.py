@@ -98,6 +98,12 @@ def path_exists(path: str) -> bool:
     return bool(system.exists(target))
 
 
+def is_folder(path: str) -> bool:
+    """Whether ``path`` exists and is a folder."""
+    system, target = _file_system(path)
+    return bool(system.exists(target) and system.getFileStatus(target).isDirectory())
+
+
 def folder_names(path: str) -> list[str]:
     """The names in the folder ``path``; none if it does not exist."""
     system, target = _file_system(path)

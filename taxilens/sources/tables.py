@@ -8,25 +8,25 @@ from pyspark.sql import functions as F
 from taxilens.schema import COMMUNITY_AREAS_SCHEMA, EXPORT_LINES_SCHEMA, TRIPS_SCHEMA
 
 
-def _table_path(folder: str, name: str) -> str:
+def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_trips(spark: SparkSession, folder: str) -> DataFrame:
     """The typed trips table: 24 trip columns plus export_seq and exported_at."""
-    return spark.read.schema(TRIPS_SCHEMA).parquet(_table_path(folder, "trips"))
+    return spark.read.schema(TRIPS_SCHEMA).parquet(table_path(folder, "trips"))
 
 
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The raw CSV export, one row per text line: file_name, line_no, line."""
     return spark.read.schema(EXPORT_LINES_SCHEMA).parquet(
-        _table_path(folder, "trip_export_lines"))
+        table_path(folder, "trip_export_lines"))
 
 
 def read_community_areas(spark: SparkSession, folder: str) -> DataFrame:
     """The city's community areas: area_no, area_name, side and centroid."""
     return spark.read.schema(COMMUNITY_AREAS_SCHEMA).parquet(
-        _table_path(folder, "community_areas"))
+        table_path(folder, "community_areas"))
 
 
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -9,7 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from taxilens.operators import dedup, income, mileage, popularity, tolls
+from taxilens.operators import cancellations, dedup, income, mileage, popularity, tolls
+from taxilens.plans import jobs
 from taxilens.sources.export import ingest_trip_export
 from taxilens.sources.tables import read_export_lines, read_trips
 from taxilens.streaming import jobs as stream_jobs
@@ -154,3 +155,37 @@ def test_current_trips_compaction_keeps_newest_versions(spark, odd_parts, scratc
         compact_every=2)
     assert os.path.isdir(os.path.join(out_dir, "table", "snapshot"))
     assert spark_rows(got) == spark_rows(dedup.latest_trip_versions(trips))
+
+
+@pytest.fixture(scope="module")
+def part_file_tables(spark, tmp_path_factory):
+    """The tables as Spark writes large ones: folders of several part files."""
+    folder = str(tmp_path_factory.mktemp("tables"))
+    for name, table in (("trips", read_trips), ("trip_export_lines", read_export_lines)):
+        table(spark, table_folder("odd")).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def _timely_tolls(trips):
+    day, exported = F.to_timestamp(F.to_date("trip_start_ts")), F.col("exported_at").cast("timestamp")
+    return tolls.tolls_by_day(trips.where((day <= exported) & (exported < day + F.expr("INTERVAL 120 days"))))
+
+
+PART_FILE_CASES = [
+    (jobs.streaming_daily_tolls_job, tolls.tolls_by_day),
+    (jobs.streaming_quarterly_income_job, income.quarterly_income),
+    (jobs.streaming_cancellations_by_day_job,
+     lambda trips: cancellations.cancellations_by_day(trips).select("company", "trip_date", "cancelled")),
+    (jobs.streaming_hotspot_counts_job, popularity.company_area_visit_counts),
+    (jobs.streaming_daily_tolls_late_cutoff_job, _timely_tolls),
+    (jobs.streaming_latest_trip_versions_job, dedup.latest_trip_versions),
+    (jobs.streaming_mileage_blocks_job, mileage.mileage_blocks),
+    (jobs.streaming_ingest_trip_export_job, ingest_trip_export),
+]
+
+
+@pytest.mark.parametrize("job,batch", PART_FILE_CASES, ids=[c[0].__name__ for c in PART_FILE_CASES])
+def test_stream_reads_every_part_file_of_a_table(spark, part_file_tables, job, batch):
+    read = read_export_lines if batch is ingest_trip_export else read_trips
+    want = spark_rows(batch(read(spark, part_file_tables)))
+    assert want and spark_rows(job(spark, part_file_tables)) == want
