@@ -42,6 +42,21 @@ def _grams(text: str) -> Iterator[np.ndarray]:
             yield rolled % np.uint32(BUCKETS)
 
 
+def _gram_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The n-grams of all ``texts`` as triples: number of the text, bucket and count.
+
+    A bucket may come up in several triples of a text, whose counts add up.
+    """
+    of, buckets, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+    for i, text in enumerate(texts):
+        for grams in _grams(text):
+            found, times = np.unique(grams, return_counts=True)
+            of.append(np.full(len(found), i))
+            buckets.append(found)
+            counts.append(times)
+    return np.concatenate(of), np.concatenate(buckets), np.concatenate(counts)
+
+
 @dataclass
 class LanguageModel:
     """``languages`` and, per bucket and language, the log probability of an n-gram."""
@@ -50,17 +65,23 @@ class LanguageModel:
     priors: np.ndarray
     log_probabilities: np.ndarray
 
-    def predict(self, text: str) -> tuple[str, float]:
-        """The likeliest language and its probability; ``und`` with 0 for a text without letters."""
-        if not self.languages or not any(map(str.isalpha, text)):
-            return "und", 0.0
-        counts = np.zeros(BUCKETS, np.int64)
-        for grams in _grams(text):
-            counts += np.bincount(grams, minlength=BUCKETS)
-        some = np.flatnonzero(counts)
-        logs = self.priors + counts[some] @ self.log_probabilities[some]
-        best = int(logs.argmax())
-        return self.languages[best], float(1 / np.exp(logs - logs[best]).sum())
+    def predict(self, texts: list[str]) -> tuple[list[str], list[float]]:
+        """Each text's likeliest language and its probability; ``und`` with 0 for a text without letters.
+
+        The texts are scored together, as one sparse matrix of n-gram counts
+        times the log probabilities.
+        """
+        languages, scores = ["und"] * len(texts), [0.0] * len(texts)
+        known = [i for i, text in enumerate(texts) if any(map(str.isalpha, text))] if self.languages else []
+        if known:
+            of, buckets, counts = _gram_counts([texts[i] for i in known])
+            logs = self.priors + np.stack([np.bincount(of, counts * of_language[buckets], len(known))
+                                           for of_language in self.log_probabilities.T], axis=1)
+            best = logs.argmax(1)
+            sure = 1 / np.exp(logs - logs.max(1, keepdims=True)).sum(1)
+            for i, language, score in zip(known, best.tolist(), sure.tolist()):
+                languages[i], scores[i] = self.languages[language], score
+        return languages, scores
 
 
 def train_languages(docs: DataFrame, most_docs: int = MOST_TRAINING_DOCS, id_col: str = "doc_id",
@@ -112,8 +133,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
         predict = shared.value.predict
 
         def identify(texts: pa.Array) -> list[pa.Array]:
-            found = [predict(text) for text in texts.to_pylist()]
-            return [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
+            languages, scores = predict(texts.to_pylist())
+            return [pa.array(languages, pa.string()), pa.array(scores, pa.float64())]
 
         return identify
 

@@ -8,11 +8,12 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from taxilens.llm.exact_dedup import exact_duplicates
-from taxilens.llm.language_id import identify_languages, train_languages
+from taxilens.llm.language_id import BUCKETS, LanguageModel, _grams, identify_languages, train_languages
 from taxilens.llm.near_duplicates import near_duplicates
 from taxilens.llm.notices import find_notices
 from taxilens.llm.packing import pack
@@ -174,6 +175,21 @@ def test_classifiers_learn_and_score_every_row(spark, docs, texts):
     assert all(0 <= r.score <= 1 for r in [*odd.values(), *score_quality(docs, model).collect()])
 
 
+def test_languages_are_scored_together_as_each_text_alone():
+    pick = np.random.default_rng(6)
+    model = LanguageModel(["de", "en", "fr"], np.log([0.5, 0.3, 0.2]), np.log(pick.uniform(0.1, 1, (BUCKETS, 3))))
+    texts = ["ein Wort", "", "two words", "123", "été " * 5, "long text " * 30_000]
+    languages, scores = model.predict(texts)
+    for text, language, score in zip(texts, languages, scores):
+        if not any(map(str.isalpha, text)):
+            assert (language, score) == ("und", 0.0)
+            continue
+        counts = sum(np.bincount(grams, minlength=BUCKETS) for grams in _grams(text))
+        logs = model.priors + counts @ model.log_probabilities
+        assert language == model.languages[logs.argmax()]
+        assert score == pytest.approx(1 / np.exp(logs - logs.max()).sum())
+
+
 def test_empty_tables_give_empty_results(nothing, docs):
     model = train_languages(nothing)
     results = [exact_duplicates(nothing), near_duplicates(nothing), count_tokens(nothing, WORD_BPE),
