@@ -19,29 +19,44 @@ from taxilens.llm.source_mixing import mix_sources
 from taxilens.llm.stored import stored
 
 
-def without(docs: DataFrame, decisions: DataFrame, dropped: str) -> DataFrame:
-    """``docs`` but for those whose ids ``decisions`` marks by the condition ``dropped``.
+#: The column that numbers the rows while a stage decides about them.
+ROW = "_row_of_stage"
 
-    Rows that share a ``doc_id`` stay or go together; rows without one stay.
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, which tells apart rows that share a ``doc_id`` or lack one.
+
+    They are stored, so that every step of a stage sees the same numbers.
     """
-    ids = stored(decisions.where(dropped).select("doc_id").distinct(), "dropped")
-    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The numbered ``docs`` but for the rows whose numbers are in ``dropped``, without the numbers."""
+    return docs.join(stored(dropped.select(ROW), "dropped"), ROW, "left_anti").drop(ROW)
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     originals, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    return without(docs, score_quality(docs, train_quality(originals, labels)), "predicted = 0")
+    model, docs = train_quality(originals, labels), numbered(docs)
+    return without(docs, score_quality(docs, model, ROW).where("predicted = 0"))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each text."""
-    return without(docs, exact_duplicates(docs), "not kept")
+    """Keep one document of each text: the longest original, then the smallest id."""
+    docs = numbered(docs)
+    decided = exact_duplicates(docs.select(F.struct("doc_id", ROW).alias("id"), "text"), "id")
+    return without(docs, decided.where("not kept").select(f"id.{ROW}"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group that shares 80 of 100 five-word shingles."""
-    return without(docs, near_duplicates(docs), "not kept")
+    """Keep the smallest id of each group of documents that share 80 of 100 five-word shingles."""
+    docs = numbered(docs)
+    groups = stored(near_duplicates(docs, id_col=ROW).select(ROW, "component_id"), "near_duplicates")
+    first = (groups.join(docs.select(ROW, "doc_id"), ROW).groupBy("component_id")
+             .agg(F.min(F.struct("doc_id", ROW)).alias("first")).select(f"first.{ROW}"))
+    return without(docs, groups.join(first, ROW, "left_anti"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

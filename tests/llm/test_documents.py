@@ -7,11 +7,13 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from taxilens.llm.exact_dedup import exact_duplicates
 from taxilens.llm.language_id import BUCKETS, LanguageModel, _grams, identify_languages, train_languages
 from taxilens.llm.near_duplicates import near_duplicates
@@ -190,6 +192,34 @@ def test_languages_are_scored_together_as_each_text_alone():
         assert score == pytest.approx(1 / np.exp(logs - logs.max()).sum())
 
 
+def test_pipeline_decides_about_each_row_on_its_own(spark, scratch):
+    """Rows without an id, rows that repeat one, and different texts that share one; all made up."""
+    pick = random.Random(8)
+    good = lambda: " ".join(pick.choices(["river", "stone", "walks", "under", "green", "light"], k=60))
+    bad = lambda: " ".join(pick.choices(["BUY", "NOW", "CHEAP", "CLICK"], k=60))
+    schema = "doc_id long, text string"
+    spark.createDataFrame([(i, good() if i % 2 else bad()) for i in range(200)], schema).write.parquet(
+        f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int").write.parquet(
+        f"{scratch}/labels.parquet")
+
+    def left(stage, rows):
+        out = stage(spark, spark.createDataFrame(rows, schema), scratch)
+        assert out.columns == ["doc_id", "text"]
+        return Counter(map(tuple, out.collect()))
+
+    a, b, c = good(), good(), good()
+    junk = bad()
+    assert left(corpus_pipeline.keep_quality, [(None, junk), (None, a), (1, junk), (1, b)]) == Counter(
+        [(None, a), (1, b)])
+    rows = [(9, a), (3, a), (3, b), (4, b), (4, b), (None, c), (None, c)]
+    assert left(corpus_pipeline.drop_exact_duplicates, rows) == Counter([(3, a), (3, b), (None, c)])
+    near = [(i, text + " end" * (n % 2)) for n, (i, text) in enumerate(rows)]
+    kept = left(corpus_pipeline.drop_near_duplicates, near)
+    assert Counter((i, text.replace(" end", "")) for i, text in kept.elements()) == Counter(
+        [(3, a), (3, b), (None, c)])
+
+
 def test_empty_tables_give_empty_results(nothing, docs):
     model = train_languages(nothing)
     results = [exact_duplicates(nothing), near_duplicates(nothing), count_tokens(nothing, WORD_BPE),
