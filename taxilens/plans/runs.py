@@ -59,25 +59,24 @@ def _rows(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
 
 
 def fleet_report_run(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
-    """The application's entry run: ingest once, income options per area, and
-    the quarterly income report written to ``out_dir/quarterly_income_report``.
+    """The application's entry run: ingest once, then write the income options
+    per area and the quarterly income to ``out_dir/income_options_report`` and
+    ``out_dir/quarterly_income_report``.
 
     Returns (name, rows) for 'trips', 'income_options' (areas) and
     'quarterly_income' (companies).  A rerun keeps finished folders and
     replaces what a stopped run left unfinished.
     """
     trips = ingest_once(spark, lines, out_dir)
-    quarterly_path = f"{out_dir}/quarterly_income_report"
 
-    def quarterly() -> int:
-        publish(income.quarterly_income_report(trips), quarterly_path)
-        return spark.read.parquet(quarterly_path).count()
-
-    def income_options() -> int:
-        return mileage.income_options_report(trips).select("area_id").count()
+    def write(name: str) -> int:
+        path = f"{out_dir}/{name}"
+        publish(ALL_REPORTS[name](trips), path)
+        return spark.read.parquet(path).count()
 
     with ThreadPoolExecutor(max_workers=2) as pool:
-        quarterly_rows, option_areas = pool.submit(quarterly), pool.submit(income_options)
+        quarterly_rows = pool.submit(write, "quarterly_income_report")
+        option_areas = pool.submit(write, "income_options_report")
         counts = [("trips", trips.count()), ("income_options", option_areas.result()),
                   ("quarterly_income", quarterly_rows.result())]
     return _rows(spark, counts)

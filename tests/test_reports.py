@@ -9,7 +9,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from taxilens.operators import cancellations, income, popularity, scorecards, tolls
+from taxilens.operators import cancellations, income, mileage, popularity, scorecards, tolls
 from taxilens.plans import runs
 from taxilens.plans.reports import publish, write_report
 from taxilens.sources.tables import read_export_lines, read_trips
@@ -157,6 +157,10 @@ def test_fleet_report_run(spark, scratch):
     accepted = spark.read.parquet(os.path.join(scratch, "trips")).count()
     assert got["trips"] == accepted > 0
     assert got["quarterly_income"] > 0 and got["income_options"] >= 0
+    trips = spark.read.parquet(os.path.join(scratch, "trips"))
+    options = spark.read.parquet(os.path.join(scratch, "income_options_report"))
+    assert spark_rows(options) == spark_rows(mileage.income_options_report(trips))
+    assert got["income_options"] == options.count() > 0
 
 
 def test_publish_never_touches_a_foreign_folder(spark, scratch):
