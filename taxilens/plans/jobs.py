@@ -330,6 +330,13 @@ def ingest_trip_export_job(spark: SparkSession, folder: str,
     return spark.read.parquet(f"{run}/trips")
 
 
+def ingest_trip_csv_files_job(spark: SparkSession, folder: str,
+                              run_dir: str | None = None) -> DataFrame:
+    """Write the export's CSV files and ingest the typed trips from them."""
+    return runs.ingest_csv_files(spark, read_export_lines(spark, folder),
+                                 run_dir or new_run_dir(spark, "ingest_trip_csv_files"))
+
+
 def ingest_trip_export_as_coded_job(spark: SparkSession, folder: str,
                                     run_dir: str | None = None) -> DataFrame:
     lines = read_export_lines(spark, folder)

@@ -21,14 +21,14 @@ CSV_OPTIONS = {
 
 
 def write_report(df: DataFrame, path: str, fmt: str = "parquet",
-                 mode: str = "errorifexists") -> None:
+                 mode: str = "errorifexists", partition_by: tuple[str, ...] = ()) -> None:
     """Write a report as part files in ``fmt`` (parquet, json or csv).
 
     The default mode refuses to touch an existing folder; pass
     ``mode='overwrite'`` to replace it.  Nested reports (lists, maps) need
     parquet or json; json gives one text line per record.
     """
-    writer = df.write.mode(mode).format(fmt)
+    writer = df.write.mode(mode).format(fmt).partitionBy(*partition_by)
     if fmt == "csv":
         writer = writer.options(**CSV_OPTIONS)
     writer.save(path)
@@ -78,7 +78,7 @@ def read_report(spark: SparkSession, path: str, schema: T.StructType,
     return reader.load(path)
 
 
-def publish(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
+def publish(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> bool:
     """Write a report folder once, safely across restarts, without deleting anything.
 
     The report is written to a hidden staging folder beside ``path`` and
@@ -94,7 +94,7 @@ def publish(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
         raise FileExistsError(f"{path} exists but is not a complete report folder")
     parent, name = path.rstrip("/").rsplit("/", 1)
     staging = f"{parent}/.{name}.staging-{uuid.uuid4().hex[:12]}"
-    write_report(df, staging, fmt)
+    write_report(df, staging, fmt, partition_by=partition_by)
     if not rename_path(staging, path):
         if is_complete(path):
             return False

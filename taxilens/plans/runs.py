@@ -18,6 +18,7 @@ from taxilens.plans.reports import publish, read_report, write_report
 from taxilens.schema import TRIPS_COLUMNS
 from taxilens.session import folder_names, path_exists
 from taxilens.sources.export import ingest_trip_export, with_file_order
+from taxilens.sources.tables import read_export_csv
 
 RUN_SCHEMA = T.StructType([T.StructField("name", T.StringType()),
                            T.StructField("rows", T.LongType())])
@@ -54,6 +55,24 @@ def ingest_once(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFram
     return spark.read.parquet(path)
 
 
+def ingest_csv_files(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Write each file of the export as a text file, and ingest the trips from those files.
+
+    A ``file_name`` may hold any characters, so the files in ``out_dir/files``
+    go by numbers, and ``out_dir/file_names`` tells which is which.
+    """
+    publish(lines.select("file_name").distinct().withColumn("file_no", F.monotonically_increasing_id()),
+            f"{out_dir}/file_names")
+    names = spark.read.parquet(f"{out_dir}/file_names")
+    publish(lines.join(names, "file_name").repartition("file_no").sortWithinPartitions("file_no", "line_no")
+            .select("line", "file_no"), f"{out_dir}/files", "text", ("file_no",))
+    number = F.regexp_extract("file_name", r"/file_no=(\d+)/[^/]*$", 1).cast("long")
+    read = (read_export_csv(spark, f"{out_dir}/files", "\n").select(number.alias("file_no"), "line_no", "line")
+            .join(names, "file_no").select("file_name", "line_no", "line"))
+    publish(ingest_trip_export(read), f"{out_dir}/trips")
+    return spark.read.parquet(f"{out_dir}/trips")
+
+
 def _rows(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(counts, RUN_SCHEMA)
 

@@ -29,16 +29,17 @@ def read_community_areas(spark: SparkSession, folder: str) -> DataFrame:
         table_path(folder, "community_areas"))
 
 
-def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_export_csv(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """Raw CSV export files as (file_name, line_no, line), one row per text line.
 
     Files are read as text in parallel splits.  Within a split, rows keep
     their order and get consecutive ``monotonically_increasing_id`` values,
     so a line's number is its offset in the split plus the lines of the
     file's earlier splits.  Those offsets come from a small table with one
-    row per split; no line is ever moved to compute them.
+    row per split; no line is ever moved to compute them.  Lines end with
+    ``line_end``, or else with any of the usual line ends.
     """
-    raw = spark.read.text(path).select(
+    raw = spark.read.text(path, lineSep=line_end).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("row_id"),

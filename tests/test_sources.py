@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
+from taxilens.plans import jobs
 from taxilens.sources.export import ingest_trip_export
 from taxilens.sources.tables import read_export_csv, read_export_lines
 from tests.compare import spark_rows
@@ -34,3 +37,19 @@ def test_csv_files_read_back_with_line_numbers(spark, scratch):
         assert spark_rows(ingest_trip_export(renamed)) == spark_rows(ingest_trip_export(lines))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_trips_from_csv_files_equal_those_from_the_table(spark, scratch):
+    lines = read_export_lines(spark, table_folder("odd"))
+    # Made-up file names and a made-up carriage return inside a line.
+    lines = lines.withColumn("file_name", F.concat(F.lit("a=b/% é:"), "file_name")).withColumn(
+        "line", F.when(F.col("line_no") % 50 == 7, F.regexp_replace("line", " ", "\r")).otherwise(F.col("line")))
+    lines.repartition(4).write.parquet(f"{scratch}/trip_export_lines.parquet")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
+    try:
+        got = jobs.ingest_trip_csv_files_job(spark, scratch, f"{scratch}/run")
+        assert spark_rows(got) == spark_rows(ingest_trip_export(read_export_lines(spark, scratch)))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    files = [f for _, _, names in os.walk(f"{scratch}/run/files") for f in names if f.endswith(".txt")]
+    assert len(files) == lines.select("file_name").distinct().count()
