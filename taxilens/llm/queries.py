@@ -12,6 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxilens.llm.alignment import align_tokens
+from taxilens.llm.collocations import collocations
 from taxilens.llm.exact_dedup import exact_duplicates
 from taxilens.llm.language_id import identify_languages, train_languages
 from taxilens.llm.near_duplicates import near_duplicates
@@ -107,3 +109,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     held_out = id_remainder(3) == 1
     return (score_quality(docs, train_quality(docs, labels.where(~held_out)))
             .select("doc_id", held_out.alias("held_out"), "score", "predicted"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Where a byte-level and a SentencePiece tokenizer agree in every document, and how usual their links are."""
+    aligned = align_tokens(read_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"),
+                           tokenizer_path("piece_bpe_32k.model"))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most closely bound phrases of two or three words."""
+    return collocations(read_table(spark, folder, "documents"))

@@ -31,7 +31,7 @@ _CUT = re.compile(r"(?<=\S)(?= \S)")
 _MARKS = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c != "'")
 
 
-def _byte_characters() -> list[str]:
+def byte_characters() -> list[str]:
     """The visible character by which byte-level tokenizers show each byte.
 
     Visible Latin-1 characters stand for themselves; the others get the
@@ -87,7 +87,7 @@ class WordEncoder:
         self.mark = special[0] if special else None
         plain = tokenizer.normalizer is None and type(tokenizer.pre_tokenizer).__name__ == "ByteLevel"
         #: For such tokenizers a word of letters is one piece, which the model can encode directly.
-        self.characters = dict(enumerate(_byte_characters())) if plain and space_matters else None
+        self.characters = dict(enumerate(byte_characters())) if plain and space_matters else None
         self._forget()
 
     def _forget(self) -> None:
