@@ -6,10 +6,11 @@ is ``und``).
 
 1. Words are counted.  Only words that occur ``least`` times can be part of a
    phrase that does.
-2. Each place in a text where such words follow each other is a suffix; its
-   first two and its first three words are routed to a group by their hash,
-   equal ones of a slice of text as one row.  So neither a frequent word nor a
-   frequent pair with many continuations fills a group.
+2. Each place in a text where such words follow each other is a suffix, which
+   is routed to a group by the hash of its two leading words, equal ones of a
+   slice of text as one row.  Where both pairs turn out frequent, it is routed
+   once more by three words.  So neither a frequent word nor a frequent pair
+   with many continuations fills a group.
 3. Each group sorts its suffixes by a multikey quicksort.  It splits them by
    their first word into smaller, equal and larger ones, goes on with the next
    word among equal ones, and gives up a part as soon as it has fewer than
@@ -35,9 +36,11 @@ from taxilens.llm.texts import ASCII_LOWER, WordHasher, mix, raw_bytes, release_
 
 BREAKS = b".,;:!?\x0a\x0b\x0c\x0d"
 #: Bytes of text whose equal words and suffixes are counted before they leave their task.
-SLICE = 4 << 20
+SLICE = 2 << 20
 #: Frequent words that every task can name by a short number: 16 MB.  Others go by their hash.
 MOST_WORDS = 2_000_000
+#: Bits of the filter for frequent pairs: 4 MB.
+BITS = 1 << 25
 #: Words of text for each group of suffixes that one task sorts at once.
 WORDS_PER_GROUP = 500_000
 
@@ -150,48 +153,77 @@ def _distinct(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.nda
     return at, number, n
 
 
-def phrase_counts(docs: DataFrame, words: DataFrame, n_words: int, least: int, text_col: str = "text",
-                  lang_col: str = "lang", most_words: int = MOST_WORDS) -> DataFrame:
-    """Keys of the words of each phrase that occurs ``least`` times, with its count ``a``; two words have a null ``w3``."""
-    known = words.count()
-    cut = words.approxQuantile("n", [1 - most_words / known], most_words / known / 4)[0] if known > most_words else 0
-    keys = np.sort(np.asarray(words.where(F.col("n") > cut).select("key").toArrow()["key"]).astype(np.int64))
-    table, complete = docs.sparkSession.sparkContext.broadcast(keys), known <= most_words
-    groups = n_words // WORDS_PER_GROUP + 1
-
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cut_words, numbers = Words(), np.append(table.value, -1)
-        for langs, texts in _parts(batches):
-            key, piece, *_ = cut_words(langs, texts)
-            place = np.searchsorted(numbers[:-1], key)
-            # A frequent word goes by its place in the table from 1 on, a rare one by 0, an unknown one by its negated key.
-            word = np.where(numbers[place] == key, place + 1, 0 if complete else ~key)
-            distinct, local = np.unique(word, return_inverse=True)
-            starts = np.flatnonzero((word[:-1] != 0) & (word[1:] != 0) & (piece[:-1] == piece[1:]))
-            at, pair, n = _distinct(local[starts], local[starts + 1])
-            longer = np.flatnonzero(starts + 2 < len(word))
-            third = starts[longer] + 2
-            longer = longer[(word[third] != 0) & (piece[third] == piece[starts[longer]])]
-            at_3, _, n_3 = _distinct(pair[longer], local[starts[longer] + 2])
-            begin = np.concatenate([starts[at], starts[longer[at_3]]])
-            w3 = np.concatenate([np.zeros(len(at), np.int64), word[starts[longer[at_3]] + 2]])
-            w1, w2 = word[begin], word[begin + 1]
-            route = mix(mix(mix(w1.astype(np.uint64)) + w2.astype(np.uint64)) + w3.astype(np.uint64))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array((route % np.uint64(groups)).astype(np.int64)), *map(pa.array, (w1, w2, w3)),
-                 pa.array(np.concatenate([n, n_3]))], names=["route", "w1", "w2", "w3", "n"])
-
-    def count(rows: pa.Table) -> pa.Table:
-        found = np.stack([np.asarray(rows[c]) for c in ("w1", "w2", "w3")])
-        at, a = frequent_phrases(found, np.asarray(rows["n"]), least)
-        found = found[:, at]
-        named = np.where(found > 0, np.append(table.value, 0)[np.maximum(found, 1) - 1], ~found)
-        release_memory()
-        return pa.table([pa.array(named[0]), pa.array(named[1]), pa.array(named[2], mask=found[2] == 0), pa.array(a)],
-                        names=["w1", "w2", "w3", "a"])
-
-    routed = _source(docs, text_col, lang_col).mapInArrow(suffixes, "route long, w1 long, w2 long, w3 long, n long")
-    return routed.groupBy("route").applyInArrow(count, "w1 long, w2 long, w3 long, a long")
+def _hash(words: list[np.ndarray]) -> np.ndarray:
+    out = np.zeros(len(words[0]), np.uint64)
+    for word in words:
+        out = mix(out + word.astype(np.uint64))
+    return out
+
+
+def _bits(slots: DataFrame) -> np.ndarray:
+    """A table of ``BITS`` bits with those of all ``slot`` set; its size does not depend on their number."""
+    words = (slots.groupBy(F.expr("int(slot div 64)").alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, int(slot % 64))")).alias("bits")).toArrow())
+    table = np.zeros(BITS // 64, np.int64)
+    table[np.asarray(words["word"])] = np.asarray(words["bits"])
+    return np.unpackbits(table.view(np.uint8), bitorder="little").view(bool)
+
+
+class PhraseCounter:
+    """Counts the phrases of a number of words that occur ``least`` times and are made of frequent ``words``."""
+
+    def __init__(self, source: DataFrame, words: DataFrame, n_words: int, least: int, most_words: int):
+        known = words.count()
+        cut = words.approxQuantile("n", [1 - most_words / known], most_words / known / 4)[0] if known > most_words else 0
+        keys = np.sort(np.asarray(words.where(F.col("n") > cut).select("key").toArrow()["key"]).astype(np.int64))
+        self.source, self.least, self.complete = source, least, known <= most_words
+        self.numbers = source.sparkSession.sparkContext.broadcast(keys)
+        self.groups = n_words // WORDS_PER_GROUP + 1
+
+    def count(self, size: int, shorter: DataFrame | None = None) -> DataFrame:
+        """Keys ``w1``, ``w2``, ... of each phrase of ``size`` words and its count ``a``.
+
+        Phrases of three words need ``shorter``, the result for two: only places
+        where both pairs are among them are routed.
+        """
+        numbers, complete, groups, least = self.numbers, self.complete, self.groups, self.least
+        frequent = None if shorter is None else self.source.sparkSession.sparkContext.broadcast(np.packbits(_bits(shorter)))
+        names = [f"w{i + 1}" for i in range(size)]
+
+        def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            cut_words, table = Words(), np.append(numbers.value, -1)
+            for langs, texts in _parts(batches):
+                key, piece, *_ = cut_words(langs, texts)
+                place = np.searchsorted(table[:-1], key)
+                # A frequent word goes by its place in the table from 1 on, a rare one by 0, an unknown one by its negated key.
+                word = np.where(table[place] == key, place + 1, 0 if complete else ~key)
+                local = np.unique(word, return_inverse=True)[1]
+                begins = (word[:-1] != 0) & (word[1:] != 0) & (piece[:-1] == piece[1:])
+                if frequent is not None:
+                    slot = (_hash([word[:-1], word[1:]]) % np.uint64(BITS)).astype(np.int64)
+                    begins &= frequent.value[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1 == 1
+                    begins = begins[:-1] & begins[1:]
+                starts = np.flatnonzero(begins)
+                at, number, n = _distinct(local[starts], local[starts + 1])
+                if size == 3:
+                    at, _, n = _distinct(number, local[starts + 2])
+                found = [word[starts[at] + i] for i in range(size)]
+                route = (_hash(found) % np.uint64(groups)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, (route, *found, n))), names=["route", *names, "n"])
+                release_memory()
+
+        def sort(rows: pa.Table) -> pa.Table:
+            found = np.stack([np.asarray(rows[c]) for c in names])
+            at, a = frequent_phrases(found, np.asarray(rows["n"]), least)
+            found = found[:, at]
+            slot = (_hash(list(found)) % np.uint64(BITS)).astype(np.int64)
+            keys = np.where(found > 0, np.append(numbers.value, 0)[np.maximum(found, 1) - 1], ~found)
+            release_memory()
+            return pa.table(list(map(pa.array, (*keys, a, slot))), names=[*names, "a", "slot"])
+
+        columns = ", ".join(f"{c} long" for c in names)
+        return (self.source.mapInArrow(suffixes, f"route long, {columns}, n long")
+                .groupBy("route").applyInArrow(sort, f"{columns}, a long, slot long"))
 
 
 def _score(l: str, r: str) -> Column:
@@ -214,13 +246,13 @@ def collocations(docs: DataFrame, least: int = 10, top: int = 2_000, covered: in
     totals = counted.where("word = ''").select("lang", F.col("n").alias("n_words"))
     words = counted.where("word != ''").where(F.col("n") >= least)
     n_words = totals.agg(F.sum("n_words")).first()[0] or 0
-    phrases = stored(phrase_counts(docs, words, n_words, least, text_col, lang_col, most_words), "phrase_counts")
-
-    pairs, triples = phrases.where("w3 is null").drop("w3"), phrases.where("w3 is not null")
+    counter = PhraseCounter(_source(docs, text_col, lang_col), words, n_words, least, most_words)
+    pairs = stored(counter.count(2), "pair_counts")
+    triples = stored(counter.count(3, pairs), "triple_counts").drop("slot")
     part = lambda name, first, second: pairs.select(F.col("w1").alias(first), F.col("w2").alias(second), F.col("a").alias(name))
     inside = (triples.select("a", F.inline(F.array(F.struct("w1", "w2"), F.struct(F.col("w2").alias("w1"), F.col("w3").alias("w2")))))
               .groupBy("w1", "w2").agg(F.max("a").alias("longer")))
-    free = pairs.join(inside, ["w1", "w2"], "left").where(f"longer is null or 100 * longer < {covered} * a").drop("longer")
+    free = pairs.join(inside, ["w1", "w2"], "left").where(f"longer is null or 100 * longer < {covered} * a").drop("longer", "slot")
     triples = triples.join(part("f12", "w1", "w2"), ["w1", "w2"]).join(part("f23", "w2", "w3"), ["w2", "w3"])
     found = free.select("w1", "w2", F.lit(None).cast("long").alias("w3"), "a", F.lit(None).cast("long").alias("f12"),
                          F.lit(None).cast("long").alias("f23")).unionByName(triples)

@@ -88,9 +88,13 @@ def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def slices(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``size`` bytes of text."""
-    at = raw_bytes(texts)[1]
+    return runs(raw_bytes(texts)[1], size)
+
+
+def runs(at: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """Row ranges with about ``size`` elements, where row i has those from ``at[i]`` to ``at[i + 1]``."""
     first = 0
-    while first < len(texts):
+    while first < len(at) - 1:
         last = max(first + 1, int(np.searchsorted(at, at[first] + size, "right")) - 1)
         yield first, last
         first = last
