@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilens.operators import (
-    cancellations, dedup, income, mileage, popularity, quality, scorecards, tolls, trips as trip_ops,
+    cabs, cancellations, dedup, income, mileage, popularity, quality, scorecards, tolls, trips as trip_ops,
 )
 from taxilens.plans import runs
 from taxilens.plans.reports import print_preview, publish, publish_ingest, write_report
@@ -312,6 +312,16 @@ def latest_trip_versions_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run}/v1")
 
 
+# One trip after another.
+
+def double_booked_cabs_job(spark: SparkSession, folder: str) -> DataFrame:
+    return cabs.double_booked_cabs(read_trips(spark, folder))
+
+
+def next_fare_by_area_job(spark: SparkSession, folder: str) -> DataFrame:
+    return cabs.next_fare_by_area(read_trips(spark, folder))
+
+
 # Ingest of the raw export.
 
 def scan_trip_lines_job(spark: SparkSession, folder: str) -> DataFrame:
