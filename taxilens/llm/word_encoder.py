@@ -142,6 +142,12 @@ class WordEncoder:
         """The ids of distinct words in a row, and where each word's ids begin."""
         stems = pc.ascii_rtrim(words, characters=_MARKS)
         stems = pc.if_else(pc.utf8_is_alnum(stems), stems, words)
+        if self.tokenizer.normalizer:
+            # "İ" becomes "i" and a dot of its own, which the tokenizer reads together with the marks.
+            last = pc.utf8_slice_codeunits(stems, -1)
+            odd = [c for c in pc.unique(last).to_pylist()
+                   if c and not self.tokenizer.normalizer.normalize_str(c)[-1:].isalnum()]
+            stems = pc.if_else(pc.is_in(last, pa.array(odd, words.type)), words, stems)
         marks = np.asarray(pc.subtract(pc.binary_length(words), pc.binary_length(stems)))
         marked = np.flatnonzero(marks)
         tails = [(w[-n:],) for w, n in zip(_strings(words.take(pa.array(marked))), marks[marked].tolist())]
