@@ -6,7 +6,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxilens.schema import TRIP_COLUMNS, TRIPS_COLUMNS
@@ -71,6 +71,23 @@ def merge_trip_versions(current: DataFrame | None, batch: DataFrame) -> DataFram
     return latest_trip_versions(rows)
 
 
+def trip_version_history(trips: DataFrame) -> DataFrame:
+    """Every version of each trip with its number and the time until which it was current.
+
+    A version is a (trip_id, export_seq); rows that share both are copies and
+    collapse map-side before the shuffle.  ``valid_to`` is the export time of the
+    next version, null for the last one, which alone ``is_current``.
+    """
+    rows = trips.select(*TRIPS_COLUMNS).distinct()
+    versions = Window.partitionBy("trip_id").orderBy("export_seq")
+    following = F.lead("exported_at").over(versions)
+    return rows.withColumns({
+        "version": F.row_number().over(versions),
+        "valid_to": following,
+        "is_current": F.lead("export_seq").over(versions).isNull(),
+    })
+
+
 IDENTICAL_TRIP_GROUPS_SQL = f"""
 SELECT {", ".join(TRIP_COLUMNS)}, count(*) AS copies
 FROM trips GROUP BY ALL HAVING count(*) >= 2
@@ -85,3 +102,9 @@ SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY export_seq DESC) AS rn FROM trips
 ) WHERE rn = 1
 """
+
+TRIP_VERSION_HISTORY_SQL = """
+SELECT *, CAST(row_number() OVER w AS INTEGER) AS version, lead(exported_at) OVER w AS valid_to,
+       lead(export_seq) OVER w IS NULL AS is_current
+FROM (SELECT DISTINCT * FROM trips) WINDOW w AS (PARTITION BY trip_id ORDER BY export_seq)
+"""

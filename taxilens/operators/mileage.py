@@ -32,6 +32,7 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -121,20 +122,20 @@ def _collapse_copies(rows: DataFrame) -> DataFrame:
 def _with_chunks(rows: DataFrame, chunk_rows: int) -> tuple[DataFrame, int]:
     """Add a chunk number that grows with export_seq; returns (rows, lowest open total).
 
-    The sizes come from one pass over the raw rows (no shuffle); counting
-    copies individually only makes the chunks smaller.  An area's open miles
-    are never below the sum of all negative miles, 0 if there are none.
+    Chunks begin at quantiles of export_seq, so they stay even wherever the
+    numbers lie.  Copies of a trip count individually, which only makes chunks
+    smaller.  An area's open miles are never below the sum of all negative
+    miles, 0 if there are none.
     """
-    stats = rows.agg(F.count(F.lit(1)).alias("n"), F.min("export_seq").alias("lo"),
-                     F.max("export_seq").alias("hi"),
-                     F.sum(F.least("miles_c", F.lit(0))).alias("lowest")).first()
-    if not stats["n"]:
-        return rows.withColumn("chunk", F.lit(0)), 0
-    lo, hi = stats["lo"], stats["hi"]
+    stats = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(F.least("miles_c", F.lit(0))).alias("lowest")).first()
     chunks = math.ceil(stats["n"] / max(1, chunk_rows))
-    span = max(1, math.ceil((hi - lo + 1) / chunks))
-    chunk = F.expr(f"(export_seq - {int(lo)}) div {int(span)}").cast("int")
-    return rows.withColumn("chunk", chunk), int(stats["lowest"])
+    lowest = int(stats["lowest"] or 0)
+    if chunks < 2:
+        return rows.withColumn("chunk", F.lit(0)), lowest
+    placed = rows.withColumn("place", F.col("export_seq").cast("double"))
+    cuts = placed.approxQuantile("place", [i / chunks for i in range(1, chunks)], 0.25 / chunks)
+    cut = Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="place", outputCol="range")
+    return cut.transform(placed).withColumn("chunk", F.col("range").cast("int")).drop("place", "range"), lowest
 
 
 class _ChunkSummaries:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from taxilens.operators import (
     cabs, cancellations, dedup, income, mileage, popularity, quality, scorecards, tolls, trips as trip_ops,
 )
-from taxilens.plans import runs
+from taxilens.plans import history, runs
 from taxilens.plans.reports import print_preview, publish, publish_ingest, write_report
 from taxilens.session import new_run_dir
 from taxilens.sources import export
@@ -312,6 +312,11 @@ def latest_trip_versions_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run}/v1")
 
 
+def trip_version_history_job(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Add all trips to a stored history, and return it."""
+    return history.update_history(spark, read_trips(spark, folder), run_dir or new_run_dir(spark, "trip_version_history"))
+
+
 # One trip after another.
 
 def double_booked_cabs_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from taxilens.operators import mileage, mileage_scan, scorecards
 from taxilens.sources.tables import read_trips
@@ -158,6 +160,17 @@ def walk_rows(scale: str, sql: str):
     return _WALKS[scale, sql]
 
 
+def test_far_off_trips_leave_the_chunks_even(spark):
+    """A made-up trip with a far higher export_seq than all others, and one with a far lower."""
+    trips = read_trips(spark, table_folder("sf0.01"))
+    far = trips.limit(1).withColumn("export_seq", F.explode(F.array(F.lit(2**55), F.lit(-(2**55)))))
+    trips = trips.unionByName(far)
+    sizes = [r["count"] for r in mileage._with_chunks(mileage._scan_input(trips, False), 1000)[0]
+             .groupBy("chunk").count().collect()]
+    assert len(sizes) == math.ceil(trips.count() / 1000) and max(sizes) <= 2000
+    assert spark_rows(mileage.mileage_blocks(trips, chunk_rows=1000)) == spark_rows(mileage.mileage_blocks(trips))
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("chunk_rows", [mileage.DEFAULT_CHUNK_ROWS, 1500])
 def test_blocks_match_walk(spark, scale, chunk_rows):
