@@ -21,7 +21,9 @@ from __future__ import annotations
 import hashlib
 import pickle
 import re
+import uuid
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain, repeat
 from typing import NamedTuple
 
@@ -32,17 +34,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxilens.llm.stored import stored
-from taxilens.llm.texts import kept, map_texts, raw_bytes, release_memory
+from taxilens.llm.texts import kept, map_texts, raw_bytes, release_memory, runs
 from taxilens.llm.word_encoder import byte_characters, gather
 
 #: Characters of a chunk of a long text.
 CHUNK = 32_768
-#: Fragments composed by one task of a round.  Three rounds suffice for the longest text that a column can hold.
-FAN_IN, ROUNDS = 64, 3
+#: Fragments composed by one task of a round.  Two rounds suffice for the longest text that a column can hold.
+FAN_IN, ROUNDS = 256, 2
 #: Pairs of ids, the most frequent ones, whose counts every task gets: 16 MB.  The others are joined.
 MOST_PAIRS = 1_000_000
+#: Bytes of text that a task aligns at once.
+SLICE = 1 << 20
 #: Words that a worker remembers; when full, the memory starts anew.
-MOST_WORDS = 500_000
+MOST_WORDS = 250_000
+#: Links that a task looks up at once.
+LINKS_AT_ONCE = 500_000
 
 _SPACES = r"\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 #: A space that is not followed by a visible character, or stands behind another white one.
@@ -135,9 +141,6 @@ class Aligner:
         self.a = Vocabulary(encode_a, [bytes(byte.get(c, 0) for c in e) for e in entries])
         self.b = Vocabulary(encode_b, [bytes([int(p[3:5], 16)]) if model.is_byte(i) else s.encode()
                                        for i, (p, s) in enumerate(zip(pieces, shown))])
-        #: Each id with the mark behind it: A ids go on or end a group's first half, B ids go on or end the group.
-        self.names = pa.array([f"{i}{mark}" for n, marks in ((len(entries), ",|"), (len(pieces), ",;"))
-                               for mark in marks for i in range(n)])
         self._forget()
 
     def _forget(self) -> None:
@@ -170,23 +173,30 @@ class Aligner:
         # A text's first word has no space before it; most texts begin with a space, so it is empty.
         places[at[:-1]] = self._places(words.take(pa.array(at[:-1])).to_pylist())
         if loose.any():
-            runs = np.split(places, at[1:-1])
+            parts = np.split(places, at[1:-1])
             for i in np.flatnonzero(loose).tolist():
-                runs[i] = self._places(_BEFORE_WORD.split(texts[i].as_py()))
-            places, at = np.concatenate(runs), np.concatenate([[0], np.cumsum([len(r) for r in runs])])
+                parts[i] = self._places(_BEFORE_WORD.split(texts[i].as_py()))
+            places, at = np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
         return places, at
 
-    def groups(self, a: Tokens, b: Tokens, a_last: np.ndarray, b_last: np.ndarray) -> pa.Array:
-        """Each token with its mark, in the order of groups; ``*_last`` says which tokens end a group's half."""
-        group_a = np.cumsum(a_last) - a_last
-        group_b = np.cumsum(b_last) - b_last
-        n_a, n_b = len(self.a.lengths), len(self.b.lengths)
-        b_ends = np.concatenate([[0], np.flatnonzero(b_last) + 1])
-        a_ends = np.flatnonzero(a_last) + 1
-        named = np.empty(len(a.ids) + len(b.ids), np.int64)
-        named[np.arange(len(a.ids)) + b_ends[group_a]] = a.ids + a_last * n_a
-        named[np.arange(len(b.ids)) + a_ends[group_b]] = b.ids + b_last * n_b + 2 * n_a
-        return self.names.take(pa.array(named))
+
+@lru_cache(maxsize=1)
+def _marked_ids(n: int) -> pa.Array:
+    """The numbers below ``n``, each with the mark behind it: first all with ",", then with "|", then with ";"."""
+    return pa.array([f"{i}{mark}" for mark in ",|;" for i in range(n)])
+
+
+def group_text(a: Tokens, b: Tokens, a_last: np.ndarray, b_last: np.ndarray) -> pa.Array:
+    """Each token with its mark, in the order of groups; ``*_last`` says which tokens end a group's half."""
+    group_a = np.cumsum(a_last) - a_last
+    group_b = np.cumsum(b_last) - b_last
+    b_ends = np.concatenate([[0], np.flatnonzero(b_last) + 1])
+    a_ends = np.flatnonzero(a_last) + 1
+    n = 1 << max(16, int(max(a.ids.max(initial=0), b.ids.max(initial=0))).bit_length())
+    named = np.empty(len(a.ids) + len(b.ids), np.int64)
+    named[np.arange(len(a.ids)) + b_ends[group_a]] = a.ids + a_last * n
+    named[np.arange(len(b.ids)) + a_ends[group_b]] = b.ids + b_last * (2 * n)
+    return _marked_ids(n).take(pa.array(named))
 
 
 def aligner(a_path: str, b_path: str) -> Aligner:
@@ -211,25 +221,25 @@ class Fragment(NamedTuple):
     right: tuple[Tokens, Tokens]
 
 
-_NONE = Tokens(np.zeros(0, np.int64), np.zeros(0, np.int64))
+_NONE = Tokens(np.zeros(0, np.int32), np.zeros(0, np.int64))
 
 
-def fragment(tools: Aligner, a: Tokens, b: Tokens) -> Fragment:
+def fragment(a: Tokens, b: Tokens) -> Fragment:
     """The fragment of neighbouring tokens, which may begin and end at different bytes."""
     a_last, b_last = common_ends(a, b)
     if not a_last.any():
         return Fragment((a, b), None, (_NONE, _NONE))
     (a1, *_, a2), (b1, *_, b2) = (np.flatnonzero(x)[[0, -1]] + 1 for x in (a_last, b_last))
     inner_a, inner_b, a_ends, b_ends = a.part(a1, a2), b.part(b1, b2), a_last[a1:a2], b_last[b1:b2]
-    text = raw_bytes(tools.groups(inner_a, inner_b, a_ends, b_ends))[0].tobytes()
+    text = raw_bytes(group_text(inner_a, inner_b, a_ends, b_ends))[0].tobytes()
     return Fragment((a.part(0, a1), b.part(0, b1)), (text, inner_a.ids[a_ends], inner_b.ids[b_ends]),
                     (a.part(a2, None), b.part(b2, None)))
 
 
-def compose(tools: Aligner, first: Fragment, second: Fragment) -> Fragment:
+def compose(first: Fragment, second: Fragment) -> Fragment:
     """The fragment of two neighbouring runs of bytes; associative."""
     behind = first.left if first.closed is None else first.right
-    middle = fragment(tools, behind[0] + second.left[0], behind[1] + second.left[1])
+    middle = fragment(behind[0] + second.left[0], behind[1] + second.left[1])
     right = middle.right if second.closed is None else second.right
     if first.closed is None:
         closed = [middle.closed, second.closed]
@@ -238,7 +248,7 @@ def compose(tools: Aligner, first: Fragment, second: Fragment) -> Fragment:
         # Without a common end of its own, the middle is still open, and so is the second run.
         return Fragment(first.left, first.closed, middle.left)
     else:
-        closed, left = [first.closed, as_group(tools, middle.left), middle.closed, second.closed], first.left
+        closed, left = [first.closed, as_group(middle.left), middle.closed, second.closed], first.left
     found = [c for c in closed if c is not None]
     return Fragment(left, tuple(_join(x) for x in zip(*found)) if found else None, right)
 
@@ -247,11 +257,11 @@ def _join(parts: tuple) -> bytes | np.ndarray:
     return b"".join(parts) if isinstance(parts[0], bytes) else np.concatenate(parts)
 
 
-def as_group(tools: Aligner, open_tokens: tuple[Tokens, Tokens]) -> tuple[bytes, np.ndarray, np.ndarray]:
+def as_group(open_tokens: tuple[Tokens, Tokens]) -> tuple[bytes, np.ndarray, np.ndarray]:
     """The closed group of tokens that begin and end together."""
     a, b = open_tokens
     last = [np.arange(len(x.ids)) == len(x.ids) - 1 for x in (a, b)]
-    return raw_bytes(tools.groups(a, b, *last))[0].tobytes(), a.ids[-1:], b.ids[-1:]
+    return raw_bytes(group_text(a, b, *last))[0].tobytes(), a.ids[-1:], b.ids[-1:]
 
 
 ALIGNED = ("n_a long, n_b long, n_groups long, groups_sha256 string, "
@@ -275,7 +285,7 @@ def align_texts(tools: Aligner, texts: pa.Array) -> list[pa.Array]:
     ends[a.ends] += 1
     ends[b.ends] += 1
     a_last, b_last = ends[a.ends] == 2, ends[b.ends] == 2
-    data, token_at = raw_bytes(tools.groups(a, b, a_last, b_last))
+    data, token_at = raw_bytes(group_text(a, b, a_last, b_last))
     text_at = token_at[a_at + b_at].tolist()
     buffer = memoryview(data)
     hashes = [hashlib.sha256(buffer[i:j - 1]).hexdigest() if j > i else ""
@@ -332,52 +342,46 @@ def _align_long(docs: DataFrame, a_path: str, b_path: str, chunk: int) -> DataFr
                     first = batch.column(f"{name}_byte")[i].as_py()
                     tokens.append(Tokens(ids, np.cumsum(vocabulary.lengths[ids]) + first))
                     changed |= bool(odd[0])
-                known = None if changed else fragment(tools, *tokens)
+                known = None if changed else fragment(*tokens)
                 yield pa.RecordBatch.from_arrays(
                     [*[batch.column(c).slice(i, 1) for c in ("key", "id", "part")],
                      pa.array([pickle.dumps(known)])], names=["key", "id", "part", "fragment"])
             release_memory()
 
+    def composed(rows: pa.Table) -> Fragment | None:
+        whole, *others = map(pickle.loads, rows.sort_by("part")["fragment"].to_pylist())
+        for other in others:
+            whole = None if whole is None or other is None else compose(whole, other)
+        return whole
+
     def merge(rows: pa.Table) -> pa.Table:
-        tools = aligner(a_path, b_path)
-        rows = rows.sort_by("part")
-        whole = pickle.loads(rows["fragment"][0].as_py())
-        for other in rows["fragment"].to_pylist()[1:]:
-            other = pickle.loads(other)
-            whole = None if whole is None or other is None else compose(tools, whole, other)
         return pa.table({"key": rows["key"][:1], "id": rows["id"][:1],
                          "part": pa.array([rows["part"][0].as_py() // FAN_IN], pa.int32()),
-                         "fragment": [pickle.dumps(whole)]})
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tools = aligner(a_path, b_path)
-        for batch in batches:
-            for i in range(len(batch)):
-                whole = pickle.loads(batch.column("fragment")[i].as_py())
-                groups, links_a, links_b = b"", _NONE.ids, _NONE.ids
-                counts = [0, 0]
-                if whole is not None:
-                    first = as_group(tools, whole.left)
-                    groups, links_a, links_b = (_join(x) for x in zip(first, whole.closed or (b"", *_NONE)))
-                    marks = np.frombuffer(groups, np.uint8)
-                    halves = np.cumsum(marks == ord("|")) - np.cumsum(marks == ord(";"))
-                    # A mark behind an A id is "," outside a second half, or the "|" that ends the first.
-                    counts = [int(((marks == ord(",")) & (halves == 0)).sum()) + len(links_a),
-                              int(((marks == ord(",")) & (halves == 1)).sum()) + len(links_b)]
-                digest = hashlib.sha256(groups[:-1]).hexdigest() if groups else ""
-                one = np.array([0, len(links_a)])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(i, 1), *[pa.array([n], pa.int64()) for n in (*counts, len(links_a))],
-                     pa.array([digest]), _lists(links_a, one), _lists(links_b, one)],
-                    names=["id", *[c.split()[0] for c in ALIGNED.split(", ")]])
+                         "fragment": [pickle.dumps(composed(rows))]})
+
+    def finish(rows: pa.Table) -> pa.Table:
+        """The result for a text whose last fragments are ``rows``; it begins and ends with its groups."""
+        whole, counts = composed(rows), [0, 0]
+        groups, links_a, links_b = b"", _NONE.ids, _NONE.ids
+        if whole is not None:
+            groups, links_a, links_b = (_join(x) for x in zip(as_group(whole.left), whole.closed or (b"", *_NONE)))
+            marks = np.frombuffer(groups, np.uint8)
+            second = np.cumsum(marks == ord("|")) - np.cumsum(marks == ord(";"))
+            # Behind each id of a half stands ",", but for the last one.
+            counts = [int(((marks == ord(",")) & (second == half)).sum()) + len(links_a) for half in (0, 1)]
+        digest = hashlib.sha256(groups[:-1]).hexdigest() if groups else ""
+        one = np.array([0, len(links_a)])
+        return pa.table([rows["id"][:1], *[pa.array([n], pa.int64()) for n in (*counts, len(links_a))],
+                         pa.array([digest]), _lists(links_a, one), _lists(links_b, one)],
+                        names=["id", *[c.split()[0] for c in ALIGNED.split(", ")]])
 
     parts = (docs.select(F.monotonically_increasing_id().alias("key"), "id", "text")
              .mapInArrow(cut, f"key long, id {kind}, part int, a_byte long, a_text string, b_byte long, b_text string"))
     fragments = f"key long, id {kind}, part int, fragment binary"
     tree = parts.repartition("key", "part").mapInArrow(encode, fragments)
-    for _ in range(ROUNDS):
+    for _ in range(ROUNDS - 1):
         tree = tree.groupBy("key", F.floor(F.col("part") / FAN_IN)).applyInArrow(merge, fragments)
-    return tree.mapInArrow(finish, f"id {kind}, {ALIGNED}")
+    return tree.groupBy("key").applyInArrow(finish, f"id {kind}, {ALIGNED}")
 
 
 def aligned_texts(docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -395,7 +399,7 @@ def aligned_texts(docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc_
         tools = aligner(a_path, b_path)
         return lambda texts: align_texts(tools, texts)
 
-    short = map_texts(source.where(~long), "id", "text", ALIGNED, start)
+    short = map_texts(source.where(~long), "id", "text", ALIGNED, start, SLICE)
     return short.unionByName(_align_long(source.where(long), a_path, b_path, chunk)).withColumnRenamed("id", id_col)
 
 
@@ -420,25 +424,27 @@ def _scored(aligned: DataFrame, pairs: DataFrame, most: int) -> DataFrame:
     order = np.argsort(keys)
     table = aligned.sparkSession.sparkContext.broadcast(
         [x[order] for x in (keys, np.asarray(top["n"]), np.asarray(top["best"].combine_chunks().cast(pa.int8())))])
-    names = [c for c in aligned.columns if c not in ("links_a", "links_b")]
+    names, run = [c for c in aligned.columns if c not in ("links_a", "links_b")], uuid.uuid4().hex
     fields = ", ".join(f"`{c}` {aligned.schema[c].dataType.simpleString()}" for c in names)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts, best = (np.append(x, x.dtype.type(0)) for x in table.value)
-        for batch in batches:
-            a, b = batch.column("links_a"), batch.column("links_b")
-            at = np.asarray(a.offsets).astype(np.int64)
-            at -= at[0]
-            key = np.asarray(a.flatten()).astype(np.int64) << 32 | np.asarray(b.flatten())
-            place = np.searchsorted(known[:-1], key)
-            found = known[place] == key
-            found &= place < len(known) - 1
-            sums = [np.concatenate([[0], np.cumsum(np.where(found, x[place], 0), dtype=np.int64)]) for x in (best, counts)]
-            rare_at = np.concatenate([[0], np.cumsum(~found)])[at]
-            yield pa.RecordBatch.from_arrays(
-                [*[batch.column(c) for c in names], *[pa.array(np.diff(s[at])) for s in sums],
-                 pa.ListArray.from_arrays(pa.array(rare_at.astype(np.int32)), pa.array(key[~found]))],
-                names=[*names, "n_best", "count_sum", "rare"])
+        known, counts, best = kept(("linked pairs", run), lambda: [np.append(x, x.dtype.type(0)) for x in table.value])
+        for whole in batches:
+            offsets = np.asarray(whole.column("links_a").offsets).astype(np.int64)
+            for first, end in runs(offsets, LINKS_AT_ONCE):
+                batch, at = whole.slice(first, end - first), offsets[first:end + 1] - offsets[first]
+                a, b = (np.asarray(batch.column(c).flatten()).astype(np.int64) for c in ("links_a", "links_b"))
+                key = a << 32 | b
+                place = np.searchsorted(known[:-1], key)
+                found = (known[place] == key) & (place < len(known) - 1)
+                sums = [np.concatenate([[0], np.cumsum(np.where(found, x[place], 0), dtype=np.int64)])[at]
+                        for x in (best, counts)]
+                rare_at = np.concatenate([[0], np.cumsum(~found)])[at]
+                yield pa.RecordBatch.from_arrays(
+                    [*[batch.column(c) for c in names], *[pa.array(np.diff(s)) for s in sums],
+                     pa.ListArray.from_arrays(pa.array(rare_at.astype(np.int32)), pa.array(key[~found]))],
+                    names=[*names, "n_best", "count_sum", "rare"])
+            release_memory()
 
     looked_up = stored(aligned.mapInArrow(look_up, f"{fields}, n_best long, count_sum long, rare array<long>")
                        .withColumn("row", F.monotonically_increasing_id()), "links_looked_up")

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from taxilens.llm import alignment
 from taxilens.llm.alignment import align_tokens
 
 A, B = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
@@ -65,8 +66,11 @@ def expected(texts):
     return out
 
 
-@pytest.mark.parametrize("chunk, most_pairs", [(100_000, 1_000_000), (64, 50), (7, 5)])
-def test_equals_a_plain_walk(spark, chunk, most_pairs):
+@pytest.mark.parametrize("chunk, most_pairs, rounds", [(100_000, 1_000_000, 1), (64, 50, 2), (7, 5, 7)])
+def test_equals_a_plain_walk(spark, monkeypatch, chunk, most_pairs, rounds):
+    if rounds > 2:
+        monkeypatch.setattr(alignment, "FAN_IN", 3)
+        monkeypatch.setattr(alignment, "ROUNDS", rounds)
     docs = spark.createDataFrame([(i, t, "odd") for i, t in enumerate(TEXTS)], "doc_id long, text string, part string")
     found = align_tokens(docs, A, B, chunk=chunk, most_pairs=most_pairs)
     columns = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
