@@ -191,13 +191,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: tuple[i
 
     texts = docs.select(id_.alias("id"), F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
                         .alias("text"))
-    weights = (clusters.join(firsts.select(F.col("id").alias("node"), "n_shingles").distinct(), "node")
-               .groupBy("component").agg(F.count(F.lit(1)).alias("docs"), F.sum("n_shingles").alias("shingles"))
-               .select("component", F.greatest(
-                   F.ceil(F.col("docs") / BLOCK_DOCS), F.ceil(F.col("shingles") * 8 / BLOCK_BYTES))
-                   .cast("int").alias("blocks")))
-    members = stored(clusters.join(weights, "component").select(
-        F.col("node").alias("id"), "component", "blocks", F.col("node").alias("label"),
+    sized = clusters.join(firsts.groupBy(F.col("id").alias("node")).agg(F.max("n_shingles").alias("n_shingles")), "node")
+    needed = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS), F.ceil(F.sum("n_shingles") * 8 / BLOCK_BYTES)).cast("int")
+    weights = sized.groupBy("component").agg(needed.alias("blocks"))
+    members = stored(sized.join(weights, "component").select(
+        F.col("node").alias("id"), "component", "blocks", "n_shingles", F.col("node").alias("label"),
         F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("part")), "members")
 
     texts = possibly_among(texts, members)
@@ -217,7 +215,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: tuple[i
                 .agg(F.max_by("label", F.struct("count", "label")).alias("main")))
         rest = large.join(main, "component").where("label <> main").drop("main")
         every = F.sequence(F.lit(0), F.col("blocks") - 1)
-        slices = rest.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).cast("int").alias("slices"))
+        slices = rest.groupBy("component").agg(needed.alias("slices"))
         asking = (rest.join(slices, "component")
                   .withColumn("slice", F.pmod(F.xxhash64("id", F.lit(2)), F.col("slices")).cast("int"))
                   .withColumn("part", F.explode(every)))
