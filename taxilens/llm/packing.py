@@ -11,9 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from taxilens.llm.texts import forget, release_memory, runs
 from taxilens.llm.token_files import read_tokens, write_tokens
 from taxilens.session import new_run_dir
 
+#: Token ids that a task cuts at once.
+IDS_AT_ONCE = 1_000_000
+
 PIECE = ("start long, length long, ids_crc32 long, doc_tokens long, "
          "sequence_id long, offset long, ids array<int>")
 
@@ -44,27 +48,29 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, length: int = 2048,
         schema = StructType(schema.fields[:-1])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            lists = batch.column(2)
-            sizes = np.asarray(lists.value_lengths()).astype(np.int64)
-            first = np.asarray(batch.column(1)).astype(np.int64)
-            pieces = (first + sizes - 1) // length - first // length + 1
-            of = np.repeat(np.arange(len(sizes)), pieces)
-            nth = np.arange(len(of)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-            sequence = first[of] // length + nth
-            begin = np.maximum(first[of], sequence * length)
-            end = np.minimum(first[of] + sizes[of], (sequence + 1) * length)
-            ids = np.asarray(lists.flatten()).astype("<u4")
-            at = (np.cumsum(sizes) - sizes)[of] + begin - first[of]
-            crc = [zlib.crc32(ids[a:b]) for a, b in zip(at.tolist(), (at + end - begin).tolist())]
-            columns = [batch.column(0).take(pa.array(of)), *map(pa.array, (
-                begin - first[of], end - begin, np.array(crc, np.int64), sizes[of], sequence,
-                begin - sequence * length))]
-            if with_ids:
-                offsets = np.concatenate([at, [len(ids)]]).astype(np.int32)
-                columns.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids.astype(np.int32))))
-            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+        forget()
+        for whole in batches:
+            for row, last_row in runs(np.asarray(whole.column(2).offsets), IDS_AT_ONCE):
+                batch = whole.slice(row, last_row - row)
+                lists = batch.column(2)
+                sizes = np.asarray(lists.value_lengths()).astype(np.int64)
+                first = np.asarray(batch.column(1)).astype(np.int64)
+                pieces = (first + sizes - 1) // length - first // length + 1
+                of = np.repeat(np.arange(len(sizes)), pieces)
+                nth = np.arange(len(of)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                sequence = first[of] // length + nth
+                begin = np.maximum(first[of], sequence * length)
+                end = np.minimum(first[of] + sizes[of], (sequence + 1) * length)
+                ids = np.asarray(lists.flatten()).astype("<u4")
+                at = (np.cumsum(sizes) - sizes)[of] + begin - first[of]
+                crc = [zlib.crc32(ids[a:b]) for a, b in zip(at.tolist(), (at + end - begin).tolist())]
+                columns = [batch.column(0).take(pa.array(of)), *map(pa.array, (
+                    begin - first[of], end - begin, np.array(crc, np.int64), sizes[of], sequence,
+                    begin - sequence * length))]
+                if with_ids:
+                    offsets = np.concatenate([at, [len(ids)]]).astype(np.int32)
+                    columns.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids.astype(np.int32))))
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+            release_memory()
 
     return placed.mapInArrow(cut, schema)

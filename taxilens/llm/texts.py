@@ -43,12 +43,17 @@ def kept(key: Hashable, make: Callable[[], Any]) -> Any:
     only, so that their tables do not add up.
     """
     if key not in _kept:
-        _kept.clear()
-        release_memory()
+        forget()
         _kept[key] = make()
     return _kept[key]
 
 
+def forget() -> None:
+    """Free what ``kept`` holds in this worker, for operators that need the memory themselves."""
+    _kept.clear()
+    release_memory()
+
+
 def map_texts(docs: DataFrame, id_col: str, text_col: str, result: str,
               start: Callable[[], Callable[[pa.Array], list[pa.Array]]],
               slice_bytes: int = SLICE_BYTES) -> DataFrame:
