@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilens.operators import (
-    cabs, cancellations, dedup, income, mileage, popularity, quality, scorecards, tolls, trips as trip_ops,
+    cabs, cancellations, chains, dedup, fares, income, mileage, popularity, positions, quality, scorecards, tolls,
+    trips as trip_ops,
 )
-from taxilens.plans import history, runs
+from taxilens.plans import area_days, history, runs
 from taxilens.plans.reports import print_preview, publish, publish_ingest, write_report
 from taxilens.session import new_run_dir
 from taxilens.sources import export
@@ -327,6 +328,30 @@ def next_fare_by_area_job(spark: SparkSession, folder: str) -> DataFrame:
     return cabs.next_fare_by_area(read_trips(spark, folder))
 
 
+def frequent_area_chains_job(spark: SparkSession, folder: str) -> DataFrame:
+    return chains.frequent_area_chains(read_trips(spark, folder))
+
+
+# Fares, positions and cabs per area.
+
+def trip_fare_estimates_job(spark: SparkSession, folder: str) -> DataFrame:
+    return fares.trip_fare_estimates(read_trips(spark, folder))
+
+
+def area_position_check_job(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Count stated against nearest areas; trips where they differ go to the folder ``misplaced_trips``."""
+    located = positions.with_nearest_areas(read_trips(spark, folder), read_community_areas(spark, folder))
+    publish(positions.misplaced_trips(located), f"{run_dir or new_run_dir(spark, 'area_positions')}/misplaced_trips")
+    return positions.area_position_counts(located)
+
+
+def rolling_area_cabs_job(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Store all trips as one load of daily summaries, and return the past four weeks of every day."""
+    run = run_dir or new_run_dir(spark, "area_days")
+    area_days.store_area_days(read_trips(spark, folder), run, "all")
+    return area_days.rolling_area_cabs(spark, run)
+
+
 # Ingest of the raw export.
 
 def scan_trip_lines_job(spark: SparkSession, folder: str) -> DataFrame:
