@@ -1,6 +1,6 @@
-"""What a cab did one trip after another: clashing trips, and where the next fare was found.
+"""What a cab did one trip after another: clashing trips, where the next fare was found, and shifts.
 
-Both reports look at one row per ``trip_id`` (its latest version) and leave
+All reports look at one row per ``trip_id`` (its latest version) and leave
 out trips without a taxi or without times.  A single taxi may hold a large
 part of all trips, so no task handles a whole taxi: its trips are cut by the
 day they start or end, and only one summary per taxi and day is ordered
@@ -107,6 +107,40 @@ def next_fare_by_area(trips: DataFrame) -> DataFrame:
                  F.sum("income").cast("decimal(23,2)").alias("next_income")))
 
 
+def cab_shifts(trips: DataFrame, rest_hours: float = 8) -> DataFrame:
+    """Each taxi's shifts: start, latest end, trips, seconds with a fare and income (fare + tips).
+
+    A shift begins with a trip that starts at least ``rest_hours`` after every
+    earlier trip has ended.  Time that several trips cover counts once.  Trips
+    that end before they start are left out.  Trips are first added up within
+    their day; a shift that goes on overnight is put together from its days.
+    """
+    used = (timed_cab_trips(trips, "fare", "tips").where("trip_end_ts >= trip_start_ts")
+            .select("taxi_id", "trip_id", "trip_start_ts", "trip_end_ts", F.to_date("trip_start_ts").alias("day"),
+                    _micros("trip_start_ts").alias("start"), _micros("trip_end_ts").alias("end"), income_column().alias("income")))
+    earlier_days = Window.partitionBy("taxi_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (used.groupBy("taxi_id", "day").agg(F.max("end").alias("end"))
+            .select("taxi_id", "day", F.max("end").over(earlier_days).alias("end_before")))
+    day = Window.partitionBy("taxi_id", "day")
+    row_before = F.max("end").over(day.orderBy("start", "end", "trip_id").rowsBetween(Window.unboundedPreceding, -1))
+    start_before = F.max("end").over(day.orderBy("start").rangeBetween(Window.unboundedPreceding, -1))
+    # greatest() passes over nulls, so it is null only for a taxi's first start.
+    free_since = F.greatest("end_before", start_before)
+    begins = free_since.isNull() | (F.col("start") - free_since >= int(rest_hours * 3_600_000_000))
+    placed = (used.join(days, ["taxi_id", "day"])
+              .withColumns({"begun": F.when(begins, F.col("trip_start_ts")),
+                            "busy": F.greatest(F.col("end") - F.greatest("start", "end_before", row_before), F.lit(0))})
+              .withColumn("begun", F.max("begun").over(day.orderBy("start"))))
+    totals = lambda: [F.max("trip_end_ts").alias("trip_end_ts"), F.sum("busy").alias("busy"), F.sum("income").alias("income")]
+    parts = (placed.groupBy("taxi_id", "day", "begun").agg(F.count(F.lit(1)).alias("trips"), *totals())
+             # A day's first part has no beginning of its own if it goes on with the shift before.
+             .withColumn("shift_start", F.max("begun").over(
+                 Window.partitionBy("taxi_id").orderBy("day", F.col("begun").asc_nulls_first()))))
+    return (parts.groupBy("taxi_id", "shift_start").agg(F.sum("trips").alias("trips"), *totals())
+            .select("taxi_id", "shift_start", F.col("trip_end_ts").alias("shift_end"), "trips",
+                    F.expr("busy div 1000000").alias("busy_seconds"), F.col("income").cast("decimal(23,2)").alias("income")))
+
+
 _LATEST_CAB_TRIPS_SQL = """
 SELECT * FROM (
   SELECT DISTINCT trip_id, taxi_id, trip_start_ts, trip_end_ts, export_seq, pickup_area, dropoff_area, fare, tips,
@@ -134,3 +168,21 @@ SELECT area, next_area, count(*) AS moves,
        CAST(sum(income) AS DECIMAL(23, 2)) AS next_income
 FROM moves WHERE next_area IS NOT NULL GROUP BY ALL
 """
+
+CAB_SHIFTS_SQL = f"""
+WITH t AS ({_LATEST_CAB_TRIPS_SQL} AND trip_end_ts >= trip_start_ts), ends AS (
+  SELECT *, max(trip_end_ts) OVER (PARTITION BY taxi_id ORDER BY trip_start_ts
+                                   RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS free_since,
+         max(trip_end_ts) OVER (PARTITION BY taxi_id ORDER BY trip_start_ts, trip_end_ts, trip_id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered
+  FROM t
+), shifts AS (
+  SELECT *, max(CASE WHEN free_since IS NULL OR trip_start_ts >= free_since + INTERVAL 8 HOUR THEN trip_start_ts END)
+            OVER (PARTITION BY taxi_id ORDER BY trip_start_ts) AS shift_start
+  FROM ends
+)
+SELECT taxi_id, shift_start, max(trip_end_ts) AS shift_end, count(*) AS trips,
+       CAST(sum(greatest(epoch_us(trip_end_ts) - epoch_us(greatest(trip_start_ts, covered)), 0)) // 1000000 AS BIGINT) AS busy_seconds,
+       CAST(sum(coalesce(fare, 0) + coalesce(tips, 0)) AS DECIMAL(23, 2)) AS income
+FROM shifts GROUP BY taxi_id, shift_start
+"""

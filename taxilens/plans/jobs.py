@@ -328,6 +328,10 @@ def next_fare_by_area_job(spark: SparkSession, folder: str) -> DataFrame:
     return cabs.next_fare_by_area(read_trips(spark, folder))
 
 
+def cab_shifts_job(spark: SparkSession, folder: str) -> DataFrame:
+    return cabs.cab_shifts(read_trips(spark, folder))
+
+
 def frequent_area_chains_job(spark: SparkSession, folder: str) -> DataFrame:
     return chains.frequent_area_chains(read_trips(spark, folder))
 

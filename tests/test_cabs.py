@@ -1,4 +1,4 @@
-"""Clashing trips and next fares against plain walks over each cab's trips."""
+"""Clashing trips, next fares and shifts against plain walks over each cab's trips."""
 
 import random
 from collections import defaultdict
@@ -9,7 +9,7 @@ from statistics import median
 import pytest
 
 from taxilens.operators.cabs import (
-    DOUBLE_BOOKED_CABS_SQL, NEXT_FARE_BY_AREA_SQL, double_booked_cabs, next_fare_by_area,
+    CAB_SHIFTS_SQL, DOUBLE_BOOKED_CABS_SQL, NEXT_FARE_BY_AREA_SQL, cab_shifts, double_booked_cabs, next_fare_by_area,
 )
 from taxilens.sources.tables import read_trips
 from tests.compare import assert_same
@@ -21,7 +21,7 @@ SCHEMA = ("trip_id string, taxi_id string, trip_start_ts timestamp_ntz, trip_end
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("report, sql", [(double_booked_cabs, DOUBLE_BOOKED_CABS_SQL),
-                                         (next_fare_by_area, NEXT_FARE_BY_AREA_SQL)])
+                                         (next_fare_by_area, NEXT_FARE_BY_AREA_SQL), (cab_shifts, CAB_SHIFTS_SQL)])
 def test_equals_sql(spark, scale, report, sql):
     folder = table_folder(scale)
     assert_same(report(read_trips(spark, folder)), duck(folder), sql)
@@ -72,6 +72,28 @@ def test_next_fares_of_a_busy_cab(spark):
         k: (len(v), median(w for w, _ in v), sum(i for _, i in v)) for k, v in expected.items()}
 
 
+@pytest.mark.parametrize("rest", [0.5, 8, 30])
+def test_shifts_of_a_busy_cab(spark, rest):
+    rows, cabs, expected = made_up_trips(), defaultdict(list), {}
+    for r in sorted((r for r in latest(rows) if r[3] >= r[2]), key=lambda r: r[2]):
+        cabs[r[1]].append(r)
+    for cab, trips in cabs.items():
+        shifts = []
+        for r in trips:
+            earlier = [t[3] for t in trips if t[2] < r[2]]
+            new = r[2] >= max(earlier) + timedelta(hours=rest) if earlier else not shifts
+            if new and not (shifts and shifts[-1][0][2] == r[2]):
+                shifts.append([])
+            shifts[-1].append(r)
+        for s in shifts:
+            # All made-up times are multiples of five minutes.
+            busy = {r[2] + timedelta(minutes=m) for r in s for m in range(0, int((r[3] - r[2]).total_seconds()) // 60, 5)}
+            expected[cab, s[0][2]] = max(r[3] for r in s), len(s), 300 * len(busy), sum((r[7] or 0) + r[8] for r in s)
+    found = cab_shifts(spark.createDataFrame(rows, SCHEMA).repartition(3), rest).collect()
+    assert {(r.taxi_id, r.shift_start): tuple(r)[2:] for r in found} == expected and len(found) == len(expected)
+
+
 def test_no_trips(spark):
     none = spark.createDataFrame([], SCHEMA)
+    assert cab_shifts(none).count() == 0
     assert double_booked_cabs(none).count() == next_fare_by_area(none).count() == 0
