@@ -19,7 +19,7 @@ from taxilens.operators import (
     cabs, cancellations, chains, dedup, fares, income, mileage, popularity, positions, quality, scorecards, tolls,
     trips as trip_ops,
 )
-from taxilens.plans import area_days, history, runs
+from taxilens.plans import area_days, history, runs, statements
 from taxilens.plans.reports import print_preview, publish, publish_ingest, write_report
 from taxilens.session import new_run_dir
 from taxilens.sources import export
@@ -356,6 +356,11 @@ def rolling_area_cabs_job(spark: SparkSession, folder: str, run_dir: str | None
     return area_days.rolling_area_cabs(spark, run)
 
 
+def monthly_company_statements_job(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Issue every month's statement that isn't issued yet, and return all of them."""
+    return statements.issue_statements(spark, read_trips(spark, folder), run_dir or new_run_dir(spark, "statements"))
+
+
 # Ingest of the raw export.
 
 def scan_trip_lines_job(spark: SparkSession, folder: str) -> DataFrame:
