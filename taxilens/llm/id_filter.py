@@ -2,32 +2,18 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Bits of the filter: 4 MB, whatever the number of ids.
-BITS = 1 << 25
+from taxilens.functions.id_marks import IdMarks
 
 
 def possibly_among(rows: DataFrame, ids: DataFrame, column: str = "id") -> DataFrame:
     """``rows`` without most of those whose ``column`` is not among ``ids``.
 
-    Every id sets one bit of a table of fixed size, which is broadcast; rows
-    whose bit is not set are dropped where they are read.  Rows that stay by
-    chance must be dropped by the join that follows.  With very many ids the
-    filter keeps more, but never loses a row.
+    Rows are dropped where they are read.  Those that stay by chance must be
+    dropped by the join that follows.  With very many ids more rows stay, but
+    none is ever lost.
     """
-    def slot(name: str):
-        return F.pmod(F.xxhash64(name), F.lit(BITS))
-
-    words = (ids.select(slot(column).alias("slot"))
-             .groupBy(F.expr("int(slot div 64)").alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, int(slot % 64))")).alias("bits")).toArrow())
-    table = np.zeros(BITS // 64, np.int64)
-    table[np.asarray(words.column("word"))] = np.asarray(words.column("bits"))
-    filter_ = rows.sparkSession.createDataFrame(pa.table({"filter_bits": pa.array([table])}))
-    among = F.getbit(F.get("filter_bits", F.expr(f"int(pmod(xxhash64(`{column}`), {BITS}) div 64)")),
-                     F.expr(f"int(pmod(xxhash64(`{column}`), {BITS}) % 64)")) == 1
-    return rows.join(F.broadcast(filter_), among, "left_semi")
+    hash_ = F.xxhash64(column)
+    return IdMarks(ids.select(hash_.alias("hash"))).having(rows, hash_)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxilens.functions.id_marks import split_repeats
 from taxilens.schema import TRIP_COLUMNS, TRIPS_COLUMNS
 
 
@@ -49,14 +50,16 @@ def surplus_copies(groups: DataFrame, block: int = 100_000) -> DataFrame:
 def latest_trip_versions(trips: DataFrame) -> DataFrame:
     """One row per trip_id: the row with the largest export_seq, its columns unchanged.
 
-    ``max_by`` aggregates map-side, so each task ships one candidate per
-    trip_id it has seen.  Only the input's columns travel, so a caller that
-    needs a few columns selects them (with trip_id and export_seq) first.
+    Most trips have one row, which stays where it is read; only rows that
+    share their trip_id are shuffled and compared.  Only the input's columns
+    travel, so a caller that needs a few columns selects them (with trip_id
+    and export_seq) first.
     """
+    once, others = split_repeats(trips, "trip_id")
     row = F.struct(*[F.col(c) for c in trips.columns])
-    return (trips.groupBy("trip_id")
-            .agg(F.max_by(row, F.col("export_seq")).alias("row"))
-            .select("row.*"))
+    return once.unionByName(others.groupBy("trip_id")
+                            .agg(F.max_by(row, F.col("export_seq")).alias("row"))
+                            .select("row.*"))
 
 
 def merge_trip_versions(current: DataFrame | None, batch: DataFrame) -> DataFrame:

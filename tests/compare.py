@@ -46,3 +46,20 @@ def assert_same(df, con, sql):
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} unexpected, e.g. {list(extra)[:3]}")
+
+
+def shuffled_rows(df) -> int:
+    """Run ``df`` and count the rows that its plan writes to shuffles."""
+    df.collect()
+
+    def count(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return count(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return count(node.plan())
+        own = node.metrics().get("shuffleRecordsWritten")
+        children = node.children()
+        return (own.get().value() if own.isDefined() else 0) + sum(count(children.apply(i)) for i in range(children.size()))
+
+    return count(df._jdf.queryExecution().executedPlan())

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from taxilens.operators import dedup
+from taxilens.schema import TRIPS_SCHEMA
 from taxilens.sources.tables import read_trips
-from tests.compare import spark_rows
+from tests.compare import shuffled_rows, spark_rows
 from tests.conftest import table_folder
 
 
@@ -44,3 +46,20 @@ def test_surplus_blocks_cover_every_copy_once(spark):
     numbers = sorted(r[0] for r in dedup.surplus_copies(groups, block=100)
                      .select("copy_no").collect())
     assert numbers == list(range(2, 1235))
+
+
+def invented_trips(spark):
+    """Made-up trips: 500 with one row, three without an id, one with two versions of which the last came twice."""
+    keys = [(f"t{i}", i) for i in range(500)] + [(None, 600), (None, 601), (None, 602), ("t", 700), ("t", 701), ("t", 701)]
+    rows = [tuple({"trip_id": trip, "company": "X", "export_seq": seq}.get(c) for c in TRIPS_SCHEMA.names) for trip, seq in keys]
+    return spark.createDataFrame(rows, TRIPS_SCHEMA).repartition(4)
+
+
+@pytest.mark.parametrize("operator, n_rows", [
+    (dedup.latest_trip_versions, 502),
+])
+def test_trips_with_one_row_are_not_shuffled(spark, scratch, operator, n_rows):
+    invented_trips(spark).write.mode("append").parquet(scratch)
+    found = operator(spark.read.schema(TRIPS_SCHEMA).parquet(scratch))
+    assert found.count() == n_rows
+    assert shuffled_rows(found) < 50
