@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from taxilens.operators import cancellations, dedup, income, mileage, popularity, tolls
 from taxilens.plans import jobs
+from taxilens.schema import TRIPS_SCHEMA
 from taxilens.sources.export import ingest_trip_export
 from taxilens.sources.tables import read_export_lines, read_trips
 from taxilens.streaming import jobs as stream_jobs
 from taxilens.streaming.sources import export_lines_stream, trips_stream
-from tests.compare import spark_rows
+from tests.compare import shuffled_rows, spark_rows
 from tests.conftest import table_folder
 
 
@@ -157,6 +158,16 @@ def test_current_trips_compaction_keeps_newest_versions(spark, odd_parts, scratc
     assert spark_rows(got) == spark_rows(dedup.latest_trip_versions(trips))
 
 
+def test_current_trips_with_one_row_are_not_shuffled(spark, scratch):
+    """Made-up trips with one version each."""
+    stream_dir, out_dir = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    rows = [tuple({"trip_id": f"t{i}", "export_seq": i}.get(c) for c in TRIPS_SCHEMA.names) for i in range(500)]
+    spark.createDataFrame(rows, TRIPS_SCHEMA).write.parquet(stream_dir)
+    got = stream_jobs.streaming_latest_trip_versions(spark, trips_stream(spark, stream_dir, None), out_dir)
+    assert shuffled_rows(got) < 50
+    assert got.count() == len(rows)
+
+
 @pytest.fixture(scope="module")
 def part_file_tables(spark, tmp_path_factory):
     """The tables as Spark writes large ones: folders of several part files."""
