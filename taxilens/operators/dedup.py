@@ -25,9 +25,11 @@ def identical_trip_groups(trips: DataFrame) -> DataFrame:
 def duplicate_trip_groups(trips: DataFrame) -> DataFrame:
     """One row per distinct trips row (all 26 columns) with its number of copies.
 
-    Copies collapse map-side before the shuffle.
+    Copies share trip_id and export_seq, so only rows that do are shuffled.
     """
-    return trips.groupBy(*TRIPS_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    once, others = split_repeats(trips, "trip_id", "export_seq")
+    return (once.select(*TRIPS_COLUMNS, F.lit(1).cast("long").alias("copies"))
+            .unionByName(others.groupBy(*TRIPS_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))))
 
 
 def surplus_copies(groups: DataFrame, block: int = 100_000) -> DataFrame:
