@@ -76,13 +76,26 @@ def merge_trip_versions(current: DataFrame | None, batch: DataFrame) -> DataFram
     return latest_trip_versions(rows)
 
 
+def only_versions(trips: DataFrame) -> DataFrame:
+    """The history of trips that have one row each."""
+    return trips.select(*TRIPS_COLUMNS, F.lit(1).alias("version"),
+                        F.lit(None).cast(trips.schema["exported_at"].dataType).alias("valid_to"),
+                        F.lit(True).alias("is_current"))
+
+
 def trip_version_history(trips: DataFrame) -> DataFrame:
     """Every version of each trip with its number and the time until which it was current.
 
     A version is a (trip_id, export_seq); rows that share both are copies and
-    collapse map-side before the shuffle.  ``valid_to`` is the export time of the
-    next version, null for the last one, which alone ``is_current``.
+    count once.  ``valid_to`` is the export time of the next version, null for
+    the last one, which alone ``is_current``.  Trips with a single row are not
+    shuffled.
     """
+    once, others = split_repeats(trips, "trip_id")
+    return only_versions(once).unionByName(_numbered_versions(others))
+
+
+def _numbered_versions(trips: DataFrame) -> DataFrame:
     rows = trips.select(*TRIPS_COLUMNS).distinct()
     versions = Window.partitionBy("trip_id").orderBy("export_seq")
     following = F.lead("exported_at").over(versions)

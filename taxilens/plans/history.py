@@ -19,7 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxilens.operators.dedup import trip_version_history
+from taxilens.operators.dedup import only_versions, trip_version_history
 from taxilens.plans.reports import publish, write_report
 from taxilens.schema import TRIPS_COLUMNS
 from taxilens.session import folder_names, is_complete
@@ -68,7 +68,7 @@ def update_history(spark: SparkSession, trips: DataFrame, run_dir: str, buckets:
     if not touched and places:
         return read_history(spark, run_dir)
     rows = trips.select(*TRIPS_COLUMNS)
-    stored = _read(spark, run_dir, [p for p in places if p.bucket in touched], trip_version_history(rows))
+    stored = _read(spark, run_dir, [p for p in places if p.bucket in touched], only_versions(rows))
     history = trip_version_history(stored.select(*TRIPS_COLUMNS).unionByName(rows)).withColumn("bucket", bucket)
     # A folder of its own for each attempt: what a stopped one left is never read.
     folder = f"update={update}-{uuid.uuid4().hex[:12]}"

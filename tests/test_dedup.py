@@ -58,6 +58,7 @@ def invented_trips(spark):
 @pytest.mark.parametrize("operator, n_rows", [
     (dedup.latest_trip_versions, 502),
     (dedup.duplicate_trip_groups, 505),
+    (dedup.trip_version_history, 505),
 ])
 def test_trips_with_one_row_are_not_shuffled(spark, scratch, operator, n_rows):
     invented_trips(spark).write.mode("append").parquet(scratch)
