@@ -8,7 +8,7 @@ import pytest
 
 from taxilens.operators.chains import FREQUENT_AREA_CHAINS_SQL, frequent_area_chains
 from taxilens.sources.tables import read_trips
-from tests.compare import assert_same
+from tests.compare import assert_same, shuffled_rows
 from tests.conftest import duck, table_folder
 
 SCHEMA = ("trip_id string, taxi_id string, trip_start_ts timestamp_ntz, export_seq long, "
@@ -54,3 +54,10 @@ def test_equals_a_walk(spark, share):
 
 def test_no_trips(spark):
     assert frequent_area_chains(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_shuffles_one_row_a_trip(spark, scratch):
+    """Made-up trips of one cab, a day each with many trips between two areas."""
+    rows = [(f"t{i}", "cab", datetime(2016, 3, 1 + i % 3, i // 60 % 24, i % 60), i, 8, 32) for i in range(3000)]
+    spark.createDataFrame(rows, SCHEMA).repartition(2).write.mode("append").parquet(scratch)
+    assert shuffled_rows(frequent_area_chains(spark.read.schema(SCHEMA).parquet(scratch))) < 2 * len(rows) + 500
