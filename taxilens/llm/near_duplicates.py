@@ -207,10 +207,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: tuple[i
     links = stored(compared(members.withColumn("block", F.struct("component", "part"))), "links")
     large = members.where("blocks > 1")
     if not large.isEmpty():
+        # So far each document was compared in one block, so its one link names its group.
+        large = stored(_joined(large, links.select(F.col("a").alias("node"), F.col("b").alias("component")).distinct()),
+                       "block_groups")
         sampled = large.where(F.pmod(F.xxhash64("id", F.lit(1)), F.col("blocks")) == 0)
-        sampled = _joined(sampled, connected_components(links))
-        links = stored(links.unionByName(compared(sampled.withColumn("block", F.struct("component")))), "links")
-        large = stored(_joined(large, connected_components(links)), "large_clusters")
+        among = stored(compared(sampled.withColumn("block", F.struct("component"))), "links")
+        # Groups are compared as wholes, so all sampled documents of a group agree on the one that it joins.
+        joining = (sampled.join(among, F.col("id") == F.col("a"))
+                   .select(F.col("label").alias("node"), F.col("b").alias("component")).distinct())
+        links = links.unionByName(among)
+        large = stored(_joined(large, joining), "large_clusters")
         main = (large.groupBy("component", "label").count().groupBy("component")
                 .agg(F.max_by("label", F.struct("count", "label")).alias("main")))
         rest = large.join(main, "component").where("label <> main").drop("main")
