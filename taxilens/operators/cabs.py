cab_shifts: shuffle each trip once, with fewer columns

Symptom: cab_shifts shuffled seven times what it read: trips went out with their ids and doubled times, and a second pass over them, grouped by cab and day, was joined back.
Evidence: over 1.25 million trips (0.07 GB), 516 MB of shuffle written, 523 MB read and 5.0 million rows scanned, with 9 exchanges; 348 MB of it were the trips and the days joined to them.
Fix: trips carry only cab, times and income, and one that ends on a later day also appears there, so each day is added up without the others; only the day's parts are then ordered across days. The join is gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 569 -> 462 s, shuffle 5.55 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.13 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 2304 -> 1546 s, shuffle 38.90 -> 16.95 GB, spill 0.00 -> 0.00 GB, read 9.18 -> 6.78 GB, longest task 26 -> 10 s, peak JVM execution memory of a task 663 -> 587 MB; with hot keys, at 1 GB of input CPU 568 -> 404 s, shuffle 5.53 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.13 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -113,32 +113,37 @@ def cab_shifts(trips: DataFrame, rest_hours: float = 8) -> DataFrame:
     A shift begins with a trip that starts at least ``rest_hours`` after every
     earlier trip has ended.  Time that several trips cover counts once.  Trips
     that end before they start are left out.  Trips are first added up within
-    their day; a shift that goes on overnight is put together from its days.
+    their day, to parts that a rest separates; only these parts are then
+    ordered across days and put together to shifts.
     """
+    rested = lambda start, free_since: free_since.isNull() | (start - free_since >= int(rest_hours * 3_600_000_000))
+    start_day, end_day = F.to_date("trip_start_ts"), F.to_date("trip_end_ts")
+    # A trip that ends on a later day also appears there, so that the time it covers on that day isn't counted again.
     used = (timed_cab_trips(trips, "fare", "tips").where("trip_end_ts >= trip_start_ts")
-            .select("taxi_id", "trip_id", "trip_start_ts", "trip_end_ts", F.to_date("trip_start_ts").alias("day"),
-                    _micros("trip_start_ts").alias("start"), _micros("trip_end_ts").alias("end"), income_column().alias("income")))
-    earlier_days = Window.partitionBy("taxi_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = (used.groupBy("taxi_id", "day").agg(F.max("end").alias("end"))
-            .select("taxi_id", "day", F.max("end").over(earlier_days).alias("end_before")))
-    day = Window.partitionBy("taxi_id", "day")
-    row_before = F.max("end").over(day.orderBy("start", "end", "trip_id").rowsBetween(Window.unboundedPreceding, -1))
-    start_before = F.max("end").over(day.orderBy("start").rangeBetween(Window.unboundedPreceding, -1))
-    # greatest() passes over nulls, so it is null only for a taxi's first start.
-    free_since = F.greatest("end_before", start_before)
-    begins = free_since.isNull() | (F.col("start") - free_since >= int(rest_hours * 3_600_000_000))
-    placed = (used.join(days, ["taxi_id", "day"])
-              .withColumns({"begun": F.when(begins, F.col("trip_start_ts")),
-                            "busy": F.greatest(F.col("end") - F.greatest("start", "end_before", row_before), F.lit(0))})
-              .withColumn("begun", F.max("begun").over(day.orderBy("start"))))
-    totals = lambda: [F.max("trip_end_ts").alias("trip_end_ts"), F.sum("busy").alias("busy"), F.sum("income").alias("income")]
-    parts = (placed.groupBy("taxi_id", "day", "begun").agg(F.count(F.lit(1)).alias("trips"), *totals())
-             # A day's first part has no beginning of its own if it goes on with the shift before.
-             .withColumn("shift_start", F.max("begun").over(
-                 Window.partitionBy("taxi_id").orderBy("day", F.col("begun").asc_nulls_first()))))
-    return (parts.groupBy("taxi_id", "shift_start").agg(F.sum("trips").alias("trips"), *totals())
-            .select("taxi_id", "shift_start", F.col("trip_end_ts").alias("shift_end"), "trips",
-                    F.expr("busy div 1000000").alias("busy_seconds"), F.col("income").cast("decimal(23,2)").alias("income")))
+            .select("taxi_id", "trip_start_ts", "trip_end_ts", income_column().alias("income"),
+                    F.explode(F.array_distinct(F.array(start_day, end_day))).alias("day")))
+    so_far = Window.partitionBy("taxi_id", "day").orderBy("trip_start_ts").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    start, end, free_since = _micros("trip_start_ts"), _micros("trip_end_ts"), _micros("free_since")
+    placed = (used.withColumn("free_since", F.max("trip_end_ts").over(earlier))
+              .withColumn("begun", F.when((start_day == F.col("day")) & rested(start, free_since), F.col("trip_start_ts")))
+              .withColumn("begun", F.max("begun").over(so_far))
+              .where(start_day == F.col("day")))
+    parts = (placed.groupBy("taxi_id", "day", "begun")
+             .agg(F.count(F.lit(1)).alias("trips"), F.max("trip_end_ts").alias("trip_end_ts"), F.sum("income").alias("income"),
+                  F.sum(F.greatest(end - F.greatest(start, free_since), F.lit(0))).alias("busy")))
+    # A day's first part has no beginning of its own if it goes on with a trip of an earlier day.
+    parts_so_far = (Window.partitionBy("taxi_id").orderBy("day", F.col("begun").asc_nulls_first())
+                    .rowsBetween(Window.unboundedPreceding, 0))
+    earlier_parts = parts_so_far.rowsBetween(Window.unboundedPreceding, -1)
+    shifts = (parts.withColumn("free_since", F.max("trip_end_ts").over(earlier_parts))
+              .withColumn("shift_start", F.when(rested(_micros("begun"), free_since), F.col("begun")))
+              .withColumn("shift_start", F.max("shift_start").over(parts_so_far))
+              # An earlier trip may go on beyond this day; least() passes over the null of a taxi's first part.
+              .withColumn("busy", F.greatest(F.least("busy", end - free_since), F.lit(0))))
+    return (shifts.groupBy("taxi_id", "shift_start")
+            .agg(F.max("trip_end_ts").alias("shift_end"), F.sum("trips").alias("trips"),
+                 F.expr("sum(busy) div 1000000").alias("busy_seconds"), F.sum("income").cast("decimal(23,2)").alias("income")))
 
 
 _LATEST_CAB_TRIPS_SQL = """

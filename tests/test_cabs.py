@@ -12,7 +12,7 @@ from taxilens.operators.cabs import (
     CAB_SHIFTS_SQL, DOUBLE_BOOKED_CABS_SQL, NEXT_FARE_BY_AREA_SQL, cab_shifts, double_booked_cabs, next_fare_by_area,
 )
 from taxilens.sources.tables import read_trips
-from tests.compare import assert_same
+from tests.compare import assert_same, shuffled_rows
 from tests.conftest import duck, table_folder
 
 SCHEMA = ("trip_id string, taxi_id string, trip_start_ts timestamp_ntz, trip_end_ts timestamp_ntz, export_seq long, "
@@ -93,6 +93,28 @@ def test_shifts_of_a_busy_cab(spark, rest):
     assert {(r.taxi_id, r.shift_start): tuple(r)[2:] for r in found} == expected and len(found) == len(expected)
 
 
+def test_shifts_with_trips_over_several_days(spark):
+    """Invented trips; those without an id are versions of one trip, of which the last counts."""
+    march = lambda day, hour, minute=0: datetime(2016, 3, day, hour, minute)
+    times = [("long", march(1, 22), march(4, 6)), ("within", march(2, 10), march(2, 11)), ("beyond", march(3, 23), march(4, 7)),
+             ("early", march(4, 5), march(4, 6, 30)), (None, march(4, 9), march(4, 23)), (None, march(4, 15), march(4, 15, 30)),
+             ("same start", march(4, 15), march(4, 15))]
+    rows = [(trip, "cab", start, end, i, None, None, None, Decimal(i)) for i, (trip, start, end) in enumerate(times)]
+    found = cab_shifts(spark.createDataFrame(rows + rows[:2], SCHEMA)).orderBy("shift_start").collect()
+    assert [tuple(r)[1:] for r in found] == [(march(1, 22), march(4, 7), 4, 57 * 3600, 6),
+                                             (march(4, 15), march(4, 15, 30), 2, 1800, 11)]
+
+
+def single_trips(spark, n):
+    """Invented trips, each with a cab of its own."""
+    at = datetime(2016, 3, 1, 12)
+    return spark.createDataFrame([(f"t{i}", f"cab {i}", at, at + timedelta(minutes=15), i, 8, 8, None, None) for i in range(n)], SCHEMA)
+
+
+def test_shifts_shuffle_each_trip_and_each_part_once(spark):
+    assert shuffled_rows(cab_shifts(single_trips(spark, 500))) < 1100
+
+
 def test_no_trips(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert cab_shifts(none).count() == 0
