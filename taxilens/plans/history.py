@@ -64,7 +64,8 @@ def update_history(spark: SparkSession, trips: DataFrame, run_dir: str, buckets:
     places = _places(spark, run_dir, update - 1)
     buckets = places[0].buckets if places else buckets
     bucket = F.pmod(F.xxhash64("trip_id"), F.lit(buckets)).cast("int")
-    touched = {r.bucket for r in trips.select(bucket.alias("bucket")).distinct().collect()}
+    # A new history has no buckets to read or keep, so its trips needn't be read to find theirs.
+    touched = {r.bucket for r in trips.select(bucket.alias("bucket")).distinct().collect()} if places else set()
     if not touched and places:
         return read_history(spark, run_dir)
     rows = trips.select(*TRIPS_COLUMNS)
@@ -73,7 +74,8 @@ def update_history(spark: SparkSession, trips: DataFrame, run_dir: str, buckets:
     # A folder of its own for each attempt: what a stopped one left is never read.
     folder = f"update={update}-{uuid.uuid4().hex[:12]}"
     write_report(history.repartition("bucket"), f"{run_dir}/versions/{folder}", partition_by=("bucket",))
+    written = [int(n.removeprefix("bucket=")) for n in folder_names(f"{run_dir}/versions/{folder}") if n.startswith("bucket=")]
     kept = [(p.bucket, p.folder, buckets) for p in places if p.bucket not in touched]
-    publish(spark.createDataFrame([*kept, *[(b, folder, buckets) for b in sorted(touched)]], PLACES_SCHEMA),
+    publish(spark.createDataFrame([*kept, *[(b, folder, buckets) for b in sorted(written)]], PLACES_SCHEMA),
             f"{run_dir}/places/update={update}")
     return read_history(spark, run_dir)

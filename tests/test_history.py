@@ -40,3 +40,24 @@ def test_updates_rewrite_only_their_buckets(spark, scratch, monkeypatch):
     found = history.update_history(spark, trips, scratch)
     assert spark_rows(found.select(*trip_version_history(trips).columns)) == spark_rows(trip_version_history(trips))
     assert history.read_history(spark, scratch, as_of=1).count() == trip_version_history(trips.where(~later)).count()
+
+
+def test_new_history_reads_its_trips_three_times(spark, scratch):
+    """Once to find trips with several rows, once for those and once for the others."""
+    trips = read_trips(spark, table_folder("sf0.001"))
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    found = history.update_history(spark, trips.mapInArrow(counted, trips.schema), scratch)
+    assert n_read.value == 3 * trips.count()
+    assert spark_rows(found.drop("bucket")) == spark_rows(trip_version_history(trips))
+
+
+def test_new_history_without_trips(spark, scratch):
+    none = read_trips(spark, table_folder("sf0.001")).limit(0)
+    with pytest.raises(FileNotFoundError):
+        history.update_history(spark, none, scratch)
