double_booked_cabs: leave out trips without a clash before counting

Symptom: double_booked_cabs shuffled nine times what it read, though few trips clash: every trip went out twice by cab and day, again in day totals and again by trip.
Evidence: over 1.25 million trips (0.07 GB), 629 MB of shuffle written and 636 MB read, for a result of 22,065 trips.
Fix: trips are first compared with their neighbours within the day, and those that overlap none are left out, which changes no count. A mark table of fixed size keeps trips that one lasting whole days may cover. The counting itself is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 503 -> 424 s, shuffle 7.31 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.19 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 268 -> 134 MB; at 6 GB of input CPU 2273 -> 1031 s, shuffle 47.48 -> 15.94 GB, spill 0.00 -> 0.00 GB, read 8.90 -> 7.17 GB, longest task 23 -> 7 s, peak JVM execution memory of a task 573 -> 573 MB; with hot keys, at 1 GB of input CPU 510 -> 333 s, shuffle 7.30 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.19 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 268 -> 134 MB.

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxilens.functions.id_marks import IdMarks
 from taxilens.functions.values import area_or_zero
 from taxilens.operators.dedup import latest_trip_versions
 from taxilens.operators.trips import income_column
@@ -32,6 +33,31 @@ def _micros(column: str):
     return F.unix_micros(F.col(column).cast("timestamp"))
 
 
+def _without_lone_trips(used: DataFrame, trips: DataFrame) -> DataFrame:
+    """``used`` without trips that surely overlap no other trip of their taxi.
+
+    Each trip is compared with its neighbours in the day it starts and in the
+    day it ends.  Only trips that go on for whole days can overlap others
+    unseen, so where ``trips`` has one, all trips of its taxi in the same
+    months are kept.  Trips over midnight are always kept.
+    """
+    start_day, end_day = F.to_date("trip_start_ts"), F.to_date("trip_end_ts")
+    month = lambda column: 12 * F.year(column) + F.month(column)
+    whole_days = (trips.where(F.datediff(end_day, start_day) > 1)
+                  .groupBy("taxi_id", month("trip_end_ts").alias("last")).agg(F.min(month("trip_start_ts")).alias("first"))
+                  .select("taxi_id", F.explode(F.sequence("first", "last")).alias("month")))
+    long_trips = IdMarks(whole_days.select(F.xxhash64("taxi_id", "month").alias("hash")))
+    order = Window.partitionBy("taxi_id", "day").orderBy("trip_start_ts")
+    latest_end = F.max("trip_end_ts").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    next_start = F.lead("trip_start_ts").over(order)
+    placed = (used.select("*", F.explode(F.array_distinct(F.array(start_day, end_day))).alias("day"))
+              .withColumns({"latest_end": latest_end, "next_start": next_start})
+              .where(F.col("day") == start_day))
+    overlaps = F.expr("coalesce(latest_end > trip_start_ts, false) or coalesce(next_start < trip_end_ts, false)")
+    lone = (start_day == end_day) & ~overlaps
+    return long_trips.having(placed, F.when(lone, F.xxhash64("taxi_id", month("trip_start_ts")))).select(used.columns)
+
+
 def double_booked_cabs(trips: DataFrame) -> DataFrame:
     """Trips that overlap another trip of the same taxi, with the number of such trips.
 
@@ -39,8 +65,12 @@ def double_booked_cabs(trips: DataFrame) -> DataFrame:
     have ended when it starts.  Both are counted along the taxi's sorted
     starts and ends, so trips are never paired: the work grows with the trips,
     not with the clashes.  Trips that end when or before they start are left out.
+    A trip without a clash lies before both ends of another trip or behind
+    them, so most of these are left out first, which changes no count.
     """
     used = timed_cab_trips(trips).where("trip_end_ts > trip_start_ts").drop("export_seq")
+    # Dealt out by trip_id, the few trips left are shuffled once for both uses below.
+    used = _without_lone_trips(used, trips).repartition("trip_id")
     # Every trip appears at its start, which counts for later ends, and at its end, which counts for later starts.
     event = lambda column, starts: F.struct(_micros(column).alias("at"), F.lit(starts).alias("is_start"))
     events = (used.select("*", F.inline(F.array(event("trip_start_ts", 1), event("trip_end_ts", 0))))

@@ -115,6 +115,25 @@ def test_shifts_shuffle_each_trip_and_each_part_once(spark):
     assert shuffled_rows(cab_shifts(single_trips(spark, 500))) < 1100
 
 
+def test_trips_without_a_clash_are_shuffled_once(spark):
+    assert shuffled_rows(double_booked_cabs(single_trips(spark, 500))) < 600
+
+
+def test_clashes_with_trips_over_several_days(spark):
+    """Invented trips; those without an id are versions of one trip, of which the last counts."""
+    march = lambda day, hour, minute=0: datetime(2016, 3, day, hour, minute)
+    times = [("long", "cab", march(1, 22), march(4, 6)), ("within", "cab", march(2, 10), march(2, 11)),
+             ("next", "cab", march(2, 11), march(2, 12)), ("night", "cab", march(3, 23), march(4, 7)),
+             ("after", "cab", march(4, 7), march(4, 8)), (None, "cab", march(4, 7), march(4, 9)), (None, "cab", march(3, 1), march(3, 2)),
+             ("other", "b", march(2, 10), march(2, 11)), ("midnight", "b", march(2, 23), march(3, 0)), ("then", "b", march(3, 0), march(3, 1)),
+             ("months", "c", datetime(2016, 1, 30), datetime(2016, 4, 2)), ("in march", "c", march(15, 10), march(15, 11)),
+             ("no cab", None, march(2, 10), march(2, 11)), ("no cab either", None, march(2, 10), march(2, 11))]
+    rows = [(trip, cab, start, end, i, None, None, None, None) for i, (trip, cab, start, end) in enumerate(times)]
+    found = double_booked_cabs(spark.createDataFrame(rows + rows[:2], SCHEMA)).collect()
+    assert len(found) == 7
+    assert {r.trip_id: r.clashes for r in found} == {"long": 4, "within": 1, "next": 1, "night": 1, None: 1, "months": 1, "in march": 1}
+
+
 def test_no_trips(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert cab_shifts(none).count() == 0
